@@ -83,7 +83,7 @@ def _read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for uri, path, n_bytes, modified_ms in zip(pdf["uri"], pdf["path"], pdf["n_bytes"], pdf["modified_ms"]):
             fs, loc = _pyarrow_location(uri)
-            with fs.open_input_stream(loc) as f:
+            with fs.open_input_stream(loc, compression=None) as f:
                 data = f.read()
             if len(data) != n_bytes:
                 raise OSError(f"short read of {uri}: {len(data)} of {n_bytes} bytes")
