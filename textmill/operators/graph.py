@@ -36,9 +36,10 @@ def _middle_hot_keys(edges: DataFrame, salts: int, min_hot_rows: int) -> HotKeys
     The left side keyed by a.parent has n_children rows per name, the right
     side keyed by b.child has n_parents.
     """
-    degrees = node_degrees(edges)
     total = edges.count()
-    return find_hot_keys(degrees, "name", "n_children", "n_parents", hot_threshold(total, salts, min_hot_rows))
+    return find_hot_keys(
+        node_degrees(edges), "name", "n_children", "n_parents", hot_threshold(total, salts, min_hot_rows), largest_side=total
+    )
 
 
 def _two_hop(edges: DataFrame, extra: tuple[str, ...], salts: int | None, min_hot_rows: int) -> DataFrame:
@@ -90,8 +91,8 @@ def great_grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows:
     left_counts = two.groupBy(F.col("g_mid").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
     right_counts = third.groupBy(F.col("c_child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
     counts = left_counts.join(right_counts, "key", "full_outer")
-    total = max(two.count(), 1)
-    hot = find_hot_keys(counts, "key", "l_rows", "r_rows", hot_threshold(total, salts, min_hot_rows))
+    total = max(two.count(), weighted.count(), 1)
+    hot = find_hot_keys(counts, "key", "l_rows", "r_rows", hot_threshold(total, salts, min_hot_rows), largest_side=total)
     joined = salted_join(two, third, "g_mid", "c_child", hot, salts)
     paths = joined.groupBy("g_child", "c_parent").agg(F.sum(F.col("w") * F.col("c_m")).cast("long").alias("k"))
     return paths.select(
@@ -114,14 +115,17 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
     frontier = step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     rounds = [frontier]
     depth = 1
-    n_new = step.count()
+    n_new = n_step = step.count()
     # Rows per name as a step's child: the right side of every round's join.
     step_counts = step.groupBy(F.col("child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
     while n_new > 0 and depth < max_depth:
         depth += 1
         left_counts = frontier.groupBy(F.col("ancestor").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
         counts = left_counts.join(step_counts, "key", "full_outer")
-        hot = find_hot_keys(counts, "key", "l_rows", "r_rows", hot_threshold(n_new, salts, min_hot_rows))
+        largest = max(n_new, n_step)
+        hot = find_hot_keys(
+            counts, "key", "l_rows", "r_rows", hot_threshold(largest, salts, min_hot_rows), largest_side=largest
+        )
         nxt = salted_join(
             frontier.select("name", F.col("ancestor").alias("via")), step, "via", "child", hot, salts
         ).select("name", F.col("parent").alias("ancestor"))
