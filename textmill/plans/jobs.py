@@ -24,6 +24,19 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
+def read_input(spark: SparkSession, paths: list[str], fmt: str = "text") -> DataFrame:
+    """The lines of one or more input folders as one input.
+
+    ``fmt="text"`` reads text files (see :func:`read_text_lines`); ``"parquet"``
+    reads line tables with ``path``, ``line_no``, ``line`` and ``arrived_at``.
+    """
+    if fmt == "text":
+        return read_text_lines(spark, paths)
+    if fmt == "parquet":
+        return spark.read.parquet(*paths)
+    raise ValueError(f"unknown input format {fmt!r}")
+
+
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 

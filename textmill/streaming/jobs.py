@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textmill.functions.text import token
 from textmill.operators import records
 from textmill.operators.files import manifest
+from textmill.operators.skew import HotKeys, salted_join
 from textmill.streaming import landing
 
 LINE_SCHEMA = "path string, line_no bigint, line string, arrived_at timestamp"
@@ -102,6 +103,8 @@ def start_grandparents(
     quarantine: str,
     checkpoint: str,
     trigger: dict | None = None,
+    hot_names: HotKeys | None = None,
+    salts: int = 1,
 ) -> list[StreamingQuery]:
     """Keep (grandchild, grandparent) pairs as edge lines arrive in any order.
 
@@ -110,12 +113,19 @@ def start_grandparents(
     edge matches partners that arrived days earlier or later, and each path is
     emitted once, when its second edge arrives. Malformed lines go to
     ``quarantine`` through a second query.
+
+    Join state is partitioned by the middle name. Names known to be hot (for
+    example from ``graph.node_degrees`` of past data) can be passed as
+    ``hot_names`` with ``salts`` > 1: their larger side is spread over
+    ``salts`` state partitions and the other side copied to each, as in the
+    batch join. The set must stay the same across restarts of one checkpoint.
     """
     good_a, bad = records.edge_table(line_stream(spark, source), "drop")
     good_b, _ = records.edge_table(line_stream(spark, source), "drop")
     a = good_a.select(F.col("child").alias("grandchild"), F.col("parent").alias("a_parent"))
     b = good_b.select(F.col("child").alias("b_child"), F.col("parent").alias("grandparent"))
-    pairs = a.join(b, F.col("a_parent") == F.col("b_child"), "inner").select("grandchild", "grandparent")
+    joined = salted_join(a, b, "a_parent", "b_child", hot_names or HotKeys(), salts)
+    pairs = joined.select("grandchild", "grandparent")
     writer = (
         pairs.writeStream.format("parquet")
         .option("path", output)
