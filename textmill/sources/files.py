@@ -3,8 +3,8 @@
 Spark's file sources skip names starting with ``.`` or ``_`` and the
 ``binaryFile`` source also skips empty files, even when such a file is named
 explicitly. Landing every file byte for byte therefore lists the folder with
-Hadoop's ``FileSystem`` on the driver (metadata only, as Spark's own file index
-does) and reads the bytes inside tasks, spread over the cluster by size.
+pyarrow's file systems (local, HDFS, S3, GCS), the sub-folders in parallel
+tasks, and reads the bytes inside tasks spread over the cluster by size.
 """
 
 from __future__ import annotations
@@ -30,10 +30,9 @@ FILE_SCHEMA = T.StructType(
 
 _LISTING_SCHEMA = T.StructType(
     [
-        T.StructField("uri", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("n_bytes", T.LongType(), False),
-        T.StructField("modified_ms", T.LongType(), False),
+        T.StructField("modified_us", T.LongType(), False),
     ]
 )
 
@@ -41,59 +40,94 @@ _LISTING_SCHEMA = T.StructType(
 _BATCH_BYTES = 64 << 20
 
 
-def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int, int]]:
-    """Every file below ``folder``, hidden names included, as (uri, path, n_bytes, modified_ms).
-
-    ``path`` is the file's path relative to ``folder`` with a leading ``/``.
-    A missing folder raises the file system's error.
-    """
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    qualified_root = fs.makeQualified(root).toString().rstrip("/")
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        uri = st.getPath().toString()
-        rel = uri[len(qualified_root):] if uri.startswith(qualified_root) else uri
-        if not rel.startswith("/"):
-            rel = "/" + rel
-        out.append((uri, rel, int(st.getLen()), int(st.getModificationTime())))
-    return out
-
-
-def _pyarrow_location(uri: str) -> tuple[object, str]:
+def filesystem_of(root: str):
+    """A pyarrow file system and the path on it for a Hadoop-style location."""
     from pyarrow import fs as pafs
 
-    if uri.startswith("file:"):
-        local = uri[len("file:"):]
+    if root.startswith("file:"):
+        local = root[len("file:"):]
         while local.startswith("//"):
             local = local[1:]
         return pafs.LocalFileSystem(), local
+    if "://" not in root:
+        return pafs.LocalFileSystem(), root
     for legacy in ("s3a://", "s3n://"):
-        if uri.startswith(legacy):
-            uri = "s3://" + uri[len(legacy):]
-    return pafs.FileSystem.from_uri(uri)
-
-
-def _read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows: list[tuple] = []
-    held = 0
-    for pdf in batches:
-        for uri, path, n_bytes, modified_ms in zip(pdf["uri"], pdf["path"], pdf["n_bytes"], pdf["modified_ms"]):
-            fs, loc = _pyarrow_location(uri)
-            with fs.open_input_stream(loc, compression=None) as f:
-                data = f.read()
-            if len(data) != n_bytes:
-                raise OSError(f"short read of {uri}: {len(data)} of {n_bytes} bytes")
-            rows.append((path, pd.Timestamp(int(modified_ms), unit="ms", tz="UTC"), data))
-            held += len(data)
-            if held >= _BATCH_BYTES:
-                yield pd.DataFrame(rows, columns=["path", "modified_at", "content"])
-                rows, held = [], 0
-    if rows:
-        yield pd.DataFrame(rows, columns=["path", "modified_at", "content"])
+        if root.startswith(legacy):
+            root = "s3://" + root[len(legacy):]
+    return pafs.FileSystem.from_uri(root)
+
+
+def _infos(root: str, sub: str, recursive: bool):
+    from pyarrow import fs as pafs
+
+    fs, base = filesystem_of(root)
+    base = base.rstrip("/")
+    target = base + sub
+    return base, fs.get_file_info(pafs.FileSelector(target, recursive=recursive))
+
+
+def _list_subtrees(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            rows = []
+            for sub in pdf["sub"]:
+                base, infos = _infos(root, sub, True)
+                for info in infos:
+                    if info.type == pafs.FileType.File:
+                        rows.append((info.path[len(base):], int(info.size), int(info.mtime_ns // 1000)))
+            yield pd.DataFrame(rows, columns=["path", "n_bytes", "modified_us"])
+
+    return run
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``, hidden names included: (path, n_bytes, modified_us).
+
+    ``path`` is relative to ``folder`` with a leading ``/``. The driver lists
+    only the top level; each sub-folder is listed recursively by a task, so a
+    tree of millions of files is listed in parallel. The listing is
+    checkpointed, so it is one snapshot however often it is read. A missing
+    folder raises the file system's error.
+    """
+    from pyarrow import fs as pafs
+
+    fs, base = filesystem_of(folder)
+    top = fs.get_file_info(base)
+    if top.type == pafs.FileType.NotFound:
+        raise FileNotFoundError(f"source folder does not exist: {folder}")
+    base, infos = _infos(folder, "", False)
+    files = [(i.path[len(base):], int(i.size), int(i.mtime_ns // 1000)) for i in infos if i.type == pafs.FileType.File]
+    subs = [(i.path[len(base):],) for i in infos if i.type == pafs.FileType.Directory]
+    listing = spark.createDataFrame(files, _LISTING_SCHEMA)
+    if subs:
+        dirs = spark.createDataFrame(subs, "sub string").repartition(len(subs))
+        listing = listing.unionByName(dirs.mapInPandas(_list_subtrees(folder), _LISTING_SCHEMA))
+    return listing.checkpoint(eager=True)
+
+
+def _read_bytes(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = filesystem_of(root)
+        base = base.rstrip("/")
+        rows: list[tuple] = []
+        held = 0
+        for pdf in batches:
+            for path, n_bytes, modified_us in zip(pdf["path"], pdf["n_bytes"], pdf["modified_us"]):
+                with fs.open_input_stream(base + path, compression=None) as f:
+                    data = f.read()
+                if len(data) != n_bytes:
+                    raise OSError(f"short read of {path}: {len(data)} of {n_bytes} bytes")
+                rows.append((path, pd.Timestamp(int(modified_us), unit="us", tz="UTC"), data))
+                held += len(data)
+                if held >= _BATCH_BYTES:
+                    yield pd.DataFrame(rows, columns=["path", "modified_at", "content"])
+                    rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=["path", "modified_at", "content"])
+
+    return run
 
 
 def read_files(spark: SparkSession, folder: str, bytes_per_task: int | None = None) -> DataFrame:
@@ -107,10 +141,10 @@ def read_files(spark: SparkSession, folder: str, bytes_per_task: int | None = No
     listing = list_files(spark, folder)
     if bytes_per_task is None:
         bytes_per_task = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
-    total = sum(n for _, _, n, _ in listing)
-    n_tasks = max(1, min(len(listing), total // max(1, bytes_per_task) + 1))
-    meta = spark.createDataFrame(listing, _LISTING_SCHEMA)
-    return meta.repartition(n_tasks, "path").mapInPandas(_read_bytes, FILE_SCHEMA)
+    stats = listing.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
+    n_files, total = int(stats[0]), int(stats[1] or 0)
+    n_tasks = max(1, min(n_files, total // max(1, bytes_per_task) + 1))
+    return listing.repartition(n_tasks, "path").mapInPandas(_read_bytes(folder), FILE_SCHEMA)
 
 
 def _gunzip_one(data: bytes | None) -> bytes | None:
@@ -133,7 +167,9 @@ def decoded_content(path_col: str = "path", content_col: str = "content") -> F.C
 
     Null when a ``.gz`` file fails to decompress.
     """
-    return F.when(F.col(path_col).endswith(".gz"), gunzip(F.col(content_col))).otherwise(F.col(content_col))
+    is_gz = F.col(path_col).endswith(".gz")
+    # Only gzip contents travel to Python; other rows send a null.
+    return F.when(is_gz, gunzip(F.when(is_gz, F.col(content_col)))).otherwise(F.col(content_col))
 
 
 def file_text(files: DataFrame) -> DataFrame:

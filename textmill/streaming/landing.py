@@ -19,32 +19,18 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from textmill.sources.files import filesystem_of
+
 SOURCE_NAME = "textmill_landing"
 
 SCHEMA = "path string, modified_at timestamp, content binary"
 
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-
-    if root.startswith("file:"):
-        local = root[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" not in root:
-        return pafs.LocalFileSystem(), root
-    for legacy in ("s3a://", "s3n://"):
-        if root.startswith(legacy):
-            root = "s3://" + root[len(legacy):]
-    return pafs.FileSystem.from_uri(root)
-
-
 def _listing(root: str) -> list[tuple[int, str, str, int]]:
     """(mtime_ns, relative path, full path, size) of every file below ``root``, sorted."""
     from pyarrow import fs as pafs
 
-    fs, base = _filesystem(root)
+    fs, base = filesystem_of(root)
     base = base.rstrip("/")
     out = []
     for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
@@ -96,7 +82,7 @@ class LandingStreamReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: FileBatch) -> Iterator[tuple]:
-        fs, _ = _filesystem(partition.root)
+        fs, _ = filesystem_of(partition.root)
         for mtime_ns, rel, full, size in partition.files:
             with fs.open_input_stream(full, compression=None) as f:
                 data = f.read()
