@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Token delimiters: space, tab, LF, CR and form feed (Java regex syntax).
-# Vertical tab, no-break space and every other character belong to tokens.
-TOKEN_DELIMITERS = r"[ \t\n\r\f]+"
+# A token: a maximal run of characters other than space, tab, LF, CR and form
+# feed (Java regex syntax). Vertical tab, no-break space and every other
+# character belong to tokens.
+TOKEN = r"[^ \t\n\r\f]+"
 
 # A line ends at LF, CRLF or a lone CR.
 LINE_END = r"\r\n|\r|\n"
@@ -25,8 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def token_array(line: Column | str) -> Column:
     """The tokens of a line as an array, without empty strings; null for a null line."""
-    parts = F.split(_col(line), TOKEN_DELIMITERS)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.regexp_extract_all(_col(line), F.lit(TOKEN), 0)
 
 
 def token(line: Column | str) -> Column:
