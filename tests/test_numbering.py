@@ -95,3 +95,13 @@ def test_sum_by_key_does_not_wrap(spark):
     df = spark.createDataFrame([("k", 2147483647), ("k", 2147483647), ("j", -5)], "key string, v int")
     got = {r["key"]: r["total"] for r in numbers.sum_by_key(df, "key", "v").collect()}
     assert got == {"k": 4294967294, "j": -5}
+
+
+def test_expansion_caps_partitions_and_chunks(spark):
+    from textmill.operators.numbering import expand_positions
+
+    df = spark.createDataFrame([(1, 1, 1000), (2, 1001, 7)], "value int, first_pos bigint, cnt bigint")
+    out = expand_positions(df, "first_pos", "cnt", 1007, max_partitions=4, chunk=100)
+    parts = out.rdd.glom().map(lambda rows: [r["pos"] for r in rows]).collect()
+    assert len(parts) == 4
+    assert [p for part in parts for p in part] == list(range(1, 1008))

@@ -98,24 +98,36 @@ def expand_positions(
     weight: str,
     total: int,
     pos_col: str = "pos",
-    rows_per_partition: int = 1 << 20,
+    rows_per_partition: int | None = None,
+    max_partitions: int = 50_000,
+    chunk: int = 1 << 20,
 ) -> DataFrame:
     """Turn each row holding ``weight`` positions from ``first_col`` into one row per position.
 
-    Position ranges are cut at multiples of ``rows_per_partition``; output
-    partition k holds exactly positions k*R+1 .. (k+1)*R in ascending order.
-    Only the cut ranges are shuffled, never the expanded rows.
+    Position ranges are cut at multiples of ``chunk`` (so no generated array
+    holds more than ``chunk`` positions) and chunks are grouped into output
+    partitions of ``rows_per_partition`` positions: output partition k holds
+    exactly positions k*R+1 .. (k+1)*R in ascending order. Only the cut ranges
+    are shuffled, never the expanded rows. By default R is 2**20, raised as
+    needed to keep at most ``max_partitions`` partitions.
     """
+    c = int(chunk)
+    if rows_per_partition is None:
+        rows_per_partition = max(c, -(-int(total) // max_partitions))
     r = int(rows_per_partition)
+    if r % c:
+        c = r if r < c else c
+        r = -(-r // c) * c
     first = F.col(first_col)
     last = first + F.col(weight) - F.lit(1)
-    chunk = F.col("_chunk")
+    piece = F.col("_piece")
     cut = df.withColumn(
-        "_chunk",
-        F.explode(F.sequence(F.floor((first - 1) / r).cast("long"), F.floor((last - 1) / r).cast("long"))),
+        "_piece",
+        F.explode(F.sequence(F.floor((first - 1) / c).cast("long"), F.floor((last - 1) / c).cast("long"))),
     )
-    cut = cut.withColumn("_lo", F.greatest(first, chunk * r + 1)).withColumn("_hi", F.least(last, (chunk + 1) * r))
+    cut = cut.withColumn("_lo", F.greatest(first, piece * c + 1)).withColumn("_hi", F.least(last, (piece + 1) * c))
     n_parts = max(1, -(-int(total) // r))
-    laid = cut.repartitionById(n_parts, chunk.cast("int")).sortWithinPartitions("_lo")
-    keep = [c for c in df.columns if c not in (first_col, weight)]
+    part = F.floor((F.col("_lo") - 1) / r).cast("int")
+    laid = cut.repartitionById(n_parts, part).sortWithinPartitions("_lo")
+    keep = [col for col in df.columns if col not in (first_col, weight)]
     return laid.select(*keep, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias(pos_col))

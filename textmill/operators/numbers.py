@@ -71,11 +71,12 @@ def value_counts(values: DataFrame) -> DataFrame:
     return values.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def numbered_sort(values: DataFrame, rows_per_partition: int = 1 << 20, num_partitions: int | None = None) -> DataFrame:
+def numbered_sort(values: DataFrame, rows_per_partition: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """(pos, value): every value numbered 1..N in ascending order, ties on consecutive positions.
 
     Partition k of the result holds positions k*R+1 .. (k+1)*R in order, so
-    writing it gives part files in position order.
+    writing it gives part files in position order (R defaults to 2**20, raised
+    to keep the partition count bounded).
     """
     weighted, total = weighted_positions(
         value_counts(values), [F.col("value").asc()], "cnt", num_partitions=num_partitions
@@ -89,7 +90,7 @@ def range_sharded_sort(
     values: DataFrame,
     n: int = DEFAULT_SHARDS,
     max_value: int = DEFAULT_MAX_VALUE,
-    rows_per_partition: int = 1 << 20,
+    rows_per_partition: int | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """(bucket, pos, value): the numbered sort with each value's equal-width shard."""

@@ -63,7 +63,7 @@ def numbered_sort_job(
     on_error: str = "drop",
     quarantine_path: str | None = None,
     overwrite: bool = False,
-    rows_per_partition: int = 1 << 20,
+    rows_per_partition: int | None = None,
 ) -> None:
     """Write ``pos<TAB>value`` lines in position order, positions 1..N over the whole input."""
     table, bad = records.integer_table(lines, on_error)
@@ -78,7 +78,7 @@ def range_sharded_sort_job(
     n: int = numbers.DEFAULT_SHARDS,
     max_value: int = numbers.DEFAULT_MAX_VALUE,
     overwrite: bool = False,
-    rows_per_partition: int = 1 << 20,
+    rows_per_partition: int | None = None,
 ) -> None:
     """Write one folder ``bucket=i`` per shard holding ``pos<TAB>value`` lines in position order.
 
