@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked on the real tables against brute force
+"""Queries without a SQL statement of their result, checked on the real tables against brute force
 or against their stated error bounds."""
 
 from __future__ import annotations
