@@ -211,3 +211,20 @@ def test_union_all_keeps_duplicates(spark):
     assert union_all(a, b).count() == 4
     assert union_distinct(a.select("line"), b.select("line")).count() == 2
     assert union_all(a, b).where(F.col("line").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("min_hot_rows", [1, 100_000])
+def test_latest_delivery_lines(spark, min_hot_rows):
+    from datetime import datetime, timezone
+
+    from textmill.operators.deliveries import latest_delivery_lines, redelivered_files
+
+    t1 = datetime(2026, 1, 2, tzinfo=timezone.utc)
+    t2 = datetime(2026, 1, 9, tzinfo=timezone.utc)
+    rows = [("/hot", i, f"h{i}", t1) for i in range(1, 40)] + [("/hot", i, f"H{i}", t2) for i in range(1, 30)]
+    rows += [("/a", 1, "a", t1), ("/a", 1, "a", t1), ("/a", 2, None, t1)]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    got = Counter(tuple(r) for r in latest_delivery_lines(df, salts=4, min_hot_rows=min_hot_rows).collect())
+    want = Counter([("/hot", i, f"H{i}") for i in range(1, 30)] + [("/a", 1, "a"), ("/a", 2, None)])
+    assert got == want
+    assert [(r["path"], r["n_deliveries"]) for r in redelivered_files(df).collect()] == [("/hot", 2)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.operators import deliveries
 from textmill.operators import files as file_ops
 from textmill.operators import graph, joins, numbers, records, sketches, words
 from textmill.operators import lines as line_ops
@@ -258,3 +259,18 @@ def landed_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_file_groups(spark: SparkSession, folder: str) -> DataFrame:
     return file_ops.duplicate_file_groups(_landed(spark, folder))
+
+
+# Deliveries -------------------------------------------------------------------
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.redelivered_files(_lines(spark, folder, "prose_lines", columns=("path", "arrived_at")))
+
+
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_files(_lines(spark, folder, "prose_lines", columns=("path", "arrived_at")))
+
+
+def word_count_of_latest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.word_count_of_latest_deliveries(_lines(spark, folder, "prose_lines"))
