@@ -38,7 +38,7 @@ def late_files(lines: DataFrame) -> DataFrame:
     day is after the date in the file's folder name. Paths without a folder
     date are left out."""
     text = F.regexp_extract("path", FOLDER_DATE, 1)
-    folder_day = F.when(text != F.lit(""), F.to_date(text, "yyyy-MM-dd"))
+    folder_day = F.when(text != F.lit(""), F.try_to_date(text, "yyyy-MM-dd"))
     dated = deliveries(lines).select(
         "path", folder_day.alias("folder_day"), utc_day("arrived_at").alias("arrival_day")
     ).distinct()
