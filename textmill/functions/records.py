@@ -52,9 +52,10 @@ def first_field(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), FIRST_FIELD, 1)
 
 
-def is_edge_header(line: Column | str) -> Column:
+def is_edge_header(line: Column | str, field: str = EDGE_HEADER_FIELD) -> Column:
+    """True for a line whose first blank-delimited field is exactly ``field``."""
     c = _col(line)
-    return c.isNotNull() & (first_field(c) == F.lit(EDGE_HEADER_FIELD))
+    return c.isNotNull() & (first_field(c) == F.lit(field))
 
 
 def edge_child(line: Column | str) -> Column:
@@ -67,10 +68,11 @@ def edge_parent(line: Column | str) -> Column:
     return F.when(c.rlike(EDGE), F.regexp_extract(c, EDGE, 2))
 
 
-def has_join_header_marker(line: Column | str) -> Column:
+def has_join_header_marker(line: Column | str, markers: tuple[str, ...] = JOIN_HEADER_MARKERS) -> Column:
+    """True for a line containing any of ``markers`` (case-sensitive)."""
     c = _col(line)
     cond = F.lit(False)
-    for marker in JOIN_HEADER_MARKERS:
+    for marker in markers:
         cond = cond | c.contains(marker)
     return c.isNotNull() & cond
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from textmill.functions.records import (
     EDGE,
+    EDGE_HEADER_FIELD,
+    JOIN_HEADER_MARKERS,
     LEADING_ID,
     TRAILING_ID,
     has_join_header_marker,
@@ -82,41 +84,48 @@ def malformed_integer_lines(lines: DataFrame) -> DataFrame:
 # Edges ----------------------------------------------------------------------
 
 
-def _edge_columns(lines: DataFrame) -> DataFrame:
+def _edge_columns(lines: DataFrame, header_field: str = EDGE_HEADER_FIELD) -> DataFrame:
     line = F.col("line")
     fits = line.isNotNull() & line.rlike(EDGE)
     return lines.select(
         *lines.columns,
-        is_edge_header(line).alias("_header"),
+        is_edge_header(line, header_field).alias("_header"),
         F.when(fits, F.regexp_extract(line, EDGE, 1)).alias("child"),
         F.when(fits, F.regexp_extract(line, EDGE, 2)).alias("parent"),
     )
 
 
-def edge_table(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
-    """(path, line_no, child, parent) for edge lines, headers dropped, and the quarantine."""
-    parsed = _edge_columns(lines)
+def edge_table(
+    lines: DataFrame, on_error: str = "drop", header_field: str = EDGE_HEADER_FIELD
+) -> tuple[DataFrame, DataFrame]:
+    """(path, line_no, child, parent) for edge lines, and the quarantine.
+
+    Lines whose first field is exactly ``header_field`` are headers and are
+    dropped wherever they stand.
+    """
+    parsed = _edge_columns(lines, header_field)
     body = parsed.where(~F.col("_header"))
     good = body.where(F.col("child").isNotNull()).select("path", "line_no", "child", "parent")
     return _split(body, good, F.col("child").isNull(), on_error)
 
 
-def parsed_edges(lines: DataFrame) -> DataFrame:
+def parsed_edges(lines: DataFrame, header_field: str = EDGE_HEADER_FIELD) -> DataFrame:
     """(child, parent) of every well-formed non-header edge line; repeats kept."""
-    parsed = _edge_columns(lines.select("line"))
+    parsed = _edge_columns(lines.select("line"), header_field)
     return parsed.where(~F.col("_header") & F.col("child").isNotNull()).select("child", "parent")
 
 
 # Mixed factory and address lines ---------------------------------------------
 
 
-def classify_mixed(lines: DataFrame) -> DataFrame:
+def classify_mixed(lines: DataFrame, markers: tuple[str, ...] = JOIN_HEADER_MARKERS) -> DataFrame:
     """Add ``kind`` (header, right, left or null for malformed), ``name`` and ``id``.
 
-    A line fitting both record shapes is an address (``right``).
+    Lines containing any of ``markers`` are headers. A line fitting both
+    record shapes is an address (``right``).
     """
     line = F.col("line")
-    header = has_join_header_marker(line)
+    header = has_join_header_marker(line, markers)
     address = is_address_shape(line)
     factory = is_factory_shape(line)
     kind = (
@@ -133,9 +142,11 @@ def classify_mixed(lines: DataFrame) -> DataFrame:
     return lines.select(*lines.columns, kind.alias("kind"), name.alias("name"), ident.alias("id"))
 
 
-def mixed_records(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
+def mixed_records(
+    lines: DataFrame, on_error: str = "drop", markers: tuple[str, ...] = JOIN_HEADER_MARKERS
+) -> tuple[DataFrame, DataFrame]:
     """(side, name, id) for factory (left) and address (right) lines, and the quarantine."""
-    parsed = classify_mixed(lines)
+    parsed = classify_mixed(lines, markers)
     good = parsed.where(F.col("kind").isin("left", "right")).select(F.col("kind").alias("side"), "name", "id")
     return _split(parsed, good, F.col("kind").isNull(), on_error)
 
