@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.skew import HotKeys, default_salts, find_hot_keys, hot_threshold, salted_join
+from textmill.plans.workspace import checkpointed
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def great_grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows:
     two = grandparent_path_counts(edges, salts, min_hot_rows).select(
         F.col("grandchild").alias("g_child"), F.col("grandparent").alias("g_mid"), F.col("n_paths").alias("w")
     )
-    two = two.checkpoint(eager=True)
+    two = checkpointed(two)
     third = weighted.select(F.col("child").alias("c_child"), F.col("parent").alias("c_parent"), F.col("m").alias("c_m"))
     left_counts = two.groupBy(F.col("g_mid").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
     right_counts = third.groupBy(F.col("c_child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
@@ -111,7 +112,7 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
     The loop runs as many rounds as the longest shortest path.
     """
     salts = salts or default_salts(edges)
-    step = edges.select("child", "parent").distinct().checkpoint(eager=True)
+    step = checkpointed(edges.select("child", "parent").distinct())
     frontier = step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     rounds = [frontier]
     depth = 1
@@ -131,7 +132,7 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
         ).select("name", F.col("parent").alias("ancestor"))
         known = _union([r.select("name", "ancestor") for r in rounds])
         nxt = nxt.distinct().join(known, ["name", "ancestor"], "left_anti")
-        frontier = nxt.withColumn("depth", F.lit(depth)).checkpoint(eager=True)
+        frontier = checkpointed(nxt.withColumn("depth", F.lit(depth)))
         n_new = frontier.count()
         rounds.append(frontier)
     return _union(rounds)

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmill.plans.workspace import checkpointed
+
 PART = "_part"
 
 
@@ -34,7 +36,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def _range_layout(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
     n = _partitions(df, num_partitions)
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
 
 
 def _offsets(totals: dict[int, int], n_parts: int) -> list[int]:

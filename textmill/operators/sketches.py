@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textmill.functions.text import token
+from textmill.plans.workspace import checkpointed
 
 # Python spelling of the token delimiters (space, tab, LF, CR, form feed).
 _DELIMITERS = re.compile(r"[ \t\n\r\f]+")
@@ -112,7 +113,7 @@ def heavy_hitters(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
     partial = lines.select("line").mapInPandas(_misra_gries(k), schema)
     merged = partial.groupBy("word").agg(F.sum("n").cast("long").alias("n_est"))
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     total = merged.where(F.col("word").isNull()).select("n_est").first()
     t = int(total[0]) if total and total[0] is not None else 0
     floor = (phi - eps) * t

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,3 +26,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the shared folder."""
     return f"{shared_dir(spark)}/textmill/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved below the shared folder, its lineage cut.
+
+    A lost executor then recomputes nothing before this point, and any
+    sampled or partition-dependent layout of ``df`` stays fixed.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

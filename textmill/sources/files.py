@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textmill.functions.text import split_lines, strip_byte_order_mark
+from textmill.plans.workspace import checkpointed
 
 FILE_SCHEMA = T.StructType(
     [
@@ -104,7 +105,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if subs:
         dirs = spark.createDataFrame(subs, "sub string").repartition(len(subs))
         listing = listing.unionByName(dirs.mapInPandas(_list_subtrees(folder), _LISTING_SCHEMA))
-    return listing.checkpoint(eager=True)
+    return checkpointed(listing)
 
 
 def _read_bytes(root: str):
