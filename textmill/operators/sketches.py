@@ -14,10 +14,11 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +26,8 @@ from pyspark.sql import types as T
 from textmill.functions.text import token
 from textmill.plans.workspace import checkpointed
 
-# Python spelling of the token delimiters (space, tab, LF, CR, form feed).
-_DELIMITERS = re.compile(r"[ \t\n\r\f]+")
+# Token delimiters (space, tab, LF, CR, form feed) for Arrow's regular expressions.
+_DELIMITERS = r"[ \t\n\r\f]+"
 
 
 def hll_registers(words: DataFrame, col: str = "word", precision: int = 16) -> DataFrame:
@@ -79,26 +80,28 @@ def _prune(summary: dict[str, int], k: int) -> dict[str, int]:
     """Misra-Gries reduction: subtract the (k+1)-th largest count from every counter."""
     if len(summary) <= k:
         return summary
-    cut = sorted(summary.values(), reverse=True)[k]
+    counts = np.fromiter(summary.values(), dtype=np.int64, count=len(summary))
+    cut = int(-np.partition(-counts, k)[k])
     return {w: c - cut for w, c in summary.items() if c > cut}
 
 
 def _misra_gries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary: dict[str, int] = {}
         tokens = 0
-        for pdf in batches:
-            lines = pdf["line"].dropna()
-            words = lines.str.split(_DELIMITERS).explode()
-            words = words[words.notna() & (words != "")]
+        for batch in batches:
+            words = pc.list_flatten(pc.split_pattern_regex(batch.column(0), pattern=_DELIMITERS))
+            words = pc.filter(words, pc.not_equal(words, ""))
             tokens += len(words)
-            for w, c in words.value_counts().items():
-                summary[w] = summary.get(w, 0) + int(c)
+            counted = pc.value_counts(words)
+            for w, c in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
+                summary[w] = summary.get(w, 0) + c
             summary = _prune(summary, k)
-        rows = [(w, c) for w, c in summary.items()]
         # One extra row without a word carries the task's token total.
-        rows.append((None, tokens))
-        yield pd.DataFrame(rows, columns=["word", "n"])
+        yield pa.RecordBatch.from_pydict(
+            {"word": list(summary) + [None], "n": list(summary.values()) + [tokens]},
+            schema=pa.schema([("word", pa.string()), ("n", pa.int64())]),
+        )
 
     return run
 
@@ -107,11 +110,12 @@ def heavy_hitters(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     """(word, n_est): every word with n >= phi*T, none with n < (phi-eps)*T.
 
     One pass over the lines; each task keeps at most ceil(1/eps) counters
-    plus one input batch.
+    plus the distinct words of one Arrow batch, tokenizing with Arrow's
+    vectorised regular-expression split.
     """
     k = int(-(-1 // eps))
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-    partial = lines.select("line").mapInPandas(_misra_gries(k), schema)
+    partial = lines.select("line").mapInArrow(_misra_gries(k), schema)
     merged = partial.groupBy("word").agg(F.sum("n").cast("long").alias("n_est"))
     merged = checkpointed(merged)
     total = merged.where(F.col("word").isNull()).select("n_est").first()
