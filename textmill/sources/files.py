@@ -108,25 +108,43 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(listing)
 
 
+def _arrow_file_schema():
+    import pyarrow as pa
+
+    return pa.schema([("path", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")), ("content", pa.binary())])
+
+
 def _read_bytes(root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
+        import pyarrow as pa
+
         fs, base = filesystem_of(root)
         base = base.rstrip("/")
-        rows: list[tuple] = []
+        schema = _arrow_file_schema()
+        paths, stamps, contents = [], [], []
         held = 0
-        for pdf in batches:
-            for path, n_bytes, modified_us in zip(pdf["path"], pdf["n_bytes"], pdf["modified_us"]):
+        for batch in batches:
+            listing = batch.to_pydict()
+            for path, n_bytes, modified_us in zip(listing["path"], listing["n_bytes"], listing["modified_us"]):
                 with fs.open_input_stream(base + path, compression=None) as f:
                     data = f.read()
                 if len(data) != n_bytes:
                     raise OSError(f"short read of {path}: {len(data)} of {n_bytes} bytes")
-                rows.append((path, pd.Timestamp(int(modified_us), unit="us", tz="UTC"), data))
+                paths.append(path)
+                stamps.append(modified_us)
+                contents.append(data)
                 held += len(data)
                 if held >= _BATCH_BYTES:
-                    yield pd.DataFrame(rows, columns=["path", "modified_at", "content"])
-                    rows, held = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=["path", "modified_at", "content"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(paths), pa.array(stamps, pa.timestamp("us", tz="UTC")), pa.array(contents, pa.binary())],
+                        schema=schema,
+                    )
+                    paths, stamps, contents, held = [], [], [], 0
+        if paths:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(paths), pa.array(stamps, pa.timestamp("us", tz="UTC")), pa.array(contents, pa.binary())],
+                schema=schema,
+            )
 
     return run
 
@@ -145,7 +163,7 @@ def read_files(spark: SparkSession, folder: str, bytes_per_task: int | None = No
     stats = listing.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
     n_files, total = int(stats[0]), int(stats[1] or 0)
     n_tasks = max(1, min(n_files, total // max(1, bytes_per_task) + 1))
-    return listing.repartition(n_tasks, "path").mapInPandas(_read_bytes(folder), FILE_SCHEMA)
+    return listing.repartition(n_tasks, "path").mapInArrow(_read_bytes(folder), FILE_SCHEMA)
 
 
 def _gunzip_one(data: bytes | None) -> bytes | None:
