@@ -105,3 +105,12 @@ def test_expansion_caps_partitions_and_chunks(spark):
     parts = out.rdd.glom().map(lambda rows: [r["pos"] for r in rows]).collect()
     assert len(parts) == 4
     assert [p for part in parts for p in part] == list(range(1, 1008))
+
+
+def test_range_partition_spreads_a_hot_value(spark):
+    vals = [1024] * 600 + list(range(0, 70000, 250))
+    laid = numbers.range_partition(values(spark, vals, 4), num_partitions=8)
+    sizes = [len(p) for p in laid.rdd.glom().collect()]
+    assert max(sizes) < 600
+    flat = [r for part in laid.rdd.glom().collect() for r in part]
+    assert [(r["bucket"], r["value"]) for r in flat] == sorted((r["bucket"], r["value"]) for r in flat)

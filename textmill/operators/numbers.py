@@ -56,14 +56,21 @@ def range_partition(
     """(value, bucket) laid out in range order: partitions cover ascending value
     ranges, each sorted by value, so every bucket is a contiguous run.
 
-    The layout does not use one task per bucket: a bucket holding most rows
-    (one hot value, or everything above ``max_value``) spreads over several
-    partitions. Writing it with ``partitionBy("bucket")`` gives one folder per
-    shard whose part files are in value order.
+    The layout does not use one task per bucket or per value: the range key
+    ends with the row's position in the scan, so a bucket holding most rows
+    (everything above ``max_value``) or a single value repeated a third of
+    all rows spreads over several partitions. Writing it with
+    ``partitionBy("bucket")`` gives one folder per shard whose part files are
+    in value order.
     """
-    with_bucket = values.select("value", range_bucket("value", n, max_value).alias("bucket"))
+    with_bucket = values.select(
+        "value",
+        range_bucket("value", n, max_value).alias("bucket"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
     parts = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return with_bucket.repartitionByRange(parts, "bucket", "value").sortWithinPartitions("bucket", "value")
+    laid = with_bucket.repartitionByRange(parts, "bucket", "value", "_seq").sortWithinPartitions("bucket", "value")
+    return laid.select("value", "bucket")
 
 
 def value_counts(values: DataFrame) -> DataFrame:
