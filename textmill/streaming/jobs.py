@@ -35,11 +35,34 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _start(spark: SparkSession, writer, trigger: dict | None, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its number of state partitions.
+
+    Spark fixes that number from ``spark.sql.shuffle.partitions`` when the
+    checkpoint is first created and keeps it on every restart, so it should
+    match the expected state size rather than the batch jobs' setting.
+    """
+    if not state_partitions:
+        return _trigger(writer, trigger).start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(key, before)
+
+
 # Word counts ----------------------------------------------------------------
 
 
 def start_word_count(
-    spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running word counts kept in the checkpoint's state store.
 
@@ -58,7 +81,7 @@ def start_word_count(
         batch.select("word", "n").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -70,7 +93,12 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_distinct_lines(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct non-null line to ``output`` the first time it is seen.
 
@@ -83,7 +111,7 @@ def start_distinct_lines(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, state_partitions)
 
 
 # Grandparents -----------------------------------------------------------------
@@ -105,6 +133,7 @@ def start_grandparents(
     trigger: dict | None = None,
     hot_names: HotKeys | None = None,
     salts: int = 1,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep (grandchild, grandparent) pairs as edge lines arrive in any order.
 
@@ -132,7 +161,10 @@ def start_grandparents(
         .option("checkpointLocation", f"{checkpoint}/pairs")
         .outputMode("append")
     )
-    return [_trigger(writer, trigger).start(), _quarantine_query(bad, quarantine, f"{checkpoint}/quarantine", trigger)]
+    return [
+        _start(spark, writer, trigger, state_partitions),
+        _quarantine_query(bad, quarantine, f"{checkpoint}/quarantine", trigger),
+    ]
 
 
 # Factory lines against a fixed address table ----------------------------------
