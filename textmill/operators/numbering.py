@@ -28,15 +28,18 @@ from textmill.plans.workspace import checkpointed
 PART = "_part"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _range_layout(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    n = _partitions(df, num_partitions)
-    return checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    """``df`` range-partitioned and sorted by ``order``, checkpointed.
+
+    Without ``num_partitions`` the count follows ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge neighbouring ranges by size, which keeps
+    the order.
+    """
+    if num_partitions:
+        laid = df.repartitionByRange(num_partitions, *order)
+    else:
+        laid = df.repartitionByRange(*order)
+    return checkpointed(laid.sortWithinPartitions(*order))
 
 
 def _offsets(totals: dict[int, int], n_parts: int) -> list[int]:

@@ -68,8 +68,9 @@ def range_partition(
         range_bucket("value", n, max_value).alias("bucket"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    parts = num_partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    laid = with_bucket.repartitionByRange(parts, "bucket", "value", "_seq").sortWithinPartitions("bucket", "value")
+    keys = ("bucket", "value", "_seq")
+    ranged = with_bucket.repartitionByRange(num_partitions, *keys) if num_partitions else with_bucket.repartitionByRange(*keys)
+    laid = ranged.sortWithinPartitions("bucket", "value")
     return laid.select("value", "bucket")
 
 
