@@ -103,7 +103,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     subs = [(i.path[len(base):],) for i in infos if i.type == pafs.FileType.Directory]
     listing = spark.createDataFrame(files, _LISTING_SCHEMA)
     if subs:
-        dirs = spark.createDataFrame(subs, "sub string").repartition(len(subs))
+        tasks = min(len(subs), 4 * spark.sparkContext.defaultParallelism)
+        dirs = spark.createDataFrame(subs, "sub string").repartition(tasks)
         listing = listing.unionByName(dirs.mapInPandas(_list_subtrees(folder), _LISTING_SCHEMA))
     return checkpointed(listing)
 
