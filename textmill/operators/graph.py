@@ -103,13 +103,14 @@ def great_grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows:
     ).drop("_copy")
 
 
-def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000, max_depth: int = 10_000) -> DataFrame:
+def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
     """(name, ancestor, depth): every ancestor reachable by one or more edges, at its shortest distance.
 
     Breadth-first: each round joins the newest pairs with the edges and keeps
     the pairs not found before. Every round's result is checkpointed, so the
     lineage stays one round deep and lost executors recompute one round.
-    The loop runs as many rounds as the longest shortest path.
+    The loop runs as many rounds as the longest shortest path and stops when a
+    round finds nothing new, which it must since the pairs are finite.
     """
     salts = salts or default_salts(edges)
     step = checkpointed(edges.select("child", "parent").distinct())
@@ -119,7 +120,7 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
     n_new = n_step = step.count()
     # Rows per name as a step's child: the right side of every round's join.
     step_counts = step.groupBy(F.col("child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
-    while n_new > 0 and depth < max_depth:
+    while n_new > 0:
         depth += 1
         left_counts = frontier.groupBy(F.col("ancestor").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
         counts = left_counts.join(step_counts, "key", "full_outer")
