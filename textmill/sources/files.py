@@ -158,13 +158,7 @@ def read_files(spark: SparkSession, folder: str, bytes_per_task: int | None = No
     about ``bytes_per_task`` bytes per task (default
     ``spark.sql.files.maxPartitionBytes``).
     """
-    listing = list_files(spark, folder)
-    if bytes_per_task is None:
-        bytes_per_task = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
-    stats = listing.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
-    n_files, total = int(stats[0]), int(stats[1] or 0)
-    n_tasks = max(1, min(n_files, total // max(1, bytes_per_task) + 1))
-    return listing.repartition(n_tasks, "path").mapInArrow(_read_bytes(folder), FILE_SCHEMA)
+    return read_listed_files(spark, folder, list_files(spark, folder), bytes_per_task)
 
 
 def _gunzip_one(data: bytes | None) -> bytes | None:
@@ -209,17 +203,74 @@ def file_text(files: DataFrame) -> DataFrame:
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """One row per line of each file: path, line_no (from 1), line."""
-    texts = file_text(files).where(F.col("raw").isNotNull())
+    """One row per line of each file: path, line_no (from 1), line.
+
+    A ``.gz`` file that does not decompress fails the job.
+    """
+    texts = file_text(files)
+    raw = F.coalesce(F.col("raw"), F.raise_error(F.concat(F.lit("cannot decompress "), F.col("path"))))
+    texts = texts.withColumn("text", F.when(raw.isNotNull(), F.col("text")))
     return texts.select("path", F.posexplode(split_lines("text")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )
 
 
+def skipped_by_file_sources(path: str | F.Column = "path") -> F.Column:
+    """True for a relative path that Spark's file sources do not list.
+
+    Spark leaves out every file or folder whose name starts with ``.`` or with
+    ``_`` (unless it holds ``=`` or starts with ``_metadata`` or
+    ``_common_metadata``), and names ending in ``._COPYING_``.
+    """
+    c = F.col(path) if isinstance(path, str) else path
+    parts = F.filter(F.split(c, "/"), lambda part: part != F.lit(""))
+
+    def hidden(part):
+        starts = (part.startswith("_") & ~part.contains("=")) | part.startswith(".") | part.endswith("._COPYING_")
+        kept = part.startswith("_metadata") | part.startswith("_common_metadata")
+        return starts & ~kept
+
+    return F.exists(parts, hidden)
+
+
+def read_listed_files(spark: SparkSession, folder: str, listing: DataFrame, bytes_per_task: int | None = None) -> DataFrame:
+    """The files of ``listing`` (relative paths under ``folder``) as (path, modified_at, content)."""
+    if bytes_per_task is None:
+        bytes_per_task = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
+    stats = listing.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
+    n_files, total = int(stats[0]), int(stats[1] or 0)
+    n_tasks = max(1, min(n_files, total // max(1, bytes_per_task) + 1))
+    return listing.repartition(n_tasks, "path").mapInArrow(_read_bytes(folder), FILE_SCHEMA)
+
+
+def _root_path(spark: SparkSession, folder: str) -> str:
+    """The URI-encoded path part of ``folder`` as Spark's file index writes it."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(root).toUri().getRawPath().rstrip("/")
+
+
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of text files, plain or gzip-compressed, into (path, line).
 
     Every file counts, hidden names and empty files included. Lines end at LF,
-    CRLF or a lone CR; a leading byte-order mark is removed.
+    CRLF or a lone CR; a byte-order mark at the start of a file is removed.
+    ``path`` is relative to ``folder`` with a leading ``/``.
+
+    Files that Spark's file sources list are read with Spark's text reader,
+    which splits large plain files across tasks and decompresses gzip; the
+    names it skips (starting with ``.`` or ``_``) are read whole, one task per
+    group of files.
     """
-    return lines_of_files(read_files(spark, folder)).select("path", "line")
+    listing = list_files(spark, folder)
+    root = _root_path(spark, folder)
+    native = spark.read.option("recursiveFileLookup", "true").text(folder)
+    file_path = F.col("_metadata.file_path")
+    encoded = file_path.substr(F.locate(root, file_path) + F.lit(len(root)), F.lit(1 << 30))
+    # file_path is URI-encoded; '+' is literal in a URI path, so protect it from url_decode.
+    rel = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    native_lines = native.select(rel.alias("path"), F.col("value").alias("line"))
+    skipped = listing.where(skipped_by_file_sources("path"))
+    hidden_lines = lines_of_files(read_listed_files(spark, folder, skipped)).select("path", "line")
+    return native_lines.unionByName(hidden_lines)
