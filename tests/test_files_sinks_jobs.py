@@ -228,3 +228,20 @@ def test_latest_delivery_lines(spark, min_hot_rows):
     want = Counter([("/hot", i, f"H{i}") for i in range(1, 30)] + [("/a", 1, "a"), ("/a", 2, None)])
     assert got == want
     assert [(r["path"], r["n_deliveries"]) for r in redelivered_files(df).collect()] == [("/hot", 2)]
+
+
+def test_text_scan_reads_each_edge_name_once(spark, scratch):
+    files = {
+        "/_metadata.txt": b"m\n",
+        "/_metadata": b"mm\n",
+        "/_common_metadata_x.txt": b"c\n",
+        "/_k=v/in.txt": b"kv\n",
+        "/_x=1.txt": b"x1\n",
+        "/_skip/in.txt": b"s\n",
+        "/.dot/in.txt": b"d\n",
+        "/part.txt._COPYING_": b"p\n",
+        "/a b+c.txt": b"sp\n",
+    }
+    make_files(scratch, files)
+    got = Counter(tuple(r) for r in text_scan(spark, scratch).collect())
+    assert got == Counter({(p, d.decode().strip()): 1 for p, d in files.items()})

@@ -218,17 +218,14 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 def skipped_by_file_sources(path: str | F.Column = "path") -> F.Column:
     """True for a relative path that Spark's file sources do not list.
 
-    Spark leaves out every file or folder whose name starts with ``.`` or with
-    ``_`` (unless it holds ``=`` or starts with ``_metadata`` or
-    ``_common_metadata``), and names ending in ``._COPYING_``.
+    Spark leaves out every file or folder whose name starts with ``.``, or with
+    ``_`` unless the name holds ``=``, and names ending in ``._COPYING_``.
     """
     c = F.col(path) if isinstance(path, str) else path
     parts = F.filter(F.split(c, "/"), lambda part: part != F.lit(""))
 
     def hidden(part):
-        starts = (part.startswith("_") & ~part.contains("=")) | part.startswith(".") | part.endswith("._COPYING_")
-        kept = part.startswith("_metadata") | part.startswith("_common_metadata")
-        return starts & ~kept
+        return (part.startswith("_") & ~part.contains("=")) | part.startswith(".") | part.endswith("._COPYING_")
 
     return F.exists(parts, hidden)
 
