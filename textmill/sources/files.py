@@ -154,11 +154,31 @@ def read_files(spark: SparkSession, folder: str, bytes_per_task: int | None = No
     """All files under ``folder`` as (path, modified_at, content), byte for byte.
 
     Empty files, hidden names, binary and compressed files are all included;
-    nothing is decoded. Files are spread over tasks by hashing their path, with
-    about ``bytes_per_task`` bytes per task (default
-    ``spark.sql.files.maxPartitionBytes``).
+    nothing is decoded. ``path`` is relative to ``folder`` with a leading ``/``.
+
+    Files that Spark's ``binaryFile`` source lists are read by it, packed into
+    tasks by size; the names it skips (starting with ``.`` or ``_``) and empty
+    files are read by tasks through pyarrow, about ``bytes_per_task`` bytes
+    per task (default ``spark.sql.files.maxPartitionBytes``).
     """
-    return read_listed_files(spark, folder, list_files(spark, folder), bytes_per_task)
+    listing = list_files(spark, folder)
+    rest = listing.where(skipped_by_file_sources("path") | (F.col("n_bytes") == 0))
+    native = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    native = native.where(F.col("length") > 0).select(
+        relative_path(spark, folder, "path").alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+    return native.unionByName(read_listed_files(spark, folder, rest, bytes_per_task))
+
+
+def relative_path(spark: SparkSession, folder: str, uri_col: str) -> F.Column:
+    """The path of a file URI written by Spark's file sources, relative to ``folder``."""
+    root = _root_path(spark, folder)
+    uri = F.col(uri_col)
+    encoded = uri.substr(F.locate(root, uri) + F.lit(len(root)), F.lit(1 << 30))
+    # File URIs are percent-encoded; '+' is literal in a URI path, so protect it from url_decode.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _gunzip_one(data: bytes | None) -> bytes | None:
@@ -261,13 +281,10 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     group of files.
     """
     listing = list_files(spark, folder)
-    root = _root_path(spark, folder)
     native = spark.read.option("recursiveFileLookup", "true").text(folder)
-    file_path = F.col("_metadata.file_path")
-    encoded = file_path.substr(F.locate(root, file_path) + F.lit(len(root)), F.lit(1 << 30))
-    # file_path is URI-encoded; '+' is literal in a URI path, so protect it from url_decode.
-    rel = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    native_lines = native.select(rel.alias("path"), F.col("value").alias("line"))
+    native_lines = native.select(
+        relative_path(spark, folder, "_metadata.file_path").alias("path"), F.col("value").alias("line")
+    )
     skipped = listing.where(skipped_by_file_sources("path"))
     hidden_lines = lines_of_files(read_listed_files(spark, folder, skipped)).select("path", "line")
     return native_lines.unionByName(hidden_lines)
