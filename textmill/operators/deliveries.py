@@ -51,13 +51,16 @@ def latest_delivery_lines(lines: DataFrame, salts: int | None = None, min_hot_ro
     """(path, line_no, line): the rows of each file's latest delivery, copies removed.
 
     The latest arrival per path is a small per-file table (one partial
-    aggregation); joining it back is salted for files holding a large share of
-    all rows.
+    aggregation). Rows are first kept only if they belong to that delivery
+    (the join is salted for files holding a large share of all rows, and
+    Catalyst may broadcast the per-file table when it is small), and only the
+    kept rows are then deduplicated.
     """
-    rows = lines.select("path", "line_no", "line", "arrived_at").distinct()
+    rows = lines.select("path", "line_no", "line", "arrived_at")
     latest = rows.groupBy(F.col("path").alias("l_path")).agg(F.max("arrived_at").alias("l_arrived"))
     joined = skew_join(rows, latest, "path", "l_path", salts=salts, min_hot_rows=min_hot_rows)
-    return joined.where(F.col("arrived_at") == F.col("l_arrived")).select("path", "line_no", "line")
+    kept = joined.where(F.col("arrived_at") == F.col("l_arrived")).select("path", "line_no", "line")
+    return kept.distinct()
 
 
 def word_count_of_latest_deliveries(lines: DataFrame) -> DataFrame:
