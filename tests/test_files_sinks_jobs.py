@@ -245,3 +245,24 @@ def test_text_scan_reads_each_edge_name_once(spark, scratch):
     make_files(scratch, files)
     got = Counter(tuple(r) for r in text_scan(spark, scratch).collect())
     assert got == Counter({(p, d.decode().strip()): 1 for p, d in files.items()})
+
+
+def test_incremental_tables_retry_safely(spark, scratch):
+    from textmill.operators.words import merge_counts
+    from textmill.plans import increments
+
+    first = lines(spark, "a b", "a")
+    second = lines(spark, "b c", None)
+    table = scratch + "/totals"
+    increments.merge_word_counts(spark, table, first, "1")
+    increments.merge_word_counts(spark, table, second, "2")
+    again = increments.merge_word_counts(spark, table, second, "2")
+    assert {r["word"]: r["n"] for r in again.collect()} == {"a": 2, "b": 2, "c": 1}
+    merged = merge_counts(*(spark.createDataFrame(rows, "word string, n bigint") for rows in ([("a", 1)], [("a", 2), ("b", 1)])))
+    assert {r["word"]: r["n"] for r in merged.collect()} == {"a": 3, "b": 1}
+
+    seen = scratch + "/distinct"
+    assert {r["line"] for r in increments.append_distinct_lines(spark, seen, first, "1").collect()} == {"a b", "a"}
+    assert {r["line"] for r in increments.append_distinct_lines(spark, seen, second, "2").collect()} == {"b c"}
+    assert increments.append_distinct_lines(spark, seen, second, "2").count() == 0
+    assert sorted(r["line"] for r in increments.read_distinct_lines(spark, seen).collect()) == ["a", "a b", "b c"]

@@ -58,16 +58,6 @@ def is_edge_header(line: Column | str, field: str = EDGE_HEADER_FIELD) -> Column
     return c.isNotNull() & (first_field(c) == F.lit(field))
 
 
-def edge_child(line: Column | str) -> Column:
-    c = _col(line)
-    return F.when(c.rlike(EDGE), F.regexp_extract(c, EDGE, 1))
-
-
-def edge_parent(line: Column | str) -> Column:
-    c = _col(line)
-    return F.when(c.rlike(EDGE), F.regexp_extract(c, EDGE, 2))
-
-
 def has_join_header_marker(line: Column | str, markers: tuple[str, ...] = JOIN_HEADER_MARKERS) -> Column:
     """True for a line containing any of ``markers`` (case-sensitive)."""
     c = _col(line)
