@@ -36,6 +36,8 @@ def make_files(folder: str, files: dict[str, bytes]) -> None:
             f.write(data)
 
 
+# Files made up for the tests: line-end variants, hidden names, an empty file, gzip, random bytes and a
+# deliberately broken gzip file.
 SAMPLE_FILES = {
     "/plain.txt": b"one two\nthree",
     "/crlf.txt": b"\xef\xbb\xbfa\r\nb\r\n\r\nc\r\n",

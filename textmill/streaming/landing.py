@@ -2,10 +2,12 @@
 
 Spark's file stream sources skip names starting with ``.`` or ``_`` and the
 ``binaryFile`` format also skips empty files, so this Python data source lists
-the folder itself. Its offset is the (modification time, path) of the newest
-file taken so far: each micro-batch takes the files after the previous offset
-up to the newest file now present, and Spark records both offsets in the
-query's checkpoint, so a restarted query neither skips nor repeats a file.
+the folder itself. Its offset is the newest modification time taken so far
+with the paths of the files at exactly that time: each micro-batch takes the
+files after the previous offset up to the newest ones now present (a file
+that appears later with the same time as the offset is still taken), and
+Spark records both offsets in the query's checkpoint, so a restarted query
+neither skips nor repeats a file.
 
 Files are expected to appear in order of modification time, as an uploader
 that stamps files when it writes them gives; a file that appears later with
@@ -57,19 +59,26 @@ class LandingStreamReader(DataSourceStreamReader):
         self.max_files_per_partition = int(options.get("maxFilesPerPartition", 1000))
 
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "path": ""}
+        return {"mtime_ns": -1, "paths": []}
 
     def latestOffset(self) -> dict:
         files = _listing(self.root)
         if not files:
             return self.initialOffset()
-        last = files[-1]
-        return {"mtime_ns": last[0], "path": last[1]}
+        newest = files[-1][0]
+        return {"mtime_ns": newest, "paths": [f[1] for f in files if f[0] == newest]}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        lo = (int(start["mtime_ns"]), start["path"])
-        hi = (int(end["mtime_ns"]), end["path"])
-        chosen = [f for f in _listing(self.root) if lo < (f[0], f[1]) <= hi]
+        lo, taken = int(start["mtime_ns"]), set(start["paths"])
+        hi, ready = int(end["mtime_ns"]), set(end["paths"])
+
+        def after_start(f):
+            return f[0] > lo or (f[0] == lo and f[1] not in taken)
+
+        def up_to_end(f):
+            return f[0] < hi or (f[0] == hi and f[1] in ready)
+
+        chosen = [f for f in _listing(self.root) if after_start(f) and up_to_end(f)]
         parts, current, held = [], [], 0
         for f in chosen:
             current.append(f)
