@@ -32,10 +32,19 @@ def test_file_ingest_takes_each_file_once_across_restarts(spark, scratch):
     # Made up for the test: a gzip name whose bytes are not a valid gzip stream.
     put(src, "/sub/c.txt.gz", b"\x1f\x8b not really", t + 10)
     jobs.run_to_end(jobs.start_file_ingest(spark, src, dest, ckpt))
+    # A file that lands after newer ones but keeps an older modification time.
+    put(src, "/old/d.txt", b"dee", t - 3600)
+    jobs.run_to_end(jobs.start_file_ingest(spark, src, dest, ckpt))
     jobs.run_to_end(jobs.start_file_ingest(spark, src, dest, ckpt))
     got = Counter((r["path"], bytes(r["content"])) for r in spark.read.parquet(dest).collect())
     assert got == Counter(
-        {("/b.txt", b"bee"): 1, ("/.hidden", b""): 1, ("/a.txt", b"ay"): 1, ("/sub/c.txt.gz", b"\x1f\x8b not really"): 1}
+        {
+            ("/b.txt", b"bee"): 1,
+            ("/.hidden", b""): 1,
+            ("/a.txt", b"ay"): 1,
+            ("/sub/c.txt.gz", b"\x1f\x8b not really"): 1,
+            ("/old/d.txt", b"dee"): 1,
+        }
     )
 
 

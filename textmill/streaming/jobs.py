@@ -18,10 +18,13 @@ from textmill.functions.text import token
 from textmill.operators import records
 from textmill.operators.files import manifest
 from textmill.operators.skew import HotKeys, salted_join
+from textmill.sources.files import relative_path
 from textmill.streaming import landing
 
 LINE_SCHEMA = "path string, line_no bigint, line string, arrived_at timestamp"
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet line files appearing in ``source`` as a stream of lines."""
@@ -206,9 +209,29 @@ def start_factory_address(
 def start_file_ingest(
     spark: SparkSession, source: str, dest: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Land files appearing in ``source`` byte for byte into a Parquet table at ``dest``."""
+    """Land files appearing in ``source`` byte for byte into a Parquet table at ``dest``.
+
+    Two streams feed one exactly-once Parquet sink: Spark's ``binaryFile``
+    file stream takes every file it lists (read in the JVM; its log of seen
+    files lets files arrive in any order), and the landing-folder source takes
+    the names Spark skips (starting with ``.`` or ``_``) and empty files.
+    """
     landing.register(spark)
-    files = spark.readStream.format(landing.SOURCE_NAME).load(source)
+    listed = (
+        spark.readStream.schema(BINARY_FILE_SCHEMA)
+        .format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
+        .load(source)
+        .where(F.col("length") > 0)
+        .select(
+            relative_path(spark, source, "path").alias("path"),
+            F.col("modificationTime").alias("modified_at"),
+            "content",
+        )
+    )
+    unlisted = spark.readStream.format(landing.SOURCE_NAME).option("onlyUnlisted", "true").load(source)
+    files = listed.unionByName(unlisted)
     writer = (
         files.writeStream.format("parquet")
         .option("path", dest)

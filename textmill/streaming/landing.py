@@ -2,7 +2,8 @@
 
 Spark's file stream sources skip names starting with ``.`` or ``_`` and the
 ``binaryFile`` format also skips empty files, so this Python data source lists
-the folder itself. Its offset is the newest modification time taken so far
+the folder itself; with ``onlyUnlisted`` it takes just those files, next to
+Spark's own ``binaryFile`` stream for the rest. Its offset is the newest modification time taken so far
 with the paths of the files at exactly that time: each micro-batch takes the
 files after the previous offset up to the newest ones now present (a file
 that appears later with the same time as the offset is still taken), and
@@ -28,8 +29,23 @@ SOURCE_NAME = "textmill_landing"
 SCHEMA = "path string, modified_at timestamp, content binary"
 
 
-def _listing(root: str) -> list[tuple[int, str, str, int]]:
-    """(mtime_ns, relative path, full path, size) of every file below ``root``, sorted."""
+def skipped_by_file_sources(rel: str) -> bool:
+    """Whether Spark's file sources leave out this relative path (see
+    ``textmill.sources.files.skipped_by_file_sources``)."""
+    for part in rel.split("/"):
+        if not part:
+            continue
+        if (part.startswith("_") and "=" not in part) or part.startswith(".") or part.endswith("._COPYING_"):
+            return True
+    return False
+
+
+def _listing(root: str, only_unlisted: bool = False) -> list[tuple[int, str, str, int]]:
+    """(mtime_ns, relative path, full path, size) of every file below ``root``, sorted.
+
+    With ``only_unlisted``, only the files Spark's ``binaryFile`` source does
+    not list: skipped names and empty files.
+    """
     from pyarrow import fs as pafs
 
     fs, base = filesystem_of(root)
@@ -41,6 +57,8 @@ def _listing(root: str) -> list[tuple[int, str, str, int]]:
         rel = info.path[len(base):]
         if not rel.startswith("/"):
             rel = "/" + rel
+        if only_unlisted and not (info.size == 0 or skipped_by_file_sources(rel)):
+            continue
         out.append((int(info.mtime_ns), rel, info.path, int(info.size)))
     out.sort()
     return out
@@ -57,12 +75,13 @@ class LandingStreamReader(DataSourceStreamReader):
         self.root = options["path"]
         self.bytes_per_partition = int(options.get("bytesPerPartition", 128 << 20))
         self.max_files_per_partition = int(options.get("maxFilesPerPartition", 1000))
+        self.only_unlisted = str(options.get("onlyUnlisted", "false")).lower() == "true"
 
     def initialOffset(self) -> dict:
         return {"mtime_ns": -1, "paths": []}
 
     def latestOffset(self) -> dict:
-        files = _listing(self.root)
+        files = _listing(self.root, self.only_unlisted)
         if not files:
             return self.initialOffset()
         newest = files[-1][0]
@@ -78,7 +97,7 @@ class LandingStreamReader(DataSourceStreamReader):
         def up_to_end(f):
             return f[0] < hi or (f[0] == hi and f[1] in ready)
 
-        chosen = [f for f in _listing(self.root) if after_start(f) and up_to_end(f)]
+        chosen = [f for f in _listing(self.root, self.only_unlisted) if after_start(f) and up_to_end(f)]
         parts, current, held = [], [], 0
         for f in chosen:
             current.append(f)
