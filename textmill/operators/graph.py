@@ -31,11 +31,12 @@ def edge_multiplicity(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child", "parent").agg(F.count(F.lit(1)).alias("m"))
 
 
-def _middle_hot_keys(edges: DataFrame, salts: int, min_hot_rows: int) -> HotKeys:
+def middle_hot_keys(edges: DataFrame, salts: int, min_hot_rows: int = 100_000) -> HotKeys:
     """Hot middle names for joining edges ``a.parent == b.child``.
 
     The left side keyed by a.parent has n_children rows per name, the right
-    side keyed by b.child has n_parents.
+    side keyed by b.child has n_parents. Computed on past edges, the result
+    can be passed as ``hot_names`` to the streaming grandparent join.
     """
     total = edges.count()
     return find_hot_keys(
@@ -45,7 +46,7 @@ def _middle_hot_keys(edges: DataFrame, salts: int, min_hot_rows: int) -> HotKeys
 
 def _two_hop(edges: DataFrame, extra: tuple[str, ...], salts: int | None, min_hot_rows: int) -> DataFrame:
     salts = salts or default_salts(edges)
-    hot = _middle_hot_keys(edges, salts, min_hot_rows)
+    hot = middle_hot_keys(edges, salts, min_hot_rows)
     a = edges.select(F.col("child").alias("a_child"), F.col("parent").alias("a_parent"), *[F.col(c).alias("a_" + c) for c in extra])
     b = edges.select(F.col("child").alias("b_child"), F.col("parent").alias("b_parent"), *[F.col(c).alias("b_" + c) for c in extra])
     return salted_join(a, b, "a_parent", "b_child", hot, salts)

@@ -147,7 +147,7 @@ def start_grandparents(
     ``quarantine`` through a second query.
 
     Join state is partitioned by the middle name. Names known to be hot (for
-    example from ``graph.node_degrees`` of past data) can be passed as
+    example ``graph.middle_hot_keys`` of past edges) can be passed as
     ``hot_names`` with ``salts`` > 1: their larger side is spread over
     ``salts`` state partitions and the other side copied to each, as in the
     batch join. The set must stay the same across restarts of one checkpoint.
