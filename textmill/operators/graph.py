@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.skew import HotKeys, default_salts, find_hot_keys, hot_threshold, salted_join
-from textmill.plans.workspace import checkpointed
+from textmill.plans.workspace import checkpointed_with_count
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -88,12 +88,12 @@ def great_grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows:
     two = grandparent_path_counts(edges, salts, min_hot_rows).select(
         F.col("grandchild").alias("g_child"), F.col("grandparent").alias("g_mid"), F.col("n_paths").alias("w")
     )
-    two = checkpointed(two)
+    two, n_two = checkpointed_with_count(two)
     third = weighted.select(F.col("child").alias("c_child"), F.col("parent").alias("c_parent"), F.col("m").alias("c_m"))
     left_counts = two.groupBy(F.col("g_mid").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
     right_counts = third.groupBy(F.col("c_child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
     counts = left_counts.join(right_counts, "key", "full_outer")
-    total = max(two.count(), weighted.count(), 1)
+    total = max(n_two, weighted.count(), 1)
     hot = find_hot_keys(counts, "key", "l_rows", "r_rows", hot_threshold(total, salts, min_hot_rows), largest_side=total)
     joined = salted_join(two, third, "g_mid", "c_child", hot, salts)
     paths = joined.groupBy("g_child", "c_parent").agg(F.sum(F.col("w") * F.col("c_m")).cast("long").alias("k"))
@@ -114,11 +114,11 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
     round finds nothing new, which it must since the pairs are finite.
     """
     salts = salts or default_salts(edges)
-    step = checkpointed(edges.select("child", "parent").distinct())
+    step, n_step = checkpointed_with_count(edges.select("child", "parent").distinct())
     frontier = step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     rounds = [frontier]
     depth = 1
-    n_new = n_step = step.count()
+    n_new = n_step
     # Rows per name as a step's child: the right side of every round's join.
     step_counts = step.groupBy(F.col("child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
     while n_new > 0:
@@ -134,8 +134,7 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
         ).select("name", F.col("parent").alias("ancestor"))
         known = _union([r.select("name", "ancestor") for r in rounds])
         nxt = nxt.distinct().join(known, ["name", "ancestor"], "left_anti")
-        frontier = checkpointed(nxt.withColumn("depth", F.lit(depth)))
-        n_new = frontier.count()
+        frontier, n_new = checkpointed_with_count(nxt.withColumn("depth", F.lit(depth)))
         rounds.append(frontier)
     return _union(rounds)
 

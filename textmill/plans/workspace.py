@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +37,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def checkpointed_with_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`checkpointed`, plus the number of rows, observed while the
+    checkpoint is written rather than counted by a second job."""
+    seen = Observation()
+    out = checkpointed(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return out, int(seen.get["rows"])
