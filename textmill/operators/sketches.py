@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,9 +117,10 @@ def heavy_hitters(lines: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
     partial = lines.select("line").mapInArrow(_misra_gries(k), schema)
     merged = partial.groupBy("word").agg(F.sum("n").cast("long").alias("n_est"))
-    merged = checkpointed(merged)
-    total = merged.where(F.col("word").isNull()).select("n_est").first()
-    t = int(total[0]) if total and total[0] is not None else 0
+    seen = Observation()
+    tokens = F.sum(F.when(F.col("word").isNull(), F.col("n_est"))).alias("tokens")
+    merged = checkpointed(merged.observe(seen, tokens))
+    t = int(seen.get["tokens"] or 0)
     floor = (phi - eps) * t
     return merged.where(F.col("word").isNotNull() & (F.col("n_est") >= F.lit(floor)) & (F.col("n_est") > 0))
 
