@@ -268,3 +268,20 @@ def test_incremental_tables_retry_safely(spark, scratch):
     assert {r["line"] for r in increments.append_distinct_lines(spark, seen, second, "2").collect()} == {"b c"}
     assert increments.append_distinct_lines(spark, seen, second, "2").count() == 0
     assert sorted(r["line"] for r in increments.read_distinct_lines(spark, seen).collect()) == ["a", "a b", "b c"]
+
+
+def test_folders_with_only_skipped_names(spark, scratch):
+    make_files(scratch, {"/.only.txt": b"o1\no2", "/_also/x.txt": b"x\n"})
+    got = Counter(tuple(r) for r in text_scan(spark, scratch).collect())
+    assert got == Counter({("/.only.txt", "o1"): 1, ("/.only.txt", "o2"): 1, ("/_also/x.txt", "x"): 1})
+    assert {r["path"] for r in read_files(spark, scratch).collect()} == {"/.only.txt", "/_also/x.txt"}
+
+
+def test_read_input_formats(spark, scratch):
+    make_files(scratch + "/txt", {"/a.txt": b"one two\n", "/_SUCCESS": b""})
+    text = jobs.read_input(spark, [scratch + "/txt"], "text")
+    assert sorted(r["line"] for r in text.collect()) == ["one two"]
+    lines(spark, "x y").write.parquet(scratch + "/pq")
+    assert [r["line"] for r in jobs.read_input(spark, [scratch + "/pq"], "parquet").collect()] == ["x y"]
+    with pytest.raises(ValueError):
+        jobs.read_input(spark, [scratch], "csv")
