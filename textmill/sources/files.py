@@ -2,9 +2,11 @@
 
 Spark's file sources skip names starting with ``.`` or ``_`` and the
 ``binaryFile`` source also skips empty files, even when such a file is named
-explicitly. Landing every file byte for byte therefore lists the folder with
-pyarrow's file systems (local, HDFS, S3, GCS), the sub-folders in parallel
-tasks, and reads the bytes inside tasks spread over the cluster by size.
+explicitly. Every reader here is therefore a hybrid: Spark's own reader
+(``binaryFile`` for bytes, the text reader for lines) for the files it lists,
+and, for the skipped names and empty files only, a listing through pyarrow's
+file systems (local, HDFS, S3, GCS; sub-folders listed by parallel tasks)
+with the bytes read inside tasks spread over the cluster by size.
 """
 
 from __future__ import annotations
