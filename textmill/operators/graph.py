@@ -47,9 +47,11 @@ def middle_hot_keys(edges: DataFrame, salts: int, min_hot_rows: int = 100_000) -
 def _two_hop(edges: DataFrame, extra: tuple[str, ...], salts: int | None, min_hot_rows: int) -> DataFrame:
     salts = salts or default_salts(edges)
     hot = middle_hot_keys(edges, salts, min_hot_rows)
-    a = edges.select(F.col("child").alias("a_child"), F.col("parent").alias("a_parent"), *[F.col(c).alias("a_" + c) for c in extra])
-    b = edges.select(F.col("child").alias("b_child"), F.col("parent").alias("b_parent"), *[F.col(c).alias("b_" + c) for c in extra])
-    return salted_join(a, b, "a_parent", "b_child", hot, salts)
+    def side(prefix: str) -> DataFrame:
+        cols = [F.col(c).alias(prefix + c) for c in ("child", "parent", *extra)]
+        return edges.select(*cols)
+
+    return salted_join(side("a_"), side("b_"), "a_parent", "b_child", hot, salts)
 
 
 def grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:

@@ -86,7 +86,8 @@ def range_sharded_sort_job(
     """
     values = records.valid_integers(lines)
     sharded = numbers.range_sharded_sort(values, n, max_value, rows_per_partition)
-    out_df = sharded.select("bucket", "pos", F.concat_ws("\t", F.col("pos").cast("string"), F.col("value").cast("string")).alias("value"))
+    text = F.concat_ws("\t", F.col("pos").cast("string"), F.col("value").cast("string"))
+    out_df = sharded.select("bucket", "pos", text.alias("value"))
     (
         out_df.sortWithinPartitions("bucket", "pos")
         .select("bucket", "value")
