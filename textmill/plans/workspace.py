@@ -45,3 +45,15 @@ def checkpointed_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     seen = Observation()
     out = checkpointed(df.observe(seen, F.count(F.lit(1)).alias("rows")))
     return out, int(seen.get["rows"])
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder and read back.
+
+    Like :func:`checkpointed` it cuts the lineage, but later reads take only
+    the columns they use, and rows lie in the written order.
+    """
+    spark = df.sparkSession
+    folder = fresh_dir(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
