@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import languages, packing, quality_rules, secrets, suffix_tree
+from textmill.llm import contamination, languages, packing, quality_rules, secrets, simhash, suffix_tree
 from textmill.llm import token_counts as tokens
 
 
@@ -57,3 +57,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2,048 tokens."""
     tokenizer = _tokenizer("word_bpe_49k.json").decode()
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and the group of near-duplicates it belongs to."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats items of the benchmark, in runs of ten words."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.drop("text_key")
