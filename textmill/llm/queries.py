@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, languages, packing, quality_rules, secrets, simhash, suffix_tree
+from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, simhash, suffix_tree
 from textmill.llm import token_counts as tokens
 
 
@@ -68,3 +68,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats items of the benchmark, in runs of ten words."""
     found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.drop("text_key")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return line_dedup.dedup_lines(_table(spark, folder, "documents"))
