@@ -57,3 +57,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_dir(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without gets that of the cluster's default file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
