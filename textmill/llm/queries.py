@@ -4,11 +4,12 @@ benchmark and labels. Each takes a session and that folder."""
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, simhash, suffix_tree
+from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, simhash, suffix_tree, web_archive
 from textmill.llm import token_counts as tokens
 
 
@@ -21,7 +22,7 @@ def _fold(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
 
 
-def _tokenizer(name: str) -> bytes:
+def tokenizer(name: str) -> bytes:
     """A tokenizer file of the folder that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
@@ -30,7 +31,7 @@ def _tokenizer(name: str) -> bytes:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, to plan training budgets and find texts over the context length."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return tokens.token_counts(docs, _tokenizer("piece_bpe_32k.model")).drop("text")
+    return tokens.token_counts(docs, tokenizer("piece_bpe_32k.model")).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +56,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2,048 tokens."""
-    tokenizer = _tokenizer("word_bpe_49k.json").decode()
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+    definition = tokenizer("word_bpe_49k.json").decode()
+    return packing.pack_documents(_table(spark, folder, "documents"), definition)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return line_dedup.dedup_lines(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What a web archive of all pages holds, read back through its index: sizes, digests and revisits."""
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return web_archive.archive_and_read(_table(spark, folder, "pages"), date).drop("payload")
