@@ -13,6 +13,7 @@ all of those more alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ SHINGLE = 5
 BANDS, ROWS = 12, 5
 SIMILARITY = 0.8
 WHITE = " \t\n\x0b\x0c\r"
-#: Of 64 one-bit hashes, lines of similarity 0.8 agree in 58 on average and in fewer than this about once in ten thousand pairs.
-AGREEING = 48
+#: Of 64 one-bit hashes, lines of similarity 0.8 agree in 58 on average, and in fewer than this once in 700 pairs.
+AGREEING = 51
 #: Characters signed at once, few enough to stay in a processor's cache.
 SIGNED = 1 << 16
 #: Different lines that a task remembers to leave out their copies.
@@ -41,6 +42,7 @@ SHIFTS = _RNG.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@lru_cache(256)  # pairs come sorted by one of their lines
 def shingles(line: str) -> set[str]:
     """All runs of five characters; a shorter line is one shingle."""
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
@@ -48,7 +50,8 @@ def shingles(line: str) -> set[str]:
 
 def jaccard(a: str, b: str) -> float:
     x, y = shingles(a), shingles(b)
-    return len(x & y) / len(x | y)
+    both = len(x & y)
+    return both / (len(x) + len(y) - both)
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -93,7 +96,7 @@ def _document_key() -> Column:
 
 
 def _different_lines(docs: DataFrame) -> DataFrame:
-    """(line, doc_id, doc_key, at): every different line that is not blank, at its first place."""
+    """Every different line that is not blank, at its first place, with the keys of its bands and its sketch."""
 
     kinds = "digest binary, doc_id long, doc_key string, at int, line string"
 
@@ -131,24 +134,20 @@ def _different_lines(docs: DataFrame) -> DataFrame:
             digests = batch.column(0).to_pylist()
             new = [a != b for a, b in zip(digests, [last, *digests[:-1]], strict=True)]
             last = digests[-1] if digests else last
-            yield batch.filter(pa.array(new, pa.bool_()))
+            batch = batch.filter(pa.array(new, pa.bool_()))
+            for part in by_bytes(batch.column("line"), SIGNED):
+                rows = batch.slice(part.start, part.stop - part.start)
+                signed = signatures(rows.column("line").to_pylist())
+                keys = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(signed).ravel()), BANDS).cast(pa.list_(pa.int64()))
+                columns = [*rows.columns[1:], keys, pa.array(sketches(signed))]
+                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names[1:], "keys", "sketch"])
 
-    return laid.mapInArrow(once, kinds).drop("digest")
+    return laid.mapInArrow(once, kinds.removeprefix("digest binary, ") + ", keys array<long>, sketch long")
 
 
-def _signed(lines: DataFrame) -> DataFrame:
+def _index(lines: DataFrame) -> DataFrame:
     """(key, item, sketch) for each band of each line."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items, texts = batch.column(0).to_numpy(), batch.column(1)
-            found = [signatures(texts[part].to_pylist()) for part in by_bytes(texts, SIGNED)]
-            if found:
-                signed = np.concatenate(found)
-                columns = band_keys(signed).ravel(), np.repeat(items, BANDS), np.repeat(sketches(signed), BANDS)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "item", "sketch"])
-
-    return lines.select("item", "line").mapInArrow(keyed, "key long, item long, sketch long")
+    return lines.select(F.explode("keys").alias("key"), "item", "sketch")
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
@@ -160,8 +159,8 @@ def line_groups(docs: DataFrame) -> DataFrame:
         side = lambda name: lines.select(F.col("item").alias(name), F.col("line").alias(f"line_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("line_a", "line_b")).select("a", "b")
 
-    groups = similar_groups(_signed(lines), _may_be_similar, verified)
-    places = lines.drop("line").join(groups, lines["item"] == groups["node"], "left")
+    groups = similar_groups(_index(lines), _may_be_similar, verified)
+    places = lines.drop("line", "keys", "sketch").join(groups, lines["item"] == groups["node"], "left")
     return places.select("doc_id", "doc_key", "at", "item", F.coalesce("component", "item").alias("component"))
 
 
