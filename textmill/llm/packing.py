@@ -24,6 +24,8 @@ from textmill.plans.workspace import saved
 
 #: Words whose ids a task remembers.
 REMEMBERED = 500_000
+#: The first character behind the precomposed Latin letters.
+LATIN_END = "\u0250"
 
 
 class WordEncoder:
@@ -35,11 +37,13 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._ids("ab, c\n d") == self._ids("ab,") + self._ids("c") + self._ids("d")
-        self.plain = all([t.id for t in self.tokenizer.model.tokenize(w)] == self._ids(w) for w in ("the", "xqzvk", "...", ",;"))
+        self.plain = True
+        self.plain = all(self._word_ids(w.encode()) == self._ids(w) for w in ("the", "Xqzvk", "Éßñ...", "a.,"))
         self._forget()
 
     def _forget(self) -> None:
@@ -50,10 +54,11 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _word_ids(self, word: bytes) -> list[int]:
-        """Lower-case ASCII letters, with or without full stops or commas behind, are the model's own units."""
+        """A word of Latin letters, with or without full stops or commas behind, is made of the model's own units."""
         letters = word.rstrip(b".,")
-        if self.plain and letters.isalpha() and letters.islower():
-            parts = (letters.decode(), word[len(letters) :].decode())
+        text = letters.decode().lower()
+        if self.plain and text.isalpha() and max(text) < LATIN_END:
+            parts = (self.as_bytes.pre_tokenize_str(text)[0][0], word[len(letters) :].decode())
             return [t.id for part in parts if part for t in self.tokenizer.model.tokenize(part)]
         return self._ids(word.decode())
 
