@@ -133,7 +133,7 @@ def test_numbered_sort_job_fail_mode_writes_nothing(spark, scratch):
 
 
 def test_numbered_sort_job_quarantines(spark, scratch):
-    jobs.numbered_sort_job(lines(spark, "3", "x", "-1", "3"), scratch + "/out", quarantine_path=scratch + "/bad")
+    jobs.numbered_sort_job(lines(spark, "3", "x", "-1", "3"), scratch + "/out", "drop", scratch + "/bad")
     text = [r[0] for r in spark.read.text(scratch + "/out").collect()]
     assert text == ["1\t-1", "2\t3", "3\t3"]
     assert [r["line"] for r in spark.read.parquet(scratch + "/bad").collect()] == ["x"]
@@ -285,3 +285,43 @@ def test_read_input_formats(spark, scratch):
     assert [r["line"] for r in jobs.read_input(spark, [scratch + "/pq"], "parquet").collect()] == ["x y"]
     with pytest.raises(ValueError):
         jobs.read_input(spark, [scratch], "csv")
+
+
+def test_dropping_malformed_lines_needs_a_quarantine(spark, scratch):
+    with pytest.raises(ValueError, match="quarantine_path"):
+        jobs.edge_table_job(lines(spark, "a b", "solo"), scratch, "drop")
+    with pytest.raises(Exception, match="solo"):
+        jobs.edge_table_job(lines(spark, "a b", "solo"), scratch)
+    assert not os.path.exists(local(scratch))
+
+
+def test_existing_output_is_refused_before_the_quarantine_is_written(spark, scratch):
+    os.makedirs(local(scratch + "/out"))
+    with pytest.raises(FileExistsError):
+        jobs.grandparent_job(lines(spark, "a b", "solo"), scratch + "/out", "drop", scratch + "/bad")
+    assert not os.path.exists(local(scratch + "/bad"))
+
+
+def test_jobs_return_marks_and_carriage_returns_unchanged(spark, scratch):
+    marked = [f"\ufeff{i}" for i in range(50)] + ["x\r"]
+    out = jobs.dedup_lines_job(lines(spark, *marked).repartition(4), scratch + "/a")
+    assert sorted(r["line"] for r in out.collect()) == sorted(marked)
+    pairs = jobs.grandparent_job(lines(spark, "a\rx b", "b c\ry"), scratch + "/b")
+    assert [tuple(r) for r in pairs.collect()] == [("a\rx", "c\ry")]
+
+
+def test_retried_append_with_a_number_like_id_keeps_its_lines(spark, scratch):
+    from textmill.plans import increments
+
+    increments.append_distinct_lines(spark, scratch, lines(spark, "a", "b"), "001")
+    os.rename(local(scratch + "/batch_id=001/_SUCCESS"), local(scratch + "-marker"))
+    increments.append_distinct_lines(spark, scratch, lines(spark, "a", "b"), "001")
+    assert sorted(r["line"] for r in increments.read_distinct_lines(spark, scratch).collect()) == ["a", "b"]
+
+
+def test_merged_folders_mark_where_each_line_comes_from(spark, scratch):
+    lines(spark, "a", "b", "b", None).write.parquet(scratch + "/one")
+    lines(spark, "b", "c").write.parquet(scratch + "/two")
+    merged = jobs.merge_folders_job(spark, [scratch + "/one"], [scratch + "/two"], scratch + "/out", "parquet")
+    assert sorted(map(tuple, merged.collect())) == [("a", True, False), ("b", True, True), ("c", False, True)]
+    assert [r[0] for r in spark.read.text(scratch + "/out").collect()] == ["a", "b", "c"]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
-from textmill.operators import graph, joins
+from textmill.operators import graph, joins, words
 from textmill.operators.skew import HotKeys, salted_join, skew_join
 
 
@@ -110,3 +110,25 @@ def test_conflicting_address_ids(spark):
     )
     got = [tuple(r) for r in joins.conflicting_address_ids(df).collect()]
     assert [(a, n, tuple(names)) for a, n, names in got] == [("7", 2, ("A", "B"))]
+
+
+def test_family_groups_join_names_in_either_direction(spark):
+    edges = [("a", "b"), ("c", "b"), ("d", "c"), ("x", "y"), ("z", "z"), ("a", "b")] + [(f"n{i:02}", f"n{i + 1:02}") for i in range(40)]
+    rows = graph.family_groups(spark.createDataFrame(edges, "child string, parent string")).collect()
+    found = {r["name"]: (r["family"], r["n_names"]) for r in rows}
+    assert len(rows) == len(found) == 48
+    assert found["d"] == ("a", 4) and found["y"] == ("x", 2) and found["z"] == ("z", 1) and found["n40"] == ("n00", 41)
+
+
+def test_unmatched_records_of_both_sides(spark):
+    parsed = [("left", "F", "1"), ("left", "G", "2"), ("right", "A", "2"), ("right", "B", "02"), ("header", None, None), (None, None, None)]
+    rows = spark.createDataFrame([(*r, "p", i) for i, r in enumerate(parsed)], "kind string, name string, id string, path string, line_no long")
+    assert sorted(r["name"] for r in joins.unmatched_records(rows).collect()) == ["B", "F"]
+
+
+def test_next_words_and_keywords(spark):
+    table = spark.createDataFrame([("p", "a a a b"), ("q", "a  b"), ("q", None), ("q", "c c")], "path string, line string")
+    shares = {(r["word"], r["next_word"]): (r["n"], r["share"]) for r in words.next_word_shares(table).collect()}
+    assert shares == {("a", "a"): (2, 0.5), ("a", "b"): (2, 0.5), ("c", "c"): (1, 1.0)}
+    keys = [(r["path"], r["pos"], r["word"], r["n"], r["score"]) for r in words.file_keywords(table, 2).orderBy("path", "pos").collect()]
+    assert keys == [("p", 1, "a", 3, 0.0), ("p", 2, "b", 1, 0.0), ("q", 1, "c", 2, 1.386294), ("q", 2, "a", 1, 0.0)]

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmill.operators.components import connected_components
 from textmill.operators.skew import HotKeys, default_salts, find_hot_keys, hot_threshold, salted_join
-from textmill.plans.workspace import checkpointed_with_count
+from textmill.plans.workspace import checkpointed_with_count, saved
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -141,6 +142,16 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
     return _union(rounds)
 
 
+def family_groups(edges: DataFrame) -> DataFrame:
+    """(name, family, n_names): every name with the lowest name that edges join it to, in either direction."""
+    edges = saved(edges.select("child", "parent").distinct(), "edges")
+    names = edges.select(F.col("child").alias("name")).union(edges.select("parent")).distinct()
+    groups = connected_components(edges)
+    named = names.join(groups, names["name"] == groups["node"], "left")
+    named = saved(named.select("name", F.coalesce("component", "name").alias("family")), "families")
+    return named.join(named.groupBy("family").agg(F.count(F.lit(1)).alias("n_names")), "family").select("name", "family", "n_names")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -52,3 +52,11 @@ def numbered_distinct_lines(lines: DataFrame, num_partitions: int | None = None)
     return dense_positions(distinct_line_values(lines), [F.col("line").asc()], num_partitions=num_partitions).select(
         "line", "pos"
     )
+
+
+def merged_lines(first: DataFrame, second: DataFrame) -> DataFrame:
+    """(line, in_first, in_second): every distinct non-null line, and which inputs hold it."""
+    marked = first.select("line", F.lit(True).alias("a"), F.lit(False).alias("b")).unionByName(
+        second.select("line", F.lit(False).alias("a"), F.lit(True).alias("b"))
+    )
+    return marked.where("line is not null").groupBy("line").agg(F.max("a").alias("in_first"), F.max("b").alias("in_second"))

@@ -1,8 +1,6 @@
 """Approximate answers with stated error bounds: distinct count, heavy hitters, quantiles.
 
-* Distinct tokens: HyperLogLog with 2**16 registers, computed as a grouped
-  ``max`` so it runs in generated code with a partial aggregation per task;
-  standard error about 0.4%, deterministic for a given input.
+* Distinct tokens: Spark's HyperLogLog++ (``approx_count_distinct``).
 * Heavy hitters: mergeable Misra-Gries summaries. Each task summarises its
   tokens with at most ``k`` counters, and the summaries are added up by a
   normal aggregation. A counter undercounts by at most T_task/(k+1), so with
@@ -13,7 +11,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,50 +27,9 @@ from textmill.plans.workspace import checkpointed
 _DELIMITERS = r"[ \t\n\r\f]+"
 
 
-def hll_registers(words: DataFrame, col: str = "word", precision: int = 16) -> DataFrame:
-    """HyperLogLog registers of a column: (register, rank), at most 2**precision rows.
-
-    Each value's 64-bit xxhash picks a register with its top ``precision``
-    bits; the rank is one more than the number of leading zeros of the
-    remaining bits. The register keeps its largest rank. This is a plain
-    grouped ``max``, so each task sends at most one row per register.
-    """
-    h = F.xxhash64(F.col(col))
-    register = F.shiftrightunsigned(h, 64 - precision).cast("int")
-    rest = F.shiftleft(h, precision)
-    leading_zeros = F.lit(64) - F.length(F.bin(rest))
-    rank = F.least(F.lit(64 - precision + 1), leading_zeros + F.lit(1)).cast("int")
-    return (
-        words.where(F.col(col).isNotNull())
-        .select(register.alias("register"), rank.alias("rank"))
-        .groupBy("register")
-        .agg(F.max("rank").alias("rank"))
-    )
-
-
-def hll_estimate(ranks: dict[int, int], precision: int) -> int:
-    """Cardinality estimate from register ranks (absent registers are 0), with
-    linear counting below 2.5 times the number of registers."""
-    m = 1 << precision
-    alpha = 0.7213 / (1 + 1.079 / m)
-    z = (m - len(ranks)) + sum(2.0 ** -r for r in ranks.values())
-    estimate = alpha * m * m / z
-    empty = m - len(ranks)
-    if estimate <= 2.5 * m and empty > 0:
-        estimate = m * math.log(m / empty)
-    return int(round(estimate))
-
-
-def approx_distinct_tokens(lines: DataFrame, precision: int = 16) -> DataFrame:
-    """(n_words): HyperLogLog estimate of the number of distinct tokens.
-
-    With 2**16 registers the standard error is 1.04 / 256, about 0.4%; the
-    registers (at most 65,536 rows whatever the input size) are combined on
-    the driver.
-    """
-    words = lines.select(token("line").alias("word"))
-    ranks = {r["register"]: r["rank"] for r in hll_registers(words, "word", precision).collect()}
-    return lines.sparkSession.createDataFrame([(hll_estimate(ranks, precision),)], "n_words bigint")
+def approx_distinct_tokens(lines: DataFrame, error: float = 0.005) -> DataFrame:
+    """(n_words): the estimated number of distinct tokens, with a relative standard error of ``error``."""
+    return lines.select(token("line").alias("word")).agg(F.approx_count_distinct("word", error).alias("n_words"))
 
 
 def _prune(summary: dict[str, int], k: int) -> dict[str, int]:

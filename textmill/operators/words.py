@@ -9,11 +9,12 @@ file sends one row per task, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.text import token, utc_day
+from textmill.functions.text import token, token_array, utc_day
 from textmill.operators.numbering import dense_positions
+from textmill.plans.workspace import saved
 
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -66,3 +67,23 @@ def merge_counts(*counts: DataFrame) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+
+
+def next_word_shares(lines: DataFrame) -> DataFrame:
+    """(word, next_word, n, share): how often each word directly follows another in a line."""
+    tokens = lines.select(token_array("line").alias("t")).where(F.size("t") > 1)
+    pair = F.transform(F.sequence(F.lit(1), F.size("t") - 1), lambda i: F.struct(F.get("t", i - 1).alias("word"), F.get("t", i).alias("next_word")))
+    counts = saved(tokens.select(F.inline(pair)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "word").select("word", "next_word", "n", (F.col("n") / F.col("total")).alias("share"))
+
+
+def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
+    """(path, pos, word, n, score): each file's ``top`` words by n times ln(files / files with the word)."""
+    counts = saved(word_count_by_file(lines), "words-by-file")
+    files = counts.select("path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    score = F.round(F.col("n") * F.log(F.lit(files) / F.col("d")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    place = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("pos", place).where(F.col("pos") <= top).select("path", "pos", "word", "n", "score")

@@ -39,8 +39,9 @@ def _table_exists(spark: SparkSession, table: str) -> bool:
 def _other_batches(spark: SparkSession, table: str, batch_id: str) -> DataFrame | None:
     if not _table_exists(spark, table):
         return None
-    df = spark.read.option("basePath", table).parquet(table)
-    return df.where(F.col(BATCH).cast("string") != F.lit(str(batch_id)))
+    # With a schema, ids stay text: Spark would read "001" as the number 1.
+    df = spark.read.schema(f"line string, {BATCH} string").option("basePath", table).parquet(table)
+    return df.where(F.col(BATCH) != F.lit(str(batch_id)))
 
 
 # Running word totals ------------------------------------------------------------

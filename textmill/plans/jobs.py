@@ -1,9 +1,11 @@
 """Path-to-path batch jobs: read lines, compute, write text or tables.
 
 Every job takes its output path as a parameter and refuses an existing output
-folder unless ``overwrite`` is set. Jobs that parse records take ``on_error``:
-``"drop"`` writes malformed lines to a quarantine folder (when one is given),
-``"fail"`` stops before writing anything, naming a malformed line.
+folder unless ``overwrite`` is set; folders are checked before any work starts.
+Jobs that parse records take ``on_error``: ``"fail"``, the default, stops before
+writing anything, naming a malformed line; ``"drop"`` writes malformed lines to
+the quarantine folder, which it therefore needs. Jobs that write text return the
+rows they wrote, since text cannot hold every name or line unchanged.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import graph, joins, lines as line_ops, numbers, records, words
+from textmill.plans.workspace import saved
 from textmill.sources.sinks import write_lines, write_tsv, write_tsv_with_header
 
 
@@ -41,33 +44,77 @@ def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
 
-def _quarantine(bad: DataFrame, quarantine_path: str | None, overwrite: bool) -> None:
-    if quarantine_path:
+def _check_folders(
+    spark: SparkSession, outputs: list[str], overwrite: bool, on_error: str = "fail", quarantine_path: str | None = None
+) -> None:
+    """Refuse existing folders, and dropping malformed lines without a place for them."""
+    if on_error == "drop" and not quarantine_path:
+        raise ValueError("on_error='drop' needs a quarantine_path for the malformed lines")
+    for folder in [] if overwrite else [*outputs, *filter(None, [quarantine_path])]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            raise FileExistsError(f"output folder {folder} exists already")
+
+
+def _quarantine(bad: DataFrame, on_error: str, quarantine_path: str | None, overwrite: bool) -> None:
+    if on_error == "drop":
         bad.write.mode(_mode(overwrite)).parquet(quarantine_path)
 
 
-def word_count_job(lines: DataFrame, out: str, overwrite: bool = False) -> None:
+def word_count_job(lines: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
     """Write ``word<TAB>n`` part files in UTF-8 byte order of the word."""
-    counts = words.word_count(lines)
+    _check_folders(lines.sparkSession, [out], overwrite)
+    counts = saved(words.word_count(lines), "word-count")
     write_tsv(counts.orderBy("word"), out, ["word", "n"], overwrite)
+    return counts
 
 
-def dedup_lines_job(lines: DataFrame, out: str, overwrite: bool = False) -> None:
+def dedup_lines_job(lines: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
     """Write each distinct non-null line once, alone, in UTF-8 byte order."""
-    write_lines(line_ops.distinct_lines(lines).orderBy("line"), out, "line", overwrite)
+    _check_folders(lines.sparkSession, [out], overwrite)
+    distinct = saved(line_ops.distinct_lines(lines), "distinct-lines")
+    write_lines(distinct.orderBy("line"), out, "line", overwrite)
+    return distinct
+
+
+def merge_folders_job(
+    spark: SparkSession, first: list[str], second: list[str], out: str, fmt: str = "text", overwrite: bool = False
+) -> DataFrame:
+    """Write the distinct lines of two inputs as text; returns (line, in_first, in_second)."""
+    _check_folders(spark, [out], overwrite)
+    merged = saved(line_ops.merged_lines(read_input(spark, first, fmt), read_input(spark, second, fmt)), "merged-lines")
+    write_lines(merged.orderBy("line"), out, "line", overwrite)
+    return merged
+
+
+def file_keywords_job(lines: DataFrame, out: str, top: int = 10, overwrite: bool = False) -> None:
+    """Write (path, pos, word, n, score), the ``top`` keywords of every file, as Parquet."""
+    _check_folders(lines.sparkSession, [out], overwrite)
+    words.file_keywords(lines, top).write.mode(_mode(overwrite)).parquet(out)
+
+
+def family_groups_job(
+    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
+) -> None:
+    """Write (name, family, n_names) of every name of the child-parent lines as Parquet."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
+    table, bad = records.edge_table(lines, on_error)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
+    graph.family_groups(table.select("child", "parent")).write.mode(_mode(overwrite)).parquet(out)
 
 
 def numbered_sort_job(
     lines: DataFrame,
     out: str,
-    on_error: str = "drop",
+    on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
     rows_per_partition: int | None = None,
 ) -> None:
     """Write ``pos<TAB>value`` lines in position order, positions 1..N over the whole input."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     table, bad = records.integer_table(lines, on_error)
-    _quarantine(bad, quarantine_path, overwrite)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
     numbered = numbers.numbered_sort(table.select("value"), rows_per_partition)
     write_tsv(numbered, out, ["pos", "value"], overwrite)
 
@@ -110,20 +157,22 @@ def range_partition_job(
 
 
 def integer_table_job(
-    lines: DataFrame, out: str, on_error: str = "drop", quarantine_path: str | None = None, overwrite: bool = False
+    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
 ) -> None:
     """Write (path, line_no, value) as a typed Parquet table."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     table, bad = records.integer_table(lines, on_error)
-    _quarantine(bad, quarantine_path, overwrite)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
     table.write.mode(_mode(overwrite)).parquet(out)
 
 
 def edge_table_job(
-    lines: DataFrame, out: str, on_error: str = "drop", quarantine_path: str | None = None, overwrite: bool = False
+    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
 ) -> None:
     """Write (path, line_no, child, parent) as a typed Parquet table."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     table, bad = records.edge_table(lines, on_error)
-    _quarantine(bad, quarantine_path, overwrite)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
     table.write.mode(_mode(overwrite)).parquet(out)
 
 
@@ -131,13 +180,14 @@ def split_mixed_records_job(
     lines: DataFrame,
     factories_out: str,
     addresses_out: str,
-    on_error: str = "drop",
+    on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
 ) -> None:
     """Write the factory records (name, id) and the address records (id, name) as two tables."""
+    _check_folders(lines.sparkSession, [factories_out, addresses_out], overwrite, on_error, quarantine_path)
     recs, bad = records.mixed_records(lines, on_error)
-    _quarantine(bad, quarantine_path, overwrite)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
     recs.where(F.col("side") == "left").select("name", "id").write.mode(_mode(overwrite)).parquet(factories_out)
     recs.where(F.col("side") == "right").select("id", "name").write.mode(_mode(overwrite)).parquet(addresses_out)
 
@@ -145,33 +195,37 @@ def split_mixed_records_job(
 def grandparent_job(
     lines: DataFrame,
     out: str,
-    on_error: str = "drop",
+    on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
     salts: int | None = None,
     min_hot_rows: int = 100_000,
-) -> None:
+) -> DataFrame:
     """Write tab-separated (grandchild, grandparent) files, one header line per part file."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     table, bad = records.edge_table(lines, on_error)
-    _quarantine(bad, quarantine_path, overwrite)
-    pairs = graph.grandparents(table.select("child", "parent"), salts, min_hot_rows)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
+    pairs = saved(graph.grandparents(table.select("child", "parent"), salts, min_hot_rows), "pairs")
     write_tsv_with_header(pairs, out, ["grandchild", "grandparent"], overwrite)
+    return pairs
 
 
 def factory_address_job(
     lines: DataFrame,
     out: str,
-    on_error: str = "drop",
+    on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
     salts: int | None = None,
     min_hot_rows: int = 100_000,
-) -> None:
+) -> DataFrame:
     """Write tab-separated (factoryname, addressname) files, one header line per part file."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     recs, bad = records.mixed_records(lines, on_error)
-    _quarantine(bad, quarantine_path, overwrite)
-    pairs = joins.factory_address_pairs(recs, salts, min_hot_rows)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
+    pairs = saved(joins.factory_address_pairs(recs, salts, min_hot_rows), "pairs")
     write_tsv_with_header(pairs, out, ["factoryname", "addressname"], overwrite)
+    return pairs
 
 
 def file_upload_job(spark: SparkSession, src: str, dest: str, overwrite: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ Each function takes a session and the folder holding the Parquet tables
 (``prose_lines``, ``dated_lines``, ``number_lines``, ``edge_lines``,
 ``factory_lines``, ``address_lines``, ``landed_files``) and returns a
 DataFrame. Jobs that write files write them to a fresh folder below
-``spark.checkpoint.dir`` and return what they wrote, read back.
+``spark.checkpoint.dir`` and return what they wrote.
 """
 
 from __future__ import annotations
@@ -38,19 +38,12 @@ def _values(spark: SparkSession, folder: str) -> DataFrame:
     return records.valid_integers(_lines(spark, folder, "number_lines", columns=("line",)))
 
 
-def _read_written_lines(spark: SparkSession, path: str) -> DataFrame:
-    # Split only at LF: a written line may itself end in CR.
-    return spark.read.option("lineSep", "\n").text(path)
-
-
 # Word counts ------------------------------------------------------------------
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "word_count_job")
-    jobs.word_count_job(_lines(spark, folder, "prose_lines", columns=("line",)), out)
-    back = read_tsv(spark, out, ["word", "n"])
-    return back.select("word", F.col("n").cast("long").alias("n"))
+    return jobs.word_count_job(_lines(spark, folder, "prose_lines", columns=("line",)), out)
 
 
 def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +67,16 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     return words.tokenize(_lines(spark, folder, "prose_lines", columns=("path", "line_no", "line")))
 
 
+def next_word_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return words.next_word_shares(_lines(spark, folder, "prose_lines", columns=("line",)))
+
+
+def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "file_keywords_job")
+    jobs.file_keywords_job(_lines(spark, folder, "prose_lines", columns=("path", "line")), out)
+    return spark.read.parquet(out)
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_tokens(_lines(spark, folder, "prose_lines", columns=("line",)))
 
@@ -87,8 +90,7 @@ def approx_heavy_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "dedup_lines_job")
-    jobs.dedup_lines_job(_lines(spark, folder, "dated_lines", columns=("line",)), out)
-    return _read_written_lines(spark, out).select(F.col("value").alias("line"))
+    return jobs.dedup_lines_job(_lines(spark, folder, "dated_lines", columns=("line",)), out)
 
 
 def line_occurrences(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,15 +178,13 @@ def edge_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def grandparent_job(spark: SparkSession, folder: str) -> DataFrame:
     out, bad = fresh_dir(spark, "grandparent_job"), fresh_dir(spark, "grandparent_job-quarantine")
-    jobs.grandparent_job(_lines(spark, folder, "edge_lines"), out, "drop", bad)
-    back = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
-    return back.select("grandchild", "grandparent")
+    return jobs.grandparent_job(_lines(spark, folder, "edge_lines"), out, "drop", bad)
+
+
+def family_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, bad = fresh_dir(spark, "family_groups_job"), fresh_dir(spark, "family_groups_job-quarantine")
+    jobs.family_groups_job(_lines(spark, folder, "edge_lines"), out, "drop", bad)
+    return spark.read.parquet(out)
 
 
 def grandparent_path_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,15 +212,11 @@ def all_ancestors(spark: SparkSession, folder: str) -> DataFrame:
 
 def factory_address_job(spark: SparkSession, folder: str) -> DataFrame:
     out, bad = fresh_dir(spark, "factory_address_job"), fresh_dir(spark, "factory_address_job-quarantine")
-    jobs.factory_address_job(_mixed(spark, folder), out, "drop", bad)
-    back = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out)
-    )
-    return back.select(F.col("factoryname").alias("left_name"), F.col("addressname").alias("right_name"))
+    return jobs.factory_address_job(_mixed(spark, folder), out, "drop", bad)
+
+
+def unmatched_join_records(spark: SparkSession, folder: str) -> DataFrame:
+    return joins.unmatched_records(records.classify_mixed(_mixed(spark, folder, columns=("path", "line_no", "line"))))
 
 
 def split_mixed_records_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,7 +255,8 @@ def skipped_by_file_sources(path: str | F.Column = "path") -> F.Column:
 def read_listed_files(spark: SparkSession, folder: str, listing: DataFrame, bytes_per_task: int | None = None) -> DataFrame:
     """The files of ``listing`` (relative paths under ``folder``) as (path, modified_at, content)."""
     if bytes_per_task is None:
-        bytes_per_task = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+        bytes_per_task = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
     stats = listing.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
     n_files, total = int(stats[0]), int(stats[1] or 0)
     n_tasks = max(1, min(n_files, total // max(1, bytes_per_task) + 1))
