@@ -152,6 +152,27 @@ def family_groups(edges: DataFrame) -> DataFrame:
     return named.join(named.groupBy("family").agg(F.count(F.lit(1)).alias("n_names")), "family").select("name", "family", "n_names")
 
 
+def related_parents(edges: DataFrame) -> DataFrame:
+    """(child, parent_1, parent_2, distance) of every child with two parents who are related.
+
+    Parents are related if both lead to some name, which may be one of them;
+    ``distance`` is the least number of steps from both to such a name. Each
+    couple is looked up once, however many children it has.
+    """
+    edges = saved(edges.select("child", "parent").distinct(), "edges")
+    parents = F.count(F.lit(1)).alias("n"), F.min("parent").alias("parent_1"), F.max("parent").alias("parent_2")
+    children = saved(edges.groupBy("child").agg(*parents).where("n = 2").drop("n"), "children")
+    themselves = edges.select(F.col("parent").alias("name"), F.col("parent").alias("ancestor"), F.lit(0).alias("depth")).distinct()
+    reached = saved(all_ancestors(edges).unionByName(themselves), "reached")
+
+    def side(i: int) -> DataFrame:
+        return reached.select(F.col("name").alias(f"parent_{i}"), "ancestor", F.col("depth").alias(f"depth_{i}"))
+
+    shared = children.select("parent_1", "parent_2").distinct().join(side(1), "parent_1").join(side(2), ["parent_2", "ancestor"])
+    nearest = shared.groupBy("parent_1", "parent_2").agg(F.min(F.col("depth_1") + F.col("depth_2")).alias("distance"))
+    return children.join(nearest, ["parent_1", "parent_2"]).select("child", "parent_1", "parent_2", "distance")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

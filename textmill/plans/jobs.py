@@ -103,6 +103,16 @@ def family_groups_job(
     graph.family_groups(table.select("child", "parent")).write.mode(_mode(overwrite)).parquet(out)
 
 
+def related_parents_job(
+    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
+) -> None:
+    """Write (child, parent_1, parent_2, distance) of every child of related parents as Parquet."""
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
+    table, bad = records.edge_table(lines, on_error)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
+    graph.related_parents(table).write.mode(_mode(overwrite)).parquet(out)
+
+
 def numbered_sort_job(
     lines: DataFrame,
     out: str,
@@ -241,3 +251,27 @@ def file_upload_job(spark: SparkSession, src: str, dest: str, overwrite: bool =
 
     read_files(spark, src).write.mode(_mode(overwrite)).parquet(dest)
     return manifest(spark.read.parquet(dest))
+
+
+def landed_word_count_job(files: DataFrame, out: str, rejects_out: str, overwrite: bool = False) -> None:
+    """Write (word, n) over the text of landed files, and (path, reason) of the files that are not text, as Parquet."""
+    from textmill.operators.files import landed_word_count
+
+    _check_folders(files.sparkSession, [out, rejects_out], overwrite)
+    counts, rejects = landed_word_count(files)
+    rejects.write.mode(_mode(overwrite)).parquet(rejects_out)
+    counts.write.mode(_mode(overwrite)).parquet(out)
+
+
+def pack_small_files_job(spark: SparkSession, src: str, out: str, max_bytes: int = 1 << 20) -> DataFrame:
+    """Pack the files below ``src`` into containers of at most ``max_bytes`` in ``out/containers``.
+
+    The index, (path, container, start, n_bytes) of every file, is written to
+    ``out/index`` and returned. A file larger than ``max_bytes`` has a container
+    of its own.
+    """
+    from textmill.sources.containers import pack_files
+
+    _check_folders(spark, [out], False)
+    pack_files(spark, src, f"{out}/containers", max_bytes).write.parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index")

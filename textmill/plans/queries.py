@@ -187,6 +187,12 @@ def family_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def related_parents_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, bad = fresh_dir(spark, "related_parents_job"), fresh_dir(spark, "related_parents_job-quarantine")
+    jobs.related_parents_job(_lines(spark, folder, "edge_lines"), out, "drop", bad)
+    return spark.read.parquet(out)
+
+
 def grandparent_path_counts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.grandparent_path_counts(_edges(spark, folder))
 
@@ -249,8 +255,9 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    counts, _ = file_ops.landed_word_count(_landed(spark, folder))
-    return counts
+    out, rejects = fresh_dir(spark, "landed_word_count"), fresh_dir(spark, "landed_word_count-rejects")
+    jobs.landed_word_count_job(_landed(spark, folder), out, rejects)
+    return spark.read.parquet(out)
 
 
 def duplicate_file_groups(spark: SparkSession, folder: str) -> DataFrame:
