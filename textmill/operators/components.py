@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from textmill.plans.workspace import saved
 
 
+#: Links that a task writes, roughly; fewer would make many tiny files for the next step.
+TASK_LINKS = 250_000
+
+
 def _linked_to_least(edges: DataFrame, least: DataFrame) -> DataFrame:
     """For each edge (u, v), v with the smallest node that ``least`` gives for u; self-links dropped."""
     return edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
@@ -36,11 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = saved(pairs.distinct(), "links")
     state = _state(links)
     while True:
+        tasks = state[0] // TASK_LINKS + edges.sparkSession.sparkContext.defaultParallelism
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
-        links = saved(_linked_to_least(both.where("v > u"), least).distinct(), "links")
-        least = saved(links.groupBy("u").agg(F.min("v").alias("m")), "least")
-        links = saved(_linked_to_least(links, least).unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
+        least = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(tasks), "least")
+        links = saved(_linked_to_least(both.where("v > u"), least).distinct().coalesce(tasks), "links")
+        least = saved(links.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks), "least")
+        links = saved(_linked_to_least(links, least).unionByName(least.select("u", F.col("m").alias("v"))).distinct().coalesce(tasks), "links")
         before, state = state, _state(links)
         if state == before:
             break
