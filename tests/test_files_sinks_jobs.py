@@ -172,6 +172,14 @@ def test_range_sharded_sort_job_folders(spark, scratch):
     assert got == {"bucket=0": ["1\t-5", "2\t8152"], "bucket=1": ["3\t8153"], "bucket=7": ["4\t70000"]}
 
 
+def test_heavy_hitters_among_more_words_than_are_tracked(spark):
+    rare = spark.range(150_000).selectExpr("concat('rare', id, ' rare', id + 7, ' often', if(id % 50 = 0, '', cast(id as string))) as line")
+    got = {r["word"]: r["n_est"] for r in sketches.heavy_hitters(rare, phi=0.005, eps=0.001).collect()}
+    assert set(got) == {"often"}
+    assert abs(got["often"] - 3_000) <= 450
+    assert sketches.heavy_hitters(rare.limit(0)).count() == 0
+
+
 def test_heavy_hitters_bounds(spark):
     # Invented text: one very common word, a few common ones and a long tail.
     words = ["the"] * 3000 + ["of"] * 400 + ["and"] * 50 + [f"w{i}" for i in range(20000)]
