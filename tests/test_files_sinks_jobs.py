@@ -267,7 +267,12 @@ def test_incremental_tables_retry_safely(spark, scratch):
     increments.merge_word_counts(spark, table, first, "1")
     increments.merge_word_counts(spark, table, second, "2")
     again = increments.merge_word_counts(spark, table, second, "2")
-    assert {r["word"]: r["n"] for r in again.collect()} == {"a": 2, "b": 2, "c": 1}
+    assert sorted(tuple(r) for r in again.collect()) == [("a", 2), ("b", 2), ("c", 1)]
+    # A version that a failed attempt left without its marker is neither read nor written over.
+    spark.createDataFrame([("a", 99, None)], "word string, n long, batch_id string").write.parquet(f"{table}/version=3")
+    os.remove(f"{local(table)}/version=3/_SUCCESS")
+    third = increments.merge_word_counts(spark, table, first, "3")
+    assert sorted(tuple(r) for r in third.collect()) == [("a", 4), ("b", 3), ("c", 1)]
     merged = merge_counts(*(spark.createDataFrame(rows, "word string, n bigint") for rows in ([("a", 1)], [("a", 2), ("b", 1)])))
     assert {r["word"]: r["n"] for r in merged.collect()} == {"a": 3, "b": 1}
 

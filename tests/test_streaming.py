@@ -55,8 +55,7 @@ def test_stream_word_count_survives_restarts(spark, scratch):
     for rows in batches:
         spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
         jobs.run_to_end(jobs.start_word_count(spark, src, table, ckpt, state_partitions=2))
-    got = {r["word"]: r["n"] for r in jobs.read_word_counts(spark, table).collect()}
-    assert got == {"a": 3, "b": 2, "c": 1}
+    assert sorted(tuple(r) for r in jobs.read_word_counts(spark, table).collect()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
 def test_stream_distinct_lines_emit_once(spark, scratch):

@@ -1,11 +1,12 @@
 """Tables kept up to date batch by batch, where a retried batch changes nothing.
 
-A table is a folder of ``batch_id=<id>`` sub-folders, one per applied batch.
-Applying a batch writes its own sub-folder (overwriting any half-written
+Running word totals hold one row per word. Each batch makes a new version of
+them, which also names the batches it counts.
+
+Distinct lines are a folder of ``batch_id=<id>`` sub-folders, one per applied
+batch. Applying a batch writes its own sub-folder (overwriting any half-written
 attempt) and Spark's commit marks it complete with ``_SUCCESS``; a batch whose
-sub-folder is complete is skipped, so retries are harmless. The current state
-of the table is an aggregation over all sub-folders, so words are updated by
-word and new words inserted without rewriting older batches.
+sub-folder is complete is skipped.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators import words
 from textmill.operators.words import distinct_line_values
+from textmill.plans.versions import newest_version, write_version
 
 BATCH = "batch_id"
 
@@ -50,16 +52,28 @@ def _other_batches(spark: SparkSession, table: str, batch_id: str) -> DataFrame
 def merge_word_counts(spark: SparkSession, table: str, batch_lines: DataFrame, batch_id: str) -> DataFrame:
     """Add the word counts of ``batch_lines`` to the totals table; returns the new totals.
 
-    A batch already applied is not counted again.
+    A batch already applied is not counted again. Only one batch at a time may
+    be merged into a table.
     """
-    if not batch_applied(spark, table, batch_id):
-        words.word_count(batch_lines).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+    counts = words.word_count(batch_lines)
+    applied = spark.createDataFrame([(str(batch_id),)], f"{BATCH} string")
+    last = newest_version(spark, table)
+    if last is not None:
+        earlier = last.where(F.col(BATCH).isNotNull()).select(BATCH)
+        if not earlier.where(F.col(BATCH) == str(batch_id)).isEmpty():
+            return read_word_totals(spark, table)
+        counts = words.merge_counts(read_word_totals(spark, table), counts)
+        applied = earlier.unionByName(applied)
+    write_version(counts.unionByName(applied, allowMissingColumns=True), table)
     return read_word_totals(spark, table)
 
 
 def read_word_totals(spark: SparkSession, table: str) -> DataFrame:
     """(word, n): the totals over every applied batch."""
-    return spark.read.parquet(table).groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    totals = newest_version(spark, table)
+    if totals is None:
+        raise FileNotFoundError(f"no word totals in {table}")
+    return totals.where(F.col(BATCH).isNull()).select("word", "n")
 
 
 # Distinct lines -----------------------------------------------------------------

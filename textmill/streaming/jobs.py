@@ -18,6 +18,7 @@ from textmill.functions.text import token
 from textmill.operators import records
 from textmill.operators.files import manifest
 from textmill.operators.skew import HotKeys, salted_join
+from textmill.plans.versions import newest_version, write_version
 from textmill.sources.files import relative_path
 from textmill.streaming import landing
 
@@ -69,9 +70,9 @@ def start_word_count(
 ) -> StreamingQuery:
     """Running word counts kept in the checkpoint's state store.
 
-    Each micro-batch publishes the words it changed, with their new totals, to
-    ``table/batch_id=<id>``; a retried batch overwrites its own folder with the
-    same rows. :func:`read_word_counts` gives the current totals.
+    Each micro-batch publishes one row per word as a new version of ``table``; a
+    retried batch publishes the same rows again. :func:`read_word_counts` gives
+    the current totals.
     """
     counts = (
         line_stream(spark, source)
@@ -81,15 +82,16 @@ def start_word_count(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("word", "n").write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_version(batch.select("word", "n"), table)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current totals: a word's newest published count is its largest, since counts only grow."""
-    return spark.read.parquet(table).groupBy("word").agg(F.max("n").cast("long").alias("n"))
+    """(word, n): the totals after the last complete micro-batch."""
+    counts = newest_version(spark, table)
+    return spark.createDataFrame([], "word string, n long") if counts is None else counts
 
 
 # Distinct lines ---------------------------------------------------------------
