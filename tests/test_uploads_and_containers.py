@@ -9,6 +9,7 @@ import pytest
 from textmill.operators.graph import related_parents
 from textmill.plans import jobs, uploads
 from textmill.plans.workspace import fresh_dir
+from textmill.sources.files import list_files
 
 
 def write_files(folder: str, files: dict[str, bytes]) -> None:
@@ -76,3 +77,17 @@ def test_landed_word_count_reports_files_that_are_not_text(spark, scratch):
     jobs.landed_word_count_job(files, f"{scratch}/counts", f"{scratch}/rejects")
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/counts").collect()} == {("x", 2), ("y", 1)}
     assert {r["path"] for r in spark.read.parquet(f"{scratch}/rejects").collect()} == {"/b.bin", "/c.gz"}
+
+
+def test_paths_without_a_scheme_lie_on_the_default_file_system(spark, scratch):
+    write_files(scratch, {"/a b.txt": b"x", "/_hidden": b"y"})
+    plain = scratch.removeprefix("file:")
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "missing://cluster")
+    try:
+        with pytest.raises(Exception, match="missing"):
+            list_files(spark, plain)
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert {r["path"] for r in list_files(spark, plain).collect()} == {"/a b.txt", "/_hidden"}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textmill.functions.text import split_lines, strip_byte_order_mark
-from textmill.plans.workspace import checkpointed
+from textmill.plans.workspace import checkpointed, qualified
 
 FILE_SCHEMA = T.StructType(
     [
@@ -44,7 +44,7 @@ _BATCH_BYTES = 64 << 20
 
 
 def filesystem_of(root: str):
-    """A pyarrow file system and the path on it for a Hadoop-style location."""
+    """A pyarrow file system and the path on it for a Hadoop-style location with a scheme."""
     from pyarrow import fs as pafs
 
     if root.startswith("file:"):
@@ -96,6 +96,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyarrow import fs as pafs
 
+    folder = qualified(spark, folder)
     fs, base = filesystem_of(folder)
     top = fs.get_file_info(base)
     if top.type == pafs.FileType.NotFound:
@@ -260,7 +261,7 @@ def read_listed_files(spark: SparkSession, folder: str, listing: DataFrame, byte
     stats = listing.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
     n_files, total = int(stats[0]), int(stats[1] or 0)
     n_tasks = max(1, min(n_files, total // max(1, bytes_per_task) + 1))
-    return listing.repartition(n_tasks, "path").mapInArrow(_read_bytes(folder), FILE_SCHEMA)
+    return listing.repartition(n_tasks, "path").mapInArrow(_read_bytes(qualified(spark, folder)), FILE_SCHEMA)
 
 
 def _root_path(spark: SparkSession, folder: str) -> str:

@@ -19,6 +19,7 @@ from textmill.operators import records
 from textmill.operators.files import manifest
 from textmill.operators.skew import HotKeys, salted_join
 from textmill.plans.versions import newest_version, write_version
+from textmill.plans.workspace import qualified
 from textmill.sources.files import relative_path
 from textmill.streaming import landing
 
@@ -232,7 +233,7 @@ def start_file_ingest(
             "content",
         )
     )
-    unlisted = spark.readStream.format(landing.SOURCE_NAME).option("onlyUnlisted", "true").load(source)
+    unlisted = spark.readStream.format(landing.SOURCE_NAME).option("onlyUnlisted", "true").load(qualified(spark, source))
     files = listed.unionByName(unlisted)
     writer = (
         files.writeStream.format("parquet")
