@@ -52,6 +52,24 @@ def test_texts_equal_those_of_all_pairs(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_similar_lines_meet_in_families_below_the_limit(spark):
+    # Made-up templated lines: 0.75 to 0.79 to each other, but two of each family 0.85 or more.
+    rng = random.Random(8)
+    draw = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    texts, pairs = [], []
+    for _ in range(25):
+        shared = draw(200)
+        family = [shared + draw(27) for _ in range(15)]
+        family.append(family[-1][:-16] + draw(16))
+        assert all(0.75 <= line_dedup.jaccard(family[0], x) < 0.8 for x in family[1:])
+        assert line_dedup.jaccard(*family[-2:]) >= 0.85
+        texts += family
+        pairs.append(len(texts) - 1)
+    rows = line_dedup.dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == by_hand(texts)
+    assert [i for i, r in enumerate(rows) if not r["text"]] == pairs
+
+
 def test_share_of_agreeing_hashes_estimates_similarity():
     rng = random.Random(6)
     a = "".join(rng.choices("abcdefgh ", k=2000))

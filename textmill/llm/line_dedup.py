@@ -12,7 +12,7 @@ all of those more alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.batches import by_bytes
-from textmill.llm.near_groups import similar_groups
+from textmill.llm.near_groups import Exact, similar_groups
 from textmill.plans.workspace import saved
 
 SHINGLE = 5
@@ -54,6 +54,22 @@ def jaccard(a: str, b: str) -> float:
     return both / (len(x) + len(y) - both)
 
 
+def similar_among(lines: list[str]) -> Callable[[int], np.ndarray]:
+    """A function that tells which of the lines are similar to the one of a given number, as :func:`jaccard` has it."""
+    numbers: dict[str, int] = {}
+    own = [np.array([numbers.setdefault(s, len(numbers)) for s in shingles(x)], np.int32) for x in lines]
+    sizes, every = np.fromiter(map(len, own), np.int64, len(own)), np.concatenate(own)
+    starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(numbers), np.int32)
+
+    def similar(i: int) -> np.ndarray:
+        marked[own[i]] = 1
+        both = np.add.reduceat(marked[every], starts)
+        marked[own[i]] = 0
+        return both / (sizes[i] + sizes - both) >= SIMILARITY
+
+    return similar
+
+
 def signatures(lines: list[str]) -> np.ndarray:
     """The least value of each hash function over each line's shingles."""
     padded = [x.ljust(SHINGLE, "\0") for x in lines]
@@ -153,13 +169,8 @@ def _index(lines: DataFrame) -> DataFrame:
 def line_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, doc_key, at, item, component): the first place of every different line, and its component."""
     lines = saved(_different_lines(docs).withColumn("item", F.monotonically_increasing_id()), "different-lines")
-    similar = F.arrow_udf(lambda a, b: pa.array([jaccard(x.as_py(), y.as_py()) >= SIMILARITY for x, y in zip(a, b, strict=True)], pa.bool_()), "boolean")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda name: lines.select(F.col("item").alias(name), F.col("line").alias(f"line_{name}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("line_a", "line_b")).select("a", "b")
-
-    groups = similar_groups(_index(lines), _may_be_similar, verified)
+    exact = Exact(lines.select("item", F.col("line").alias("text")), lambda a, b: jaccard(a, b) >= SIMILARITY, similar_among)
+    groups = similar_groups(_index(lines), _may_be_similar, exact)
     places = lines.drop("line", "keys", "sketch").join(groups, lines["item"] == groups["node"], "left")
     return places.select("doc_id", "doc_key", "at", "item", F.coalesce("component", "item").alias("component"))
 

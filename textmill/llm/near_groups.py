@@ -2,14 +2,16 @@
 
 Comparing all pairs below one key would grow with the square of its items. As
 only the groups are wanted, every item is compared with the first one below its
-key. Where all are similar to it, the key is settled. The items of the other
-keys are compared with each other only where earlier links have not joined them
-yet, in blocks of bounded size.
+key. Where all are similar to it, the key is settled. Sketches may only estimate
+how similar items are; a key is then settled once the exact comparison agrees.
+The items of the other keys are compared with each other only where earlier
+links have not joined them yet, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,34 @@ Close = Callable[[np.ndarray, np.ndarray], np.ndarray]
 BLOCK = 4096
 
 
+@dataclass
+class Exact:
+    """The comparison that decides where sketches only estimate.
+
+    ``texts`` has the columns item and text. ``pair`` compares two texts;
+    ``among`` takes a list of texts and gives a function that tells for the
+    number of one of them which of all are similar to it.
+    """
+
+    texts: DataFrame
+    pair: Callable[[str, str], bool]
+    among: Callable[[list[str]], Callable[[int], np.ndarray]]
+
+    def compared(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) with the column similar."""
+        pair = self.pair
+        similar = F.arrow_udf(lambda a, b: pa.array([pair(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_()), "boolean")
+        side = lambda name: self.texts.select(F.col("item").alias(name), F.col("text").alias(f"text_{name}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", similar("text_a", "text_b").alias("similar"))
+
+
 def _stars(close: Close) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Over rows sorted by key: links (a, b) to the first item of each key, and
-    the items (key, a, sketch) of keys that need more than that."""
+    """Over rows sorted by key: links (a, b) of each item to the first one of its key.
+
+    Keys of more than two items, and those that go on in another part, come
+    whole, with key and sketch; b is null where the item is not close to the
+    first one. They are open if links to the first item cannot settle them.
+    """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[np.ndarray] = [np.empty(0, np.int64)] * 3
@@ -56,47 +83,64 @@ def _stars(close: Close) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         if n and open_end:
             unsettled[-1] = True
         left = np.repeat(unsettled, sizes)
-        link = near & (head != np.arange(n))
-        none = lambda mask: pa.nulls(int(mask.sum()), pa.int64())
-        join = lambda x, y: pa.chunked_array([x, y], pa.int64()).combine_chunks()
-        columns = [join(none(link), pa.array(key[left])), join(pa.array(item[link]), pa.array(item[left])), join(pa.array(item[head[link]]), pa.array(sketch[left]))]
-        return pa.RecordBatch.from_arrays(columns, ["key", "a", "b"])
+        whole = left | np.repeat(sizes > 2, sizes)
+        out = whole | near & (head != np.arange(n))
+        masked = lambda values, keep: pa.array(values[out], mask=~keep[out])
+        columns = [masked(key, whole), pa.array(item[out]), masked(item[head], near), masked(sketch, whole), pa.array(left[out])]
+        return pa.RecordBatch.from_arrays(columns, ["key", "a", "b", "sketch", "open"])
 
     return linked
 
 
-def _across(close: Close) -> Callable[[pa.Table], pa.Table]:
-    """All pairs of close items of different groups, within one block."""
+def _across(close: Close, among: Callable[[list[str]], Callable[[int], np.ndarray]] | None) -> Callable[[pa.Table], pa.Table]:
+    """Links that join all groups with similar items, within one block."""
 
-    def pairs(block: pa.Table) -> pa.Table:
-        item, sketch, group = (block.column(c).to_numpy() for c in ("a", "b", "component"))
-        values, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    def links(block: pa.Table) -> pa.Table:
+        item, sketch, group = (block.column(c).to_numpy() for c in ("a", "sketch", "component"))
+        _, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
+        similar = among(block.column("text").to_pylist()) if among else None
+        largest, place = at == sizes.argmax(), np.arange(len(item))
         found: list[np.ndarray] = [np.empty((2, 0), np.int64)]
-        for i in np.flatnonzero(at != sizes.argmax()):
-            other = item[close(sketch, sketch[i]) & (at != at[i])]
-            found.append(np.stack([np.full(len(other), item[i]), other]))
+        for i in np.flatnonzero(~largest):
+            # Each pair once: with the largest group from outside it, else from the earlier item.
+            near = close(sketch, sketch[i]) & (at != at[i]) & (largest | (place > i))
+            if similar and near.any():
+                near &= similar(i)
+            groups, first = np.unique(at[near], return_index=True)
+            if len(groups):
+                other = item[near][first]
+                found.append(np.stack([np.full(len(other), item[i]), other]))
+                at[np.isin(at, groups)] = at[i]
         both = np.concatenate(found, 1)
         return pa.table({"a": both[0], "b": both[1]})
 
-    return pairs
+    return links
 
 
-def similar_groups(index: DataFrame, close: Close, verified: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -> DataFrame:
     """(node, component) of every item with a similar one, linked through any number of similar items.
 
     ``index`` has the columns key, item and sketch, all long, with a row for
-    each key of an item. ``close`` compares sketches; ``verified`` keeps those
-    rows (a, b) that are really similar.
+    each key of an item. ``close`` compares sketches; items are similar if they
+    are close and, where ``exact`` is given, similar by that too.
     """
     laid = index.repartitionByRange("key", "item").sortWithinPartitions("key", "item")
-    found = saved(laid.mapInArrow(_stars(close), "key long, a long, b long"), "stars")
-    links = found.where("key is null").select("a", "b")
-    left = found.where("key is not null")
+    found = saved(laid.mapInArrow(_stars(close), "key long, a long, b long, sketch long, open boolean"), "stars")
+    left = found.where("open").select("key", "a", "sketch")
     # Keys cut by a partition's end: link all parts to the key's first item.
-    heads = saved(left.groupBy("key").agg(F.min_by("b", "a").alias("head_sketch"), F.min("a").alias("head")), "heads")
+    heads = saved(left.groupBy("key").agg(F.min_by("sketch", "a").alias("head_sketch"), F.min("a").alias("head")), "heads")
     near = F.arrow_udf(lambda x, y: pa.array(close(x.to_numpy(), y.to_numpy())), "boolean")
-    more = left.join(heads, "key").where("a <> head").where(near("b", "head_sketch")).select("a", F.col("head").alias("b"))
-    links = saved(verified(links.unionByName(more).distinct()), "similar-pairs")
+    more = left.join(heads, "key").where("a <> head").where(near("sketch", "head_sketch")).select("a", F.col("head").alias("b"))
+    links = found.where("a <> b").select("a", "b").unionByName(more).distinct()
+    if exact:
+        compared = saved(exact.compared(links), "compared-pairs")
+        links, failed = compared.where("similar").select("a", "b"), compared.where("not similar")
+        # Items that are only close to the first one of their key may be similar to each other.
+        settled = found.where("key is not null and not open")
+        again = saved(settled.join(failed, ["a", "b"], "left_semi").select("key").distinct(), "reopened-keys")
+        left = left.unionByName(settled.join(again, "key", "left_semi").select("key", "a", "sketch"))
+    else:
+        links = saved(links, "similar-pairs")
     groups = connected_components(links)
 
     joined = left.join(groups, left["a"] == groups["node"], "left").withColumn("component", F.coalesce("component", "a")).drop("node")
@@ -106,8 +150,10 @@ def similar_groups(index: DataFrame, close: Close, verified: Callable[[DataFrame
     if several.isEmpty():
         return groups
     part, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocks = joined.join(several, "key").select("*", part.alias("own"), other.alias("other"))
-    blocks = blocks.select("a", "b", "component", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    pairs = blocks.groupBy("key", "i", "j").applyInArrow(_across(close), "a long, b long")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return connected_components(links.unionByName(verified(pairs)))
+    rows = joined.join(several, "key")
+    if exact:
+        rows = rows.join(exact.texts.withColumnRenamed("item", "a"), "a")
+    blocks = rows.select("*", part.alias("own"), other.alias("other"))
+    blocks = blocks.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("parts", "own", "other")
+    across = blocks.groupBy("key", "i", "j").applyInArrow(_across(close, exact and exact.among), "a long, b long")
+    return connected_components(links.unionByName(across))

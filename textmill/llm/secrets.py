@@ -30,7 +30,7 @@ KINDS = ("assign", "access", "hex", "identifier", "secret", "endpoint")
 #: Weak parts: a named user or client, an address with a host, a long mixed string.
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", re.IGNORECASE | re.ASCII)
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>|]{4,}|\b(?:host|endpoint|server)\x20*[:=]\x20*[\w.-]{4,}", re.ASCII)
-OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", re.ASCII)
+OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", re.ASCII)
 #: Characters on each side of a part that belong to its scope.
 REACH = 100
 
