@@ -1,5 +1,5 @@
 """Ready-made queries over a folder with the Parquet tables documents, pages,
-benchmark and labels. Each takes a session and that folder."""
+embeddings, benchmark and labels. Each takes a session and that folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, simhash, suffix_tree, web_archive
+from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, simhash, suffix_tree, vector_codes, web_archive, whitening
 from textmill.llm import token_counts as tokens
 
 
@@ -80,3 +80,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What a web archive of all pages holds, read back through its index: sizes, digests and revisits."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return web_archive.archive_and_read(_table(spark, folder, "pages"), date).drop("payload")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 16 directions of most variance, brought to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=16, steps=64, shift=1_000_000)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with what the code loses."""
+    return vector_codes.coded_vectors(_table(spark, folder, "embeddings"))
