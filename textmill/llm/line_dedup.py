@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.batches import by_bytes
-from textmill.llm.near_groups import Exact, similar_groups
+from textmill.llm.near_groups import Exact, repeated_keys, similar_groups
 from textmill.plans.workspace import saved
 
 SHINGLE = 5
@@ -54,18 +54,18 @@ def jaccard(a: str, b: str) -> float:
     return both / (len(x) + len(y) - both)
 
 
-def similar_among(lines: list[str]) -> Callable[[int], np.ndarray]:
-    """A function that tells which of the lines are similar to the one of a given number, as :func:`jaccard` has it."""
-    numbers: dict[str, int] = {}
-    own = [np.array([numbers.setdefault(s, len(numbers)) for s in shingles(x)], np.int32) for x in lines]
-    sizes, every = np.fromiter(map(len, own), np.int64, len(own)), np.concatenate(own)
-    starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(numbers), np.int32)
+def similar_among(lines: list[str]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that tells which of some lines are similar to one, all named by number, as :func:`jaccard` has it."""
+    known: dict[int, set[str]] = {}
 
-    def similar(i: int) -> np.ndarray:
-        marked[own[i]] = 1
-        both = np.add.reduceat(marked[every], starts)
-        marked[own[i]] = 0
-        return both / (sizes[i] + sizes - both) >= SIMILARITY
+    def own(i: int) -> set[str]:
+        if i not in known:
+            known[i] = shingles.__wrapped__(lines[i])
+        return known[i]
+
+    def similar(i: int, others: np.ndarray) -> np.ndarray:
+        x = own(i)
+        return np.array([(both := len(x & (y := own(j)))) / (len(x) + len(y) - both) >= SIMILARITY for j in others.tolist()], bool)
 
     return similar
 
@@ -162,8 +162,9 @@ def _different_lines(docs: DataFrame) -> DataFrame:
 
 
 def _index(lines: DataFrame) -> DataFrame:
-    """(key, item, sketch) for each band of each line."""
-    return lines.select(F.explode("keys").alias("key"), "item", "sketch")
+    """(key, item, sketch) for each band of each line that another line shares."""
+    shared = repeated_keys(lines.select(F.explode("keys").alias("key"), "item"))
+    return shared.join(lines.select("item", "sketch"), "item")
 
 
 def line_groups(docs: DataFrame) -> DataFrame:

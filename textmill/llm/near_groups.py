@@ -2,7 +2,7 @@
 
 Comparing all pairs below one key would grow with the square of its items. As
 only the groups are wanted, every item is compared with the first one below its
-key. Where all are similar to it, the key is settled. Sketches may only estimate
+key, that with the least sketch. Where all are similar to it, the key is settled. Sketches may only estimate
 how similar items are; a key is then settled once the exact comparison agrees.
 The items of the other keys are compared with each other only where earlier
 links have not joined them yet, in blocks of bounded size.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,14 @@ BLOCK = 4096
 class Exact:
     """The comparison that decides where sketches only estimate.
 
-    ``texts`` has the columns item and text. ``pair`` compares two texts;
-    ``among`` takes a list of texts and gives a function that tells for the
-    number of one of them which of all are similar to it.
+    ``texts`` has the columns item and text, which may hold anything. ``pair``
+    compares two texts; ``among`` takes a list of texts and gives a function
+    that tells which of some of them are similar to one, all named by number.
     """
 
     texts: DataFrame
-    pair: Callable[[str, str], bool]
-    among: Callable[[list[str]], Callable[[int], np.ndarray]]
+    pair: Callable[[Any, Any], bool]
+    among: Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
     def compared(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` (a, b) with the column similar."""
@@ -92,31 +93,70 @@ def _stars(close: Close) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return linked
 
 
-def _across(close: Close, among: Callable[[list[str]], Callable[[int], np.ndarray]] | None) -> Callable[[pa.Table], pa.Table]:
+def _across(close: Close, among: Callable[[list], Callable[[int, np.ndarray], np.ndarray]] | None) -> Callable[[pa.Table], pa.Table]:
     """Links that join all groups with similar items, within one block."""
 
     def links(block: pa.Table) -> pa.Table:
-        item, sketch, group = (block.column(c).to_numpy() for c in ("a", "sketch", "component"))
-        _, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
+        sketch, group = (block.column(c).to_numpy() for c in ("sketch", "component"))
+        names, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
         similar = among(block.column("text").to_pylist()) if among else None
-        largest, place = at == sizes.argmax(), np.arange(len(item))
+        largest, place = at == sizes.argmax(), np.arange(len(at))
+        joined = np.arange(len(names))  # what each group has become part of
         found: list[np.ndarray] = [np.empty((2, 0), np.int64)]
         for i in np.flatnonzero(~largest):
             # Each pair once: with the largest group from outside it, else from the earlier item.
-            near = close(sketch, sketch[i]) & (at != at[i]) & (largest | (place > i))
-            if similar and near.any():
-                near &= similar(i)
-            groups, first = np.unique(at[near], return_index=True)
+            own = joined[at[i]]
+            near = np.flatnonzero(close(sketch, sketch[i]) & (joined[at] != own) & (largest | (place > i)))
+            if similar and len(near):
+                near = near[similar(i, near)]
+            groups = np.unique(joined[at[near]])
             if len(groups):
-                other = item[near][first]
-                found.append(np.stack([np.full(len(other), item[i]), other]))
-                at[np.isin(at, groups)] = at[i]
+                found.append(np.stack([np.full(len(groups), names[own]), names[groups]]))
+                joined[np.isin(joined, groups)] = own
         both = np.concatenate(found, 1)
         return pa.table({"a": both[0], "b": both[1]})
 
     return links
 
 
+def repeated_keys(index: DataFrame) -> DataFrame:
+    """The rows (key, item) of ``index`` whose key has several items, and at most two more a task.
+
+    Most keys have one item. Without them, what the comparison needs can be
+    joined to the few rows left.
+    """
+
+    def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.RecordBatch | None = None
+        same = True  # the last row is the first of a task, or has the key of the one before it
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = batch.column(0).to_numpy()
+            equal = key[1:] == key[:-1]
+            if rest is not None:
+                again = rest.column(0)[0].as_py() == key[0]
+                if same or again:
+                    yield rest
+                same = again
+            keep = np.concatenate([[same], equal]) | np.concatenate([equal, [False]])
+            yield batch.slice(0, len(key) - 1).filter(pa.array(keep[:-1]))
+            rest, same = batch.slice(len(key) - 1), bool(keep[-1])
+        if rest is not None:
+            yield rest
+
+    laid = index.select("key", "item").repartitionByRange("key", "item").sortWithinPartitions("key")
+    return saved(laid.mapInArrow(several, "key long, item long"), "repeated-keys")
+
+
+def least_ids(items: DataFrame, groups: DataFrame) -> DataFrame:
+    """(item, component_id) for ``items`` (item, first): the least ``first`` of all items in the group."""
+    known = items.join(groups, items["item"] == groups["node"], "left").withColumn("group", F.coalesce("component", "item"))
+    known = saved(known.select("item", "first", "group"), "item-groups")
+    least = saved(known.groupBy("group").agg(F.min("first").alias("component_id")), "group-ids")
+    return known.join(least, "group").select("item", "component_id")
+
+
 def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -> DataFrame:
     """(node, component) of every item with a similar one, linked through any number of similar items.
 
@@ -124,11 +164,13 @@ def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -
     each key of an item. ``close`` compares sketches; items are similar if they
     are close and, where ``exact`` is given, similar by that too.
     """
-    laid = index.repartitionByRange("key", "item").sortWithinPartitions("key", "item")
+    order = ("key", "sketch", "item")
+    laid = index.select("key", "item", "sketch").repartitionByRange(*order).sortWithinPartitions(*order)
     found = saved(laid.mapInArrow(_stars(close), "key long, a long, b long, sketch long, open boolean"), "stars")
     left = found.where("open").select("key", "a", "sketch")
     # Keys cut by a partition's end: link all parts to the key's first item.
-    heads = saved(left.groupBy("key").agg(F.min_by("sketch", "a").alias("head_sketch"), F.min("a").alias("head")), "heads")
+    heads = left.groupBy("key").agg(F.min(F.struct("sketch", "a")).alias("h"))
+    heads = saved(heads.select("key", F.col("h.sketch").alias("head_sketch"), F.col("h.a").alias("head")), "heads")
     near = F.arrow_udf(lambda x, y: pa.array(close(x.to_numpy(), y.to_numpy())), "boolean")
     more = left.join(heads, "key").where("a <> head").where(near("sketch", "head_sketch")).select("a", F.col("head").alias("b"))
     links = found.where("a <> b").select("a", "b").unionByName(more).distinct()
@@ -156,4 +198,10 @@ def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -
     blocks = rows.select("*", part.alias("own"), other.alias("other"))
     blocks = blocks.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("parts", "own", "other")
     across = blocks.groupBy("key", "i", "j").applyInArrow(_across(close, exact and exact.among), "a long, b long")
-    return connected_components(links.unionByName(across))
+    merged = connected_components(across)
+    if merged.isEmpty():
+        return groups
+    merged = merged.toDF("group", "least")
+    known = groups.join(merged, groups["component"] == merged["group"], "left").select("node", F.coalesce("least", "component").alias("component"))
+    alone = merged.join(groups, merged["group"] == groups["node"], "left_anti").toDF("node", "component")
+    return saved(known.unionByName(alone), "similar-groups")

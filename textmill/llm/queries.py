@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, simhash, suffix_tree, vector_codes, web_archive, whitening
+from textmill.llm import contamination, languages, line_dedup, packing, quality_rules, secrets, shingle_join, simhash, suffix_tree, vector_codes, web_archive, whitening
 from textmill.llm import token_counts as tokens
 
 
@@ -65,6 +65,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that each one shares nine tenths of its three-word runs with, directly or through others."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats items of the benchmark, in runs of ten words."""
     found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -19,24 +19,29 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.near_groups import similar_groups
+from textmill.llm.near_groups import least_ids, similar_groups
 from textmill.plans.workspace import saved
 
 BYTES = 8
 SEED = 42
 
 
-def fingerprint_of(text: str | None, shingle_words: int) -> int:
-    """Each bit as in most of the shingles' hashes; 0 for a text without words."""
+def shingle_hashes(text: str | None, shingle_words: int) -> np.ndarray:
+    """A hash of each run of words in lower case, repeats included; a text of fewer words is one run."""
     words = (text or "").encode().lower().split()
     if not words:
-        return 0
+        return np.empty(0, np.uint64)
     line, digest = b" ".join(words), xxhash.xxh64_intdigest
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate([[0], ends[:-1] + 1])
     last = min(shingle_words, len(words)) - 1
     spans = zip(starts[: len(words) - last].tolist(), ends[last:].tolist(), strict=True)
-    hashes = np.array([digest(line[a:b], SEED) for a, b in spans], np.uint64)
+    return np.array([digest(line[a:b], SEED) for a, b in spans], np.uint64)
+
+
+def fingerprint_of(text: str | None, shingle_words: int) -> int:
+    """Each bit as in most of the shingles' hashes; 0 for a text without words."""
+    hashes = shingle_hashes(text, shingle_words)
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, BYTES), axis=1, bitorder="little")
     ones = bits.sum(0, dtype=np.int64) * 2 > len(hashes)
     return int(np.packbits(ones, bitorder="little").view("<i8")[0])
@@ -81,10 +86,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     prints = saved(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     close = lambda a, b: np.bitwise_count(np.bitwise_xor(a, b).view(np.uint64)) <= max_bits
     groups = similar_groups(_index(prints.select("print"), max_bits), close)
-    known = prints.join(groups, prints["print"] == groups["node"], "left").withColumn("group", F.coalesce("component", "print"))
-    known = saved(known.select("print", "first", "group"), "fingerprint-groups")
-    least = saved(known.groupBy("group").agg(F.min("first").alias("component_id")), "group-ids")
-    named = saved(known.join(least, "group").select("print", "component_id"), "named-fingerprints")
+    named = saved(least_ids(prints.withColumnRenamed("print", "item"), groups).withColumnRenamed("item", "print"), "named-fingerprints")
     return rows.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
