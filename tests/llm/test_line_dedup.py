@@ -70,6 +70,15 @@ def test_similar_lines_meet_in_families_below_the_limit(spark):
     assert [i for i, r in enumerate(rows) if not r["text"]] == pairs
 
 
+def test_similarity_is_that_of_sets_of_characters():
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("abé日😀 ", k=rng.randrange(1, 60))) for _ in range(200)]
+    shingles = lambda x: {x[i : i + 5] for i in range(max(1, len(x) - 4))}
+    for a, b in zip(lines, [x + "b" for x in lines[:100]] + lines[:100], strict=True):
+        x, y = shingles(a), shingles(b)
+        assert line_dedup.jaccard(a, b) == len(x & y) / len(x | y)
+
+
 def test_share_of_agreeing_hashes_estimates_similarity():
     rng = random.Random(6)
     a = "".join(rng.choices("abcdefgh ", k=2000))

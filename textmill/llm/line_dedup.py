@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.batches import by_bytes
-from textmill.llm.near_groups import Exact, repeated_keys, similar_groups
+from textmill.llm.near_groups import Exact, in_common, repeated_keys, similar_groups
 from textmill.plans.workspace import saved
 
 SHINGLE = 5
@@ -43,31 +43,35 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(256)  # pairs come sorted by one of their lines
-def shingles(line: str) -> set[str]:
-    """All runs of five characters; a shorter line is one shingle."""
-    return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+def shingles(line: str) -> np.ndarray:
+    """The set of all runs of five characters as sorted 64-bit hashes; a shorter line is one shingle."""
+    codes = np.frombuffer(line.ljust(SHINGLE, "\0").encode("utf-32-le"), np.uint32).astype(np.uint64)
+    hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        hashes = hashes * MIX + codes[i : i + len(hashes)]
+    hashes.sort()
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
-def jaccard(a: str, b: str) -> float:
-    x, y = shingles(a), shingles(b)
-    both = len(x & y)
+def _jaccard(x: np.ndarray, y: np.ndarray) -> float:
+    both = in_common(x, y)
     return both / (len(x) + len(y) - both)
 
 
+def jaccard(a: str, b: str) -> float:
+    return _jaccard(shingles(a), shingles(b))
+
+
 def similar_among(lines: list[str]) -> Callable[[int, np.ndarray], np.ndarray]:
     """A function that tells which of some lines are similar to one, all named by number, as :func:`jaccard` has it."""
-    known: dict[int, set[str]] = {}
+    known: dict[int, np.ndarray] = {}
 
-    def own(i: int) -> set[str]:
+    def own(i: int) -> np.ndarray:
         if i not in known:
-            known[i] = shingles.__wrapped__(lines[i])
+            known[i] = shingles(lines[i])
         return known[i]
 
-    def similar(i: int, others: np.ndarray) -> np.ndarray:
-        x = own(i)
-        return np.array([(both := len(x & (y := own(j)))) / (len(x) + len(y) - both) >= SIMILARITY for j in others.tolist()], bool)
-
-    return similar
+    return lambda i, others: np.array([_jaccard(own(i), own(j)) >= SIMILARITY for j in others.tolist()], bool)
 
 
 def signatures(lines: list[str]) -> np.ndarray:

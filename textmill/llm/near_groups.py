@@ -2,7 +2,7 @@
 
 Comparing all pairs below one key would grow with the square of its items. As
 only the groups are wanted, every item is compared with the first one below its
-key, that with the least sketch. Where all are similar to it, the key is settled. Sketches may only estimate
+key. Where all are similar to it, the key is settled. Sketches may only estimate
 how similar items are; a key is then settled once the exact comparison agrees.
 The items of the other keys are compared with each other only where earlier
 links have not joined them yet, in blocks of bounded size.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from textmill.operators.components import connected_components
 from textmill.plans.workspace import saved
 
-#: Whether items with these two sketches may be similar, element by element.
+#: Whether items with these two sketches may be similar, row by row. A sketch is a number, or some numbers in a row.
 Close = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 #: Items that a task compares with each other at once.
@@ -46,10 +47,34 @@ class Exact:
         """``pairs`` (a, b) with the column similar."""
         pair = self.pair
         similar = F.arrow_udf(lambda a, b: pa.array([pair(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_()), "boolean")
-        side = lambda name: self.texts.select(F.col("item").alias(name), F.col("text").alias(f"text_{name}"))
+        pairs = saved(pairs, "pairs")
+        # Few items are in any pair: only their texts are to be moved for each pair.
+        items = saved(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "paired-items")
+        texts = saved(self.texts.join(items, "item", "left_semi"), "paired-texts")
+        side = lambda name: texts.select(F.col("item").alias(name), F.col("text").alias(f"text_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", similar("text_a", "text_b").alias("similar"))
 
 
+def in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many numbers two sets have in common, given as sorted arrays that are not empty."""
+    a, b = (a, b) if len(a) > len(b) else (b, a)
+    return int(np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b))
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Numbers as an array, equally long lists of numbers as the rows of a matrix."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy().reshape(len(column), -1) if pa.types.is_list(column.type) else column.to_numpy()
+
+
+def _column(numbers: np.ndarray) -> pa.Array:
+    """The inverse of :func:`_numbers`."""
+    if numbers.ndim == 1:
+        return pa.array(numbers)
+    ends = np.arange(len(numbers) + 1, dtype=np.int32) * numbers.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
+
+
 def _stars(close: Close) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Over rows sorted by key: links (a, b) of each item to the first one of its key.
 
@@ -59,17 +84,19 @@ def _stars(close: Close) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[np.ndarray] = [np.empty(0, np.int64)] * 3
+        rest: list[np.ndarray] | None = None
         first = True
         for batch in batches:
-            rows = [np.concatenate([r, batch.column(i).to_numpy()]) for i, r in enumerate(rest)]
+            rows = [_numbers(c) for c in batch.columns]
+            rows = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows, strict=True)]
             # A key's items stay together up to the size of a block; a longer run is cut and left open.
             cut = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0
             whole = len(rows[0]) - cut <= BLOCK
             cut = cut if whole else len(rows[0])
             yield compared([r[:cut] for r in rows], first, not whole)
             rest, first = [r[cut:] for r in rows], first and not cut or not whole
-        yield compared(rest, first, True)
+        if rest is not None:
+            yield compared(rest, first, True)
 
     def compared(rows: list[np.ndarray], open_start: bool, open_end: bool) -> pa.RecordBatch:
         key, item, sketch = rows
@@ -87,17 +114,55 @@ def _stars(close: Close) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         whole = left | np.repeat(sizes > 2, sizes)
         out = whole | near & (head != np.arange(n))
         masked = lambda values, keep: pa.array(values[out], mask=~keep[out])
-        columns = [masked(key, whole), pa.array(item[out]), masked(item[head], near), masked(sketch, whole), pa.array(left[out])]
+        columns = [masked(key, whole), pa.array(item[out]), masked(item[head], near), _column(sketch[out]), pa.array(left[out])]
         return pa.RecordBatch.from_arrays(columns, ["key", "a", "b", "sketch", "open"])
 
     return linked
 
 
-def _across(close: Close, among: Callable[[list], Callable[[int, np.ndarray], np.ndarray]] | None) -> Callable[[pa.Table], pa.Table]:
+def _per_block(rows: DataFrame, work: Callable[[pa.Table], np.ndarray], names: tuple[str, ...]) -> DataFrame:
+    """What ``work`` finds in each block (key, i, j) of the rows, as columns of numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                rest = pa.Table.from_batches([*(rest.to_batches() if rest else []), batch]).combine_chunks()
+            if not rest:
+                continue
+            block = np.stack([rest.column(c).to_numpy() for c in ("key", "i", "j")])
+            starts = np.flatnonzero(np.append(True, (block[:, 1:] != block[:, :-1]).any(0)))
+            edges = [*starts.tolist(), *([len(rest)] if batch is None else [])]
+            found = [work(rest.slice(a, b - a)) for a, b in pairwise(edges)]
+            rest = rest.slice(edges[-1])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, 1)], names)
+
+    laid = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return laid.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+
+
+def _with_partner(close: Close) -> Callable[[pa.Table], np.ndarray]:
+    """(key, a) of the items that may be similar to one of another group, within one block."""
+
+    def partners(block: pa.Table) -> np.ndarray:
+        sketch, group = _numbers(block.column("sketch")), _numbers(block.column("component"))
+        _, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
+        found = np.zeros(len(at), bool)
+        for i in np.flatnonzero(at != sizes.argmax()):
+            near = close(sketch, sketch[i]) & (at != at[i])
+            found |= near
+            found[i] |= near.any()
+        return np.stack([_numbers(block.column(c))[found] for c in ("key", "a")])
+
+    return partners
+
+
+def _across(close: Close, among: Callable[[list], Callable[[int, np.ndarray], np.ndarray]] | None) -> Callable[[pa.Table], np.ndarray]:
     """Links that join all groups with similar items, within one block."""
 
-    def links(block: pa.Table) -> pa.Table:
-        sketch, group = (block.column(c).to_numpy() for c in ("sketch", "component"))
+    def links(block: pa.Table) -> np.ndarray:
+        sketch, group = _numbers(block.column("sketch")), _numbers(block.column("component"))
         names, at, sizes = np.unique(group, return_inverse=True, return_counts=True)
         similar = among(block.column("text").to_pylist()) if among else None
         largest, place = at == sizes.argmax(), np.arange(len(at))
@@ -113,14 +178,13 @@ def _across(close: Close, among: Callable[[list], Callable[[int, np.ndarray], np
             if len(groups):
                 found.append(np.stack([np.full(len(groups), names[own]), names[groups]]))
                 joined[np.isin(joined, groups)] = own
-        both = np.concatenate(found, 1)
-        return pa.table({"a": both[0], "b": both[1]})
+        return np.concatenate(found, 1)
 
     return links
 
 
 def repeated_keys(index: DataFrame) -> DataFrame:
-    """The rows (key, item) of ``index`` whose key has several items, and at most two more a task.
+    """The rows (key, item, ...) of ``index`` whose key has several items, and at most two more a task.
 
     Most keys have one item. Without them, what the comparison needs can be
     joined to the few rows left.
@@ -145,8 +209,8 @@ def repeated_keys(index: DataFrame) -> DataFrame:
         if rest is not None:
             yield rest
 
-    laid = index.select("key", "item").repartitionByRange("key", "item").sortWithinPartitions("key")
-    return saved(laid.mapInArrow(several, "key long, item long"), "repeated-keys")
+    laid = index.repartitionByRange("key", "item").sortWithinPartitions("key")
+    return saved(laid.mapInArrow(several, ", ".join(" ".join(c) for c in index.dtypes)), "repeated-keys")
 
 
 def least_ids(items: DataFrame, groups: DataFrame) -> DataFrame:
@@ -157,21 +221,26 @@ def least_ids(items: DataFrame, groups: DataFrame) -> DataFrame:
     return known.join(least, "group").select("item", "component_id")
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Each row once for every block (i, j) of two parts of its key's items that holds its own part."""
+    part, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    blocks = rows.select("*", part.alias("own"), other.alias("other"))
+    return blocks.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("parts", "own", "other")
+
+
 def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -> DataFrame:
     """(node, component) of every item with a similar one, linked through any number of similar items.
 
-    ``index`` has the columns key, item and sketch, all long, with a row for
-    each key of an item. ``close`` compares sketches; items are similar if they
-    are close and, where ``exact`` is given, similar by that too.
+    ``index`` has the columns key and item, both long, and sketch, with a row
+    for each key of an item. ``close`` compares sketches; items are similar if
+    they are close and, where ``exact`` is given, similar by that too.
     """
-    order = ("key", "sketch", "item")
-    laid = index.select("key", "item", "sketch").repartitionByRange(*order).sortWithinPartitions(*order)
-    found = saved(laid.mapInArrow(_stars(close), "key long, a long, b long, sketch long, open boolean"), "stars")
+    laid = index.select("key", "item", "sketch").repartitionByRange("key", "item").sortWithinPartitions("key", "item")
+    found = saved(laid.mapInArrow(_stars(close), f"key long, a long, b long, sketch {dict(index.dtypes)['sketch']}, open boolean"), "stars")
     left = found.where("open").select("key", "a", "sketch")
     # Keys cut by a partition's end: link all parts to the key's first item.
-    heads = left.groupBy("key").agg(F.min(F.struct("sketch", "a")).alias("h"))
-    heads = saved(heads.select("key", F.col("h.sketch").alias("head_sketch"), F.col("h.a").alias("head")), "heads")
-    near = F.arrow_udf(lambda x, y: pa.array(close(x.to_numpy(), y.to_numpy())), "boolean")
+    heads = saved(left.groupBy("key").agg(F.min_by("sketch", "a").alias("head_sketch"), F.min("a").alias("head")), "heads")
+    near = F.arrow_udf(lambda x, y: pa.array(close(_numbers(x), _numbers(y))), "boolean")
     more = left.join(heads, "key").where("a <> head").where(near("sketch", "head_sketch")).select("a", F.col("head").alias("b"))
     links = found.where("a <> b").select("a", "b").unionByName(more).distinct()
     if exact:
@@ -191,13 +260,13 @@ def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -
     several = saved(several.where("x <> y and n > 2").select("key", F.ceil(F.col("n") / (BLOCK // 2)).alias("parts")), "unsettled-keys")
     if several.isEmpty():
         return groups
-    part, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     rows = joined.join(several, "key")
-    if exact:
-        rows = rows.join(exact.texts.withColumnRenamed("item", "a"), "a")
-    blocks = rows.select("*", part.alias("own"), other.alias("other"))
-    blocks = blocks.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("parts", "own", "other")
-    across = blocks.groupBy("key", "i", "j").applyInArrow(_across(close, exact and exact.among), "a long, b long")
+    if exact:  # texts are moved only for items that may still find a similar one
+        partners = saved(_per_block(_in_blocks(rows), _with_partner(close), ("key", "a")).distinct(), "partners")
+        rows = rows.join(partners, ["key", "a"], "left_semi")
+        texts = exact.texts.join(saved(partners.select(F.col("a").alias("item")).distinct(), "partner-items"), "item", "left_semi")
+        rows = rows.join(saved(texts, "partner-texts").withColumnRenamed("item", "a"), "a")
+    across = saved(_per_block(_in_blocks(rows), _across(close, exact and exact.among), ("x", "y")), "group-links")
     merged = connected_components(across)
     if merged.isEmpty():
         return groups

@@ -28,6 +28,18 @@ REMEMBERED = 500_000
 LATIN_END = "\u0250"
 
 
+class _Numbers(dict):
+    """Numbers words as they are first asked for; ``new`` has those not encoded yet."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordEncoder:
     """Token ids of whole texts, by a tokenizer that drops white space.
 
@@ -47,7 +59,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number = _Numbers()
         self.flat, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _ids(self, text: str) -> list[int]:
@@ -58,7 +70,8 @@ class WordEncoder:
         letters = word.rstrip(b".,")
         text = letters.decode().lower()
         if self.plain and text.isalpha() and max(text) < LATIN_END:
-            parts = (self.as_bytes.pre_tokenize_str(text)[0][0], word[len(letters) :].decode())
+            units = text if text.isascii() else self.as_bytes.pre_tokenize_str(text)[0][0]
+            parts = (units, word[len(letters) :].decode())
             return [t.id for part in parts if part for t in self.tokenizer.model.tokenize(part)]
         return self._ids(word.decode())
 
@@ -68,16 +81,14 @@ class WordEncoder:
             return
         if len(self.number) > REMEMBERED:
             self._forget()
-        words = [t.encode().split() for t in texts]
-        known = len(self.number)
-        for ws in words:
-            for w in ws:
-                self.number.setdefault(w, len(self.number))
-        if new := [self._word_ids(w) for w in list(self.number)[known:]]:
+        number = self.number.__getitem__
+        found = [np.fromiter(map(number, words), np.int64, len(words)) for words in (t.encode().split() for t in texts)]
+        if self.number.new:
+            new = [self._word_ids(w) for w in self.number.new]
+            self.number.new.clear()
             self.flat = np.concatenate([self.flat, np.array([i for ids in new for i in ids], np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new])])
-        for ws in words:
-            at = np.fromiter(map(self.number.__getitem__, ws), np.int64, len(ws))
+        for at in found:
             starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
             before = np.cumsum(sizes) - sizes
             yield self.flat[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]

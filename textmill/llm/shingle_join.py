@@ -6,13 +6,14 @@ those prefixes seldom meet by chance. Only they are indexed. Sets that meet are
 ruled out by their sizes, then by what can follow the place where they meet,
 then by how their members spread over classes; the others are compared.
 
-Documents with equal sets are one item of the join. Shingles are known by 64-bit
+Documents with equal words are one item of the join. Shingles are known by 64-bit
 hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.near_groups import Exact, least_ids, similar_groups
+from textmill.llm.near_groups import Exact, in_common, least_ids, repeated_keys, similar_groups
 from textmill.llm.simhash import shingle_hashes
 from textmill.llm.vectors import summed
 from textmill.plans.workspace import saved
@@ -31,81 +32,64 @@ SLOTS = 1 << 18
 CLASSES = 1 << 10
 
 
-def _as_set(column: bytes) -> np.ndarray:
-    return np.frombuffer(column, np.uint64)
-
-
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(SLOTS)).astype(np.int64)
 
 
-def _shingled(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, shingles): each document's set as sorted hashes, and what names the set."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(shingle_hashes(t.as_py(), words)) for t in batch.column(1)]
-            raw = [x.tobytes() for x in found]
-            columns = [pa.array([len(x) for x in found], pa.int64()), pa.array(map(xxhash.xxh3_128_digest, raw), pa.binary()), pa.array(raw, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "digest", "shingles"])
-
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, n_shingles long, digest binary, shingles binary")
+@lru_cache(256)  # pairs come sorted by one of their texts
+def _set_of(text: str, words: int) -> np.ndarray:
+    return np.unique(shingle_hashes(text, words))
 
 
-def _counted(batch: pa.RecordBatch) -> np.ndarray:
-    return np.bincount(_slot(_as_set(b"".join(batch.column(0).to_pylist()))), minlength=SLOTS)
+def _words_key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Names a text by its words in lower case; null for a text without words."""
+    for texts in batches:
+        words = [(t.as_py() or "").encode().lower().split() for t in texts]
+        yield pa.array([xxhash.xxh3_128_digest(b" ".join(w)) if w else None for w in words], pa.binary())
 
 
-def _prefixes(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(item, keys, size): each set's rarest shingles, as many as a similar set cannot all lack."""
+def _prefixes(texts: DataFrame, words: int, counts: np.ndarray, percent: int) -> DataFrame:
+    """(item, keys, size, spread): each set's rarest shingles, as many as a similar set cannot all lack."""
 
-    def rarest(shingles: bytes) -> np.ndarray:
-        own = _as_set(shingles)
+    def rarest(own: np.ndarray) -> np.ndarray:
         kept = len(own) + (-percent * len(own)) // 100 + 1
         return own[np.lexsort((own, counts[_slot(own)]))[:kept]].view(np.int64)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.array([rarest(x.as_py()) for x in batch.column(1)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys, batch.column(2)], ["item", "keys", "size"])
+            own = [np.unique(shingle_hashes(t.as_py(), words)) for t in batch.column(1)]
+            lists = [pa.array([of(x) for x in own], pa.list_(pa.int64())) for of in (rarest, _spread)]
+            sizes = pa.array([len(x) for x in own], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists[0], sizes, lists[1]], ["item", "keys", "size", "spread"])
 
-    return sets.select("item", "shingles", "n_shingles").mapInArrow(keyed, "item long, keys array<long>, size long")
+    return texts.mapInArrow(keyed, "item long, keys array<long>, size long, spread array<long>")
 
 
 def _may_share_enough(percent: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Filter by size and position: what two sets have from where they meet on has to be enough."""
+    """Filter by sketches: a set's size, the place of the key in it, and how its members spread over classes.
+
+    What two sets have from where they meet on has to be enough. A class that
+    only one of them counts as odd holds a member that they do not share.
+    """
 
     def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        size_a, size_b = a & 0xFFFFFFFF, b & 0xFFFFFFFF
-        left = np.minimum(size_a - (a >> 32), size_b - (b >> 32))
-        return (100 + percent) * left >= percent * (size_a + size_b)
+        both = a[..., 0] + b[..., 0]
+        left = np.minimum(a[..., 0] - a[..., 1], b[..., 0] - b[..., 1])
+        apart = np.bitwise_count((a[..., 2:] ^ b[..., 2:]).view(np.uint64)).sum(-1, dtype=np.int64)
+        return ((100 + percent) * left >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both)
 
     return close
 
 
 def _spread(shingles: np.ndarray) -> np.ndarray:
-    """For each class, whether the set has an odd number of members in it."""
-    odd = np.bincount((shingles >> np.uint64(32)) % np.uint64(CLASSES), minlength=CLASSES) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
-
+    """A bit for each class of shingles that tells whether the set has an odd number of members in it."""
+    odd = np.bincount(((shingles >> np.uint64(32)) % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-class _Sets:
-    """Sets to compare; a class that only one of two counts as odd holds a member that they do not share."""
 
-    def __init__(self, columns: list[bytes], percent: int) -> None:
-        self.sets, self.percent = [_as_set(c) for c in columns], percent
-        self.sizes = np.array([len(s) for s in self.sets])
-        self.spread = np.stack([_spread(s) for s in self.sets])
-
-    def similar(self, i: int, others: np.ndarray) -> np.ndarray:
-        both = self.sizes[i] + self.sizes[others]
-        apart = np.bitwise_count(self.spread[others] ^ self.spread[i]).sum(1, dtype=np.int64)
-        found = (100 + self.percent) * (both - apart) >= 2 * self.percent * both
-        for k in np.flatnonzero(found):
-            shared = len(np.intersect1d(self.sets[i], self.sets[others[k]], assume_unique=True))
-            found[k] = 100 * shared >= self.percent * (both[k] - shared)
-        return found
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = in_common(x, y)
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -118,23 +102,29 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     with nothing. Repeated rows are linked. Rows without a doc_id name no
     component unless a linked row has one. An empty table gives no rows.
     """
-    rows = saved(_shingled(docs, words).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
-    some = rows.where("n_shingles > 0")
-    items = saved(some.groupBy("digest").agg(F.min("row").alias("item"), F.min("doc_id").alias("first")), "different-sets")
-    counts = summed(some.select("shingles"), _counted)
-    counts = counts if len(counts) else np.zeros(SLOTS, np.int64)
-    sets = some.withColumnRenamed("row", "item")
-    prefixes = _prefixes(sets, counts, percent).join(items.select("item"), "item", "left_semi")
-    index = prefixes.select("item", "size", F.posexplode("keys").alias("place", "key"))
-    index = index.select("key", "item", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("size")).alias("sketch"))
-
-    exact = Exact(
-        sets.select("item", F.col("shingles").alias("text")),
-        lambda a, b: bool(_Sets([a, b], percent).similar(0, np.array([1]))[0]),
-        lambda columns: _Sets(columns, percent).similar,
-    )
-    groups = similar_groups(index, _may_share_enough(percent), exact)
-    named = saved(items.select("digest", "item").join(least_ids(items.select("item", "first"), groups), "item").select("digest", "component_id"), "named-sets")
-    return rows.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    rows = docs.select("doc_id", "text", F.arrow_udf(_words_key, "binary")("text").alias("words"))
+    rows = saved(rows.withColumn("item", F.monotonically_increasing_id()), "texts")
+    items = rows.where("words is not null").groupBy("words").agg(F.min("item").alias("item"), F.min("doc_id").alias("first"))
+    items = saved(items, "different-texts")
+    texts = rows.join(items.select("item"), "item", "left_semi").select("item", "text")
+
+    def counted(batch: pa.RecordBatch) -> np.ndarray:
+        hashes = [np.unique(shingle_hashes(t.as_py(), words)) for t in batch.column(0)]
+        return np.bincount(_slot(np.concatenate(hashes)), minlength=SLOTS)
+
+    counts = summed(texts.select("text"), counted)
+    prefixes = saved(_prefixes(texts, words, counts, percent), "prefixes")
+    index = repeated_keys(prefixes.select(F.posexplode("keys").alias("place", "key"), "item").select("key", "item", "place"))
+    sketch = F.concat(F.array("size", F.col("place").cast("long")), "spread").alias("sketch")
+    index = index.join(prefixes.drop("keys"), "item").select("key", "item", sketch)
+
+    def among(block: list[str]) -> Callable[[int, np.ndarray], np.ndarray]:
+        own = [np.unique(shingle_hashes(t, words)) for t in block]
+        return lambda i, others: np.array([_similar(own[i], own[j], percent) for j in others], bool)
+
+    groups = similar_groups(index, _may_share_enough(percent), Exact(texts, lambda a, b: _similar(_set_of(a, words), _set_of(b, words), percent), among))
+    named = least_ids(items.select("item", "first"), groups).join(items.select("item", "words"), "item").join(prefixes.select("item", "size"), "item")
+    named = saved(named.select("words", "component_id", "size"), "named-texts")
+    return rows.join(named, "words", "left").select(
+        "doc_id", F.coalesce("size", F.lit(0)).alias("n_shingles"), F.when(F.col("words").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
