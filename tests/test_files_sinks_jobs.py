@@ -141,7 +141,7 @@ def test_numbered_sort_job_quarantines(spark, scratch):
 
 def test_grandparent_job_header_in_each_part_file(spark, scratch):
     df = lines(spark, "child parent", "a b", "b c", "c d", "b e").repartition(3)
-    jobs.grandparent_job(df, scratch, salts=3)
+    jobs.grandparent_job(df, scratch, rows_a_task=1)
     parts = [p for p in os.listdir(local(scratch)) if p.startswith("part-")]
     for p in parts:
         with open(os.path.join(local(scratch), p), encoding="utf-8") as f:
@@ -223,8 +223,8 @@ def test_union_all_keeps_duplicates(spark):
     assert union_all(a, b).where(F.col("line").isNull()).count() == 1
 
 
-@pytest.mark.parametrize("min_hot_rows", [1, 100_000])
-def test_latest_delivery_lines(spark, min_hot_rows):
+@pytest.mark.parametrize("rows_a_task", [1, 5_000_000])
+def test_latest_delivery_lines(spark, rows_a_task):
     from datetime import datetime, timezone
 
     from textmill.operators.deliveries import latest_delivery_lines, redelivered_files
@@ -234,7 +234,7 @@ def test_latest_delivery_lines(spark, min_hot_rows):
     rows = [("/hot", i, f"h{i}", t1) for i in range(1, 40)] + [("/hot", i, f"H{i}", t2) for i in range(1, 30)]
     rows += [("/a", 1, "a", t1), ("/a", 1, "a", t1), ("/a", 2, None, t1)]
     df = spark.createDataFrame(rows, LINE_SCHEMA)
-    got = Counter(tuple(r) for r in latest_delivery_lines(df, salts=4, min_hot_rows=min_hot_rows).collect())
+    got = Counter(tuple(r) for r in latest_delivery_lines(df, rows_a_task=rows_a_task).collect())
     want = Counter([("/hot", i, f"H{i}") for i in range(1, 30)] + [("/a", 1, "a"), ("/a", 2, None)])
     assert got == want
     assert [(r["path"], r["n_deliveries"]) for r in redelivered_files(df).collect()] == [("/hot", 2)]

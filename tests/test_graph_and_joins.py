@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from textmill.operators import graph, joins, words
-from textmill.operators.skew import HotKeys, salted_join, skew_join
+from textmill.operators.skew import HotKeys, balanced_join, key_grids, salted_join, side_key_counts
 
 
 def edges(spark, pairs):
@@ -61,14 +62,14 @@ def test_cycle_gives_self_pairs(spark):
     assert got == {("a", "a"): 1, ("b", "b"): 1}
 
 
-@pytest.mark.parametrize("min_hot_rows", [1, 100_000])
-def test_two_and_three_hops_match_brute_force(spark, min_hot_rows):
+@pytest.mark.parametrize("rows_a_task", [1, 5_000_000])
+def test_two_and_three_hops_match_brute_force(spark, rows_a_task):
     df = edges(spark, SAMPLE)
-    assert Counter(tuple(r) for r in graph.grandparents(df, salts=4, min_hot_rows=min_hot_rows).collect()) == brute_two_hop(SAMPLE)
-    assert Counter(tuple(r) for r in graph.great_grandparents(df, salts=4, min_hot_rows=min_hot_rows).collect()) == brute_three_hop(SAMPLE)
-    counts = {(r[0], r[1]): r[2] for r in graph.grandparent_path_counts(df, salts=4, min_hot_rows=min_hot_rows).collect()}
+    assert Counter(tuple(r) for r in graph.grandparents(df, rows_a_task=rows_a_task).collect()) == brute_two_hop(SAMPLE)
+    assert Counter(tuple(r) for r in graph.great_grandparents(df, rows_a_task=rows_a_task).collect()) == brute_three_hop(SAMPLE)
+    counts = {(r[0], r[1]): r[2] for r in graph.grandparent_path_counts(df, rows_a_task=rows_a_task).collect()}
     assert counts == dict(brute_two_hop(SAMPLE))
-    pairs = Counter(tuple(r) for r in graph.distinct_grandparent_pairs(df, salts=4, min_hot_rows=min_hot_rows).collect())
+    pairs = Counter(tuple(r) for r in graph.distinct_grandparent_pairs(df, rows_a_task=rows_a_task).collect())
     assert pairs == Counter(set(brute_two_hop(SAMPLE)))
 
 
@@ -79,9 +80,9 @@ def test_degrees_predict_two_hop_size(spark):
     assert sum(r["n_parents"] for r in deg) == len(SAMPLE) == sum(r["n_children"] for r in deg)
 
 
-@pytest.mark.parametrize("min_hot_rows", [1, 100_000])
-def test_all_ancestors_match_breadth_first_search(spark, min_hot_rows):
-    got = {(r[0], r[1]): r[2] for r in graph.all_ancestors(edges(spark, SAMPLE), salts=3, min_hot_rows=min_hot_rows).collect()}
+@pytest.mark.parametrize("rows_a_task", [1, 5_000_000])
+def test_all_ancestors_match_breadth_first_search(spark, rows_a_task):
+    got = {(r[0], r[1]): r[2] for r in graph.all_ancestors(edges(spark, SAMPLE), rows_a_task=rows_a_task).collect()}
     assert got == brute_ancestors(SAMPLE)
 
 
@@ -91,14 +92,37 @@ def test_salted_join_equals_plain_join(spark):
     plain = Counter(tuple(r) for r in left.join(right, left.lk == right.rk).collect())
     for hot in (HotKeys(salt_left=["h"]), HotKeys(salt_right=["h"]), HotKeys(salt_left=["h"], salt_right=["a"])):
         assert Counter(tuple(r) for r in salted_join(left, right, "lk", "rk", hot, 5).collect()) == plain
-    assert Counter(tuple(r) for r in skew_join(left, right, "lk", "rk", salts=5, min_hot_rows=1).collect()) == plain
+    assert Counter(tuple(r) for r in balanced_join(left, right, "lk", "rk", rows_a_task=1).collect()) == plain
+
+
+def test_a_key_is_split_by_the_rows_it_makes(spark):
+    # 50,000 rows on each side are few, but make 2.5 billion rows.
+    left = spark.range(50_000).selectExpr("'hot' as lk", "id as li").unionByName(spark.range(50_000).selectExpr("string(id) as lk", "id as li"))
+    right = left.selectExpr("lk as rk", "li as ri")
+    grids = key_grids(side_key_counts(left, "lk", right, "rk")).collect()
+    assert [r["key"] for r in grids] == ["hot"]
+    assert grids[0]["l_parts"] * grids[0]["r_parts"] >= 8
+    assert max(grids[0]["l_parts"], grids[0]["r_parts"]) <= 4
+
+    few, many = left.where("li < 1000"), right.where("ri < 3000")
+    joined = balanced_join(few, many, "lk", "rk", rows_a_task=100_000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = joined.where("lk = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in tasks) == 3_000_000
+    assert len(tasks) == 4
+    assert max(r["count"] for r in tasks) < 2_000_000
 
 
 def test_factory_join_many_to_many_and_text_keys(spark):
     recs = [("left", f"f{i}", "1") for i in range(12)] + [("right", f"a{i}", "1") for i in range(11)]
     recs += [("left", "zero", "01"), ("right", "one", "1x"), ("left", "nokey", None), ("right", "nokey", None)]
     df = spark.createDataFrame(recs, "side string, name string, id string")
-    pairs = joins.factory_address_pairs(df, salts=4, min_hot_rows=1)
+    pairs = joins.factory_address_pairs(df, rows_a_task=1)
     assert pairs.count() == 132
     per = {(r[0], r[1]): r[2] for r in joins.factories_per_address(df).collect()}
     assert per == {("1", f"a{i}"): 12 for i in range(11)}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.text import utc_day
-from textmill.operators.skew import skew_join
+from textmill.operators.skew import ROWS_A_TASK, balanced_join
 from textmill.operators.words import word_count
 
 # Folder names carry the date a file belongs to: /data/<kind>/YYYY-MM-DD/...
@@ -47,7 +47,7 @@ def late_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_delivery_lines(lines: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
+def latest_delivery_lines(lines: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(path, line_no, line): the rows of each file's latest delivery, copies removed.
 
     The latest arrival per path is a small per-file table (one partial
@@ -58,7 +58,7 @@ def latest_delivery_lines(lines: DataFrame, salts: int | None = None, min_hot_ro
     """
     rows = lines.select("path", "line_no", "line", "arrived_at")
     latest = rows.groupBy(F.col("path").alias("l_path")).agg(F.max("arrived_at").alias("l_arrived"))
-    joined = skew_join(rows, latest, "path", "l_path", salts=salts, min_hot_rows=min_hot_rows)
+    joined = balanced_join(rows, latest, "path", "l_path", rows_a_task)
     kept = joined.where(F.col("arrived_at") == F.col("l_arrived")).select("path", "line_no", "line")
     return kept.distinct()
 

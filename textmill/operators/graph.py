@@ -1,9 +1,9 @@
 """Child-parent edge tables: degrees, two- and three-edge paths, ancestors.
 
 Joins between edges are keyed by the shared middle name. One ancestor may be
-the parent of a large share of all edges, so the joins measure per-name edge
-counts first (the node degrees, one partial aggregation) and salt the hot
-names; see :mod:`textmill.operators.skew`.
+the parent of a large share of all edges, so the joins count the edges of each
+name first and split the names that make too many rows for one task; see
+:mod:`textmill.operators.skew`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.components import connected_components
-from textmill.operators.skew import HotKeys, default_salts, find_hot_keys, hot_threshold, salted_join
+from textmill.operators.skew import ROWS_A_TASK, HotKeys, balanced_join, key_grids
 from textmill.plans.workspace import checkpointed_with_count, saved
 
 
@@ -32,73 +32,62 @@ def edge_multiplicity(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child", "parent").agg(F.count(F.lit(1)).alias("m"))
 
 
-def middle_hot_keys(edges: DataFrame, salts: int, min_hot_rows: int = 100_000) -> HotKeys:
+def middle_hot_keys(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> HotKeys:
     """Hot middle names for joining edges ``a.parent == b.child``.
 
-    The left side keyed by a.parent has n_children rows per name, the right
-    side keyed by b.child has n_parents. Computed on past edges, the result
-    can be passed as ``hot_names`` to the streaming grandparent join.
+    Computed on past edges, the result can be passed as ``hot_names`` to the
+    streaming grandparent join.
     """
-    total = edges.count()
-    return find_hot_keys(
-        node_degrees(edges), "name", "n_children", "n_parents", hot_threshold(total, salts, min_hot_rows), largest_side=total
-    )
+    counts = node_degrees(edges).select(F.col("name").alias("key"), F.col("n_children").alias("l_rows"), F.col("n_parents").alias("r_rows"))
+    grids = key_grids(counts, rows_a_task)
+    rows = [] if grids is None else grids.collect()
+    left = [r["key"] for r in rows if r["l_parts"] >= r["r_parts"]]
+    return HotKeys(left, [r["key"] for r in rows if r["l_parts"] < r["r_parts"]])
 
 
-def _two_hop(edges: DataFrame, extra: tuple[str, ...], salts: int | None, min_hot_rows: int) -> DataFrame:
-    salts = salts or default_salts(edges)
-    hot = middle_hot_keys(edges, salts, min_hot_rows)
+def _two_hop(edges: DataFrame, extra: tuple[str, ...], rows_a_task: int) -> DataFrame:
     def side(prefix: str) -> DataFrame:
-        cols = [F.col(c).alias(prefix + c) for c in ("child", "parent", *extra)]
-        return edges.select(*cols)
+        return edges.select(*[F.col(c).alias(prefix + c) for c in ("child", "parent", *extra)])
 
-    return salted_join(side("a_"), side("b_"), "a_parent", "b_child", hot, salts)
+    return balanced_join(side("a_"), side("b_"), "a_parent", "b_child", rows_a_task)
 
 
-def grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
+def grandparents(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(grandchild, grandparent): one row per path of exactly two edges, repeats kept."""
-    joined = _two_hop(edges, (), salts, min_hot_rows)
+    joined = _two_hop(edges, (), rows_a_task)
     return joined.select(F.col("a_child").alias("grandchild"), F.col("b_parent").alias("grandparent"))
 
 
-def grandparent_path_counts(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
+def grandparent_path_counts(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(grandchild, grandparent, n_paths): number of two-edge paths, copies of an edge multiplying.
 
     Repeated edges are collapsed to a multiplicity before the join.
     """
     weighted = edge_multiplicity(edges)
-    joined = _two_hop(weighted, ("m",), salts, min_hot_rows)
+    joined = _two_hop(weighted, ("m",), rows_a_task)
     return joined.groupBy(F.col("a_child").alias("grandchild"), F.col("b_parent").alias("grandparent")).agg(
         F.sum(F.col("a_m") * F.col("b_m")).cast("long").alias("n_paths")
     )
 
 
-def distinct_grandparent_pairs(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
+def distinct_grandparent_pairs(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(grandchild, grandparent) once per pair joined by any two-edge path."""
-    joined = _two_hop(edges.distinct(), (), salts, min_hot_rows)
+    joined = _two_hop(edges.distinct(), (), rows_a_task)
     return joined.select(F.col("a_child").alias("grandchild"), F.col("b_parent").alias("grandparent")).distinct()
 
 
-def great_grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
+def great_grandparents(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(great_grandchild, great_grandparent): one row per path of exactly three edges.
 
     Edges are collapsed to multiplicities; two-edge path counts are joined with
     the third edge, and each (pair, number of paths) is expanded back into one
     row per path at the end.
     """
-    salts = salts or default_salts(edges)
-    weighted = edge_multiplicity(edges)
-    two = grandparent_path_counts(edges, salts, min_hot_rows).select(
-        F.col("grandchild").alias("g_child"), F.col("grandparent").alias("g_mid"), F.col("n_paths").alias("w")
-    )
-    two, n_two = checkpointed_with_count(two)
+    weighted = saved(edge_multiplicity(edges), "weighted-edges")
+    two = saved(grandparent_path_counts(edges, rows_a_task), "path-counts")
+    two = two.select(F.col("grandchild").alias("g_child"), F.col("grandparent").alias("g_mid"), F.col("n_paths").alias("w"))
     third = weighted.select(F.col("child").alias("c_child"), F.col("parent").alias("c_parent"), F.col("m").alias("c_m"))
-    left_counts = two.groupBy(F.col("g_mid").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
-    right_counts = third.groupBy(F.col("c_child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
-    counts = left_counts.join(right_counts, "key", "full_outer")
-    total = max(n_two, weighted.count(), 1)
-    hot = find_hot_keys(counts, "key", "l_rows", "r_rows", hot_threshold(total, salts, min_hot_rows), largest_side=total)
-    joined = salted_join(two, third, "g_mid", "c_child", hot, salts)
+    joined = balanced_join(two, third, "g_mid", "c_child", rows_a_task)
     paths = joined.groupBy("g_child", "c_parent").agg(F.sum(F.col("w") * F.col("c_m")).cast("long").alias("k"))
     return paths.select(
         F.col("g_child").alias("great_grandchild"),
@@ -107,7 +96,7 @@ def great_grandparents(edges: DataFrame, salts: int | None = None, min_hot_rows:
     ).drop("_copy")
 
 
-def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int = 100_000) -> DataFrame:
+def all_ancestors(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(name, ancestor, depth): every ancestor reachable by one or more edges, at its shortest distance.
 
     Breadth-first: each round joins the newest pairs with the edges and keeps
@@ -116,25 +105,14 @@ def all_ancestors(edges: DataFrame, salts: int | None = None, min_hot_rows: int
     The loop runs as many rounds as the longest shortest path and stops when a
     round finds nothing new, which it must since the pairs are finite.
     """
-    salts = salts or default_salts(edges)
-    step, n_step = checkpointed_with_count(edges.select("child", "parent").distinct())
+    step, n_new = checkpointed_with_count(edges.select("child", "parent").distinct())
     frontier = step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     rounds = [frontier]
     depth = 1
-    n_new = n_step
-    # Rows per name as a step's child: the right side of every round's join.
-    step_counts = step.groupBy(F.col("child").alias("key")).agg(F.count(F.lit(1)).alias("r_rows"))
     while n_new > 0:
         depth += 1
-        left_counts = frontier.groupBy(F.col("ancestor").alias("key")).agg(F.count(F.lit(1)).alias("l_rows"))
-        counts = left_counts.join(step_counts, "key", "full_outer")
-        largest = max(n_new, n_step)
-        hot = find_hot_keys(
-            counts, "key", "l_rows", "r_rows", hot_threshold(largest, salts, min_hot_rows), largest_side=largest
-        )
-        nxt = salted_join(
-            frontier.select("name", F.col("ancestor").alias("via")), step, "via", "child", hot, salts
-        ).select("name", F.col("parent").alias("ancestor"))
+        newest = frontier.select("name", F.col("ancestor").alias("via"))
+        nxt = balanced_join(newest, step, "via", "child", rows_a_task).select("name", F.col("parent").alias("ancestor"))
         known = _union([r.select("name", "ancestor") for r in rounds])
         nxt = nxt.distinct().join(known, ["name", "ancestor"], "left_anti")
         frontier, n_new = checkpointed_with_count(nxt.withColumn("depth", F.lit(depth)))

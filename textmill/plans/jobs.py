@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import graph, joins, lines as line_ops, numbers, records, words
+from textmill.operators.skew import ROWS_A_TASK
 from textmill.plans.workspace import saved
 from textmill.sources.sinks import write_lines, write_tsv, write_tsv_with_header
 
@@ -208,14 +209,13 @@ def grandparent_job(
     on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
-    salts: int | None = None,
-    min_hot_rows: int = 100_000,
+    rows_a_task: int = ROWS_A_TASK,
 ) -> DataFrame:
     """Write tab-separated (grandchild, grandparent) files, one header line per part file."""
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     table, bad = records.edge_table(lines, on_error)
     _quarantine(bad, on_error, quarantine_path, overwrite)
-    pairs = saved(graph.grandparents(table.select("child", "parent"), salts, min_hot_rows), "pairs")
+    pairs = saved(graph.grandparents(table.select("child", "parent"), rows_a_task), "pairs")
     write_tsv_with_header(pairs, out, ["grandchild", "grandparent"], overwrite)
     return pairs
 
@@ -226,14 +226,13 @@ def factory_address_job(
     on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
-    salts: int | None = None,
-    min_hot_rows: int = 100_000,
+    rows_a_task: int = ROWS_A_TASK,
 ) -> DataFrame:
     """Write tab-separated (factoryname, addressname) files, one header line per part file."""
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
     recs, bad = records.mixed_records(lines, on_error)
     _quarantine(bad, on_error, quarantine_path, overwrite)
-    pairs = saved(joins.factory_address_pairs(recs, salts, min_hot_rows), "pairs")
+    pairs = saved(joins.factory_address_pairs(recs, rows_a_task), "pairs")
     write_tsv_with_header(pairs, out, ["factoryname", "addressname"], overwrite)
     return pairs
 
