@@ -338,3 +338,39 @@ def test_merged_folders_mark_where_each_line_comes_from(spark, scratch):
     merged = jobs.merge_folders_job(spark, [scratch + "/one"], [scratch + "/two"], scratch + "/out", "parquet")
     assert sorted(map(tuple, merged.collect())) == [("a", True, False), ("b", True, True), ("c", False, True)]
     assert [r[0] for r in spark.read.text(scratch + "/out").collect()] == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("on_error", ["drop", "fail"])
+def test_parsing_jobs_read_their_input_once(spark, scratch, on_error):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    good = lines(spark, "child parent", "a b", "b c", "c d")
+    for number, (job, table) in enumerate(
+        [
+            (jobs.edge_table_job, good),
+            (jobs.grandparent_job, good),
+            (jobs.family_groups_job, good),
+            (jobs.integer_table_job, lines(spark, "1", "2", "+3", "-4")),
+            (jobs.factory_address_job, lines(spark, "factoryname addressed", "F 1", "1 A", "G 1")),
+        ]
+    ):
+        before = read.value
+        watched = table.mapInArrow(counted, table.schema)
+        job(watched, f"{scratch}/{number}", on_error=on_error, quarantine_path=f"{scratch}/bad-{number}" if on_error == "drop" else None)
+        assert read.value - before == 4
+
+
+def test_jobs_take_several_folders_of_text(spark, scratch):
+    for name, rows in (("a", ["b a", "x"]), ("b", ["a", "x"])):
+        spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(f"{scratch}/{name}")
+    folders = [f"{scratch}/a", f"{scratch}/b"]
+    assert {tuple(r) for r in jobs.word_count_job(folders, f"{scratch}/counts").collect()} == {("a", 2), ("b", 1), ("x", 2)}
+    assert {r["line"] for r in jobs.dedup_lines_job(folders, f"{scratch}/lines").collect()} == {"b a", "x", "a"}
+    jobs.edge_table_job(folders[0], f"{scratch}/edges", "drop", f"{scratch}/bad")
+    assert [(r["child"], r["parent"]) for r in spark.read.parquet(f"{scratch}/edges").collect()] == [("b", "a")]
+    assert [r["line"] for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["x"]

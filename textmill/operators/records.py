@@ -3,12 +3,14 @@
 Each parser keeps ``path``, ``line_no`` and ``arrived_at`` so a quarantined
 line can be traced to its file. ``on_error="drop"`` returns the malformed
 lines as a second table; ``on_error="fail"`` raises :class:`MalformedLineError`
-naming the first malformed line found, before anything is written.
+naming a malformed line, before any table is returned. With ``stored=True`` the
+lines are parsed once: one write puts records and malformed lines side by side
+in the shared folder and counts the latter, and both tables read what it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from textmill.functions.records import (
@@ -23,6 +25,7 @@ from textmill.functions.records import (
     is_factory_shape,
     parse_int32,
 )
+from textmill.plans.workspace import saved
 
 QUARANTINE_COLUMNS = ("path", "line_no", "line", "arrived_at")
 
@@ -49,12 +52,30 @@ def fail_on_malformed(quarantine: DataFrame) -> None:
         raise MalformedLineError(f"malformed line {r.get('path')}:{r.get('line_no')}: {r.get('line')!r}")
 
 
-def _split(df: DataFrame, good: DataFrame, malformed: Column, on_error: str) -> tuple[DataFrame, DataFrame]:
+def _parsed_once(parsed: DataFrame, is_record: Column, malformed: Column) -> tuple[DataFrame, int]:
+    """Records and malformed lines, written by one pass with their ``outcome``, and the number of the latter."""
+    outcome = F.when(malformed, "malformed").when(is_record, "record").alias("outcome")
+    raw = [F.when(malformed, F.col(c)).alias(c) for c in ("line", "arrived_at") if c in parsed.columns]
+    rows = parsed.select(*[c for c in parsed.columns if c not in ("line", "arrived_at")], *raw, outcome).where("outcome is not null")
+    seen = Observation()
+    rows = saved(rows.observe(seen, F.count_if(F.col("outcome") == "malformed").alias("malformed")), "parsed-lines", ["outcome"])
+    return rows, int(seen.get["malformed"])
+
+
+def _split(
+    parsed: DataFrame, is_record: Column, malformed: Column, columns: list, on_error: str, stored: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The ``columns`` of the records, and the quarantine."""
     _check(on_error)
-    bad = _quarantine(df, malformed)
-    if on_error == "fail":
+    found = None
+    if stored:
+        parsed, found = _parsed_once(parsed, is_record, malformed)
+        is_record, malformed = F.col("outcome") == "record", F.col("outcome") == "malformed"
+    bad = _quarantine(parsed, malformed)
+    if on_error == "fail" and found != 0:
         fail_on_malformed(bad)
-    return good, bad
+    known = [c for c in columns if not isinstance(c, str) or c in parsed.columns]
+    return parsed.where(is_record).select(*known), bad
 
 
 # Integers -------------------------------------------------------------------
@@ -69,11 +90,11 @@ def valid_integers(lines: DataFrame) -> DataFrame:
     return lines.select(parse_int32("line").alias("value")).where(F.col("value").isNotNull())
 
 
-def integer_table(lines: DataFrame, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
+def integer_table(lines: DataFrame, on_error: str = "drop", stored: bool = False) -> tuple[DataFrame, DataFrame]:
     """(path, line_no, value) for valid lines, and the quarantine of the others."""
     parsed = with_int_value(lines)
-    good = parsed.where(F.col("value").isNotNull()).select("path", "line_no", "value")
-    return _split(parsed, good, F.col("value").isNull(), on_error)
+    value = F.col("value")
+    return _split(parsed, value.isNotNull(), value.isNull(), ["path", "line_no", "value"], on_error, stored)
 
 
 def malformed_integer_lines(lines: DataFrame) -> DataFrame:
@@ -96,7 +117,7 @@ def _edge_columns(lines: DataFrame, header_field: str = EDGE_HEADER_FIELD) -> Da
 
 
 def edge_table(
-    lines: DataFrame, on_error: str = "drop", header_field: str = EDGE_HEADER_FIELD
+    lines: DataFrame, on_error: str = "drop", header_field: str = EDGE_HEADER_FIELD, stored: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(path, line_no, child, parent) for edge lines, and the quarantine.
 
@@ -104,9 +125,8 @@ def edge_table(
     dropped wherever they stand.
     """
     parsed = _edge_columns(lines, header_field)
-    body = parsed.where(~F.col("_header"))
-    good = body.where(F.col("child").isNotNull()).select("path", "line_no", "child", "parent")
-    return _split(body, good, F.col("child").isNull(), on_error)
+    body, child = parsed.where(~F.col("_header")).drop("_header"), F.col("child")
+    return _split(body, child.isNotNull(), child.isNull(), ["path", "line_no", "child", "parent"], on_error, stored)
 
 
 def parsed_edges(lines: DataFrame, header_field: str = EDGE_HEADER_FIELD) -> DataFrame:
@@ -143,12 +163,12 @@ def classify_mixed(lines: DataFrame, markers: tuple[str, ...] = JOIN_HEADER_MARK
 
 
 def mixed_records(
-    lines: DataFrame, on_error: str = "drop", markers: tuple[str, ...] = JOIN_HEADER_MARKERS
+    lines: DataFrame, on_error: str = "drop", markers: tuple[str, ...] = JOIN_HEADER_MARKERS, stored: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(side, name, id) for factory (left) and address (right) lines, and the quarantine."""
     parsed = classify_mixed(lines, markers)
-    good = parsed.where(F.col("kind").isin("left", "right")).select(F.col("kind").alias("side"), "name", "id")
-    return _split(parsed, good, F.col("kind").isNull(), on_error)
+    kind = F.col("kind")
+    return _split(parsed, kind.isin("left", "right"), kind.isNull(), [kind.alias("side"), "name", "id"], on_error, stored)
 
 
 def malformed_mixed_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Path-to-path batch jobs: read lines, compute, write text or tables.
 
-Every job takes its output path as a parameter and refuses an existing output
-folder unless ``overwrite`` is set; folders are checked before any work starts.
+Every job takes its input as a table of lines or as folders: one path or several,
+which are read as one input, in the format ``fmt`` (see :func:`read_input`). Its
+output path is a parameter too; an existing output folder is refused unless
+``overwrite`` is set, and folders are checked before any work starts.
 Jobs that parse records take ``on_error``: ``"fail"``, the default, stops before
 writing anything, naming a malformed line; ``"drop"`` writes malformed lines to
 the quarantine folder, which it therefore needs. Jobs that write text return the
@@ -41,6 +43,16 @@ def read_input(spark: SparkSession, paths: list[str], fmt: str = "text") -> Data
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+Input = DataFrame | str | list[str]
+
+
+def _lines(source: Input, fmt: str) -> DataFrame:
+    """The lines of a job's input."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_input(SparkSession.active(), [source] if isinstance(source, str) else source, fmt)
+
+
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
@@ -62,16 +74,18 @@ def _quarantine(bad: DataFrame, on_error: str, quarantine_path: str | None, over
         bad.write.mode(_mode(overwrite)).parquet(quarantine_path)
 
 
-def word_count_job(lines: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
+def word_count_job(lines: Input, out: str, overwrite: bool = False, fmt: str = "text") -> DataFrame:
     """Write ``word<TAB>n`` part files in UTF-8 byte order of the word."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite)
     counts = saved(words.word_count(lines), "word-count")
     write_tsv(counts.orderBy("word"), out, ["word", "n"], overwrite)
     return counts
 
 
-def dedup_lines_job(lines: DataFrame, out: str, overwrite: bool = False) -> DataFrame:
+def dedup_lines_job(lines: Input, out: str, overwrite: bool = False, fmt: str = "text") -> DataFrame:
     """Write each distinct non-null line once, alone, in UTF-8 byte order."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite)
     distinct = saved(line_ops.distinct_lines(lines), "distinct-lines")
     write_lines(distinct.orderBy("line"), out, "line", overwrite)
@@ -88,60 +102,67 @@ def merge_folders_job(
     return merged
 
 
-def file_keywords_job(lines: DataFrame, out: str, top: int = 10, overwrite: bool = False) -> None:
+def file_keywords_job(lines: Input, out: str, top: int = 10, overwrite: bool = False, fmt: str = "text") -> None:
     """Write (path, pos, word, n, score), the ``top`` keywords of every file, as Parquet."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite)
     words.file_keywords(lines, top).write.mode(_mode(overwrite)).parquet(out)
 
 
 def family_groups_job(
-    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
+    lines: Input, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False, fmt: str = "text"
 ) -> None:
     """Write (name, family, n_names) of every name of the child-parent lines as Parquet."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    table, bad = records.edge_table(lines, on_error)
+    table, bad = records.edge_table(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     graph.family_groups(table.select("child", "parent")).write.mode(_mode(overwrite)).parquet(out)
 
 
 def related_parents_job(
-    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
+    lines: Input, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False, fmt: str = "text"
 ) -> None:
     """Write (child, parent_1, parent_2, distance) of every child of related parents as Parquet."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    table, bad = records.edge_table(lines, on_error)
+    table, bad = records.edge_table(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     graph.related_parents(table).write.mode(_mode(overwrite)).parquet(out)
 
 
 def numbered_sort_job(
-    lines: DataFrame,
+    lines: Input,
     out: str,
     on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
+    fmt: str = "text",
     rows_per_partition: int | None = None,
 ) -> None:
     """Write ``pos<TAB>value`` lines in position order, positions 1..N over the whole input."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    table, bad = records.integer_table(lines, on_error)
+    table, bad = records.integer_table(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     numbered = numbers.numbered_sort(table.select("value"), rows_per_partition)
     write_tsv(numbered, out, ["pos", "value"], overwrite)
 
 
 def range_sharded_sort_job(
-    lines: DataFrame,
+    lines: Input,
     out: str,
     n: int = numbers.DEFAULT_SHARDS,
     max_value: int = numbers.DEFAULT_MAX_VALUE,
     overwrite: bool = False,
+    fmt: str = "text",
     rows_per_partition: int | None = None,
 ) -> None:
     """Write one folder ``bucket=i`` per shard holding ``pos<TAB>value`` lines in position order.
 
     Malformed lines are left out.
     """
+    lines = _lines(lines, fmt)
     values = records.valid_integers(lines)
     sharded = numbers.range_sharded_sort(values, n, max_value, rows_per_partition)
     text = F.concat_ws("\t", F.col("pos").cast("string"), F.col("value").cast("string"))
@@ -156,64 +177,72 @@ def range_sharded_sort_job(
 
 
 def range_partition_job(
-    lines: DataFrame,
+    lines: Input,
     out: str,
     n: int = numbers.DEFAULT_SHARDS,
     max_value: int = numbers.DEFAULT_MAX_VALUE,
     overwrite: bool = False,
+    fmt: str = "text",
 ) -> None:
     """Write one Parquet folder ``bucket=i`` per shard, rows sorted by value."""
+    lines = _lines(lines, fmt)
     laid = numbers.range_partition(records.valid_integers(lines), n, max_value)
     laid.write.mode(_mode(overwrite)).partitionBy("bucket").parquet(out)
 
 
 def integer_table_job(
-    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
+    lines: Input, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False, fmt: str = "text"
 ) -> None:
     """Write (path, line_no, value) as a typed Parquet table."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    table, bad = records.integer_table(lines, on_error)
+    table, bad = records.integer_table(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     table.write.mode(_mode(overwrite)).parquet(out)
 
 
 def edge_table_job(
-    lines: DataFrame, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False
+    lines: Input, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False, fmt: str = "text"
 ) -> None:
     """Write (path, line_no, child, parent) as a typed Parquet table."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    table, bad = records.edge_table(lines, on_error)
+    table, bad = records.edge_table(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     table.write.mode(_mode(overwrite)).parquet(out)
 
 
 def split_mixed_records_job(
-    lines: DataFrame,
+    lines: Input,
     factories_out: str,
     addresses_out: str,
     on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
+    fmt: str = "text",
 ) -> None:
     """Write the factory records (name, id) and the address records (id, name) as two tables."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [factories_out, addresses_out], overwrite, on_error, quarantine_path)
-    recs, bad = records.mixed_records(lines, on_error)
+    recs, bad = records.mixed_records(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     recs.where(F.col("side") == "left").select("name", "id").write.mode(_mode(overwrite)).parquet(factories_out)
     recs.where(F.col("side") == "right").select("id", "name").write.mode(_mode(overwrite)).parquet(addresses_out)
 
 
 def grandparent_job(
-    lines: DataFrame,
+    lines: Input,
     out: str,
     on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
+    fmt: str = "text",
     rows_a_task: int = ROWS_A_TASK,
 ) -> DataFrame:
     """Write tab-separated (grandchild, grandparent) files, one header line per part file."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    table, bad = records.edge_table(lines, on_error)
+    table, bad = records.edge_table(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     pairs = saved(graph.grandparents(table.select("child", "parent"), rows_a_task), "pairs")
     write_tsv_with_header(pairs, out, ["grandchild", "grandparent"], overwrite)
@@ -221,16 +250,18 @@ def grandparent_job(
 
 
 def factory_address_job(
-    lines: DataFrame,
+    lines: Input,
     out: str,
     on_error: str = "fail",
     quarantine_path: str | None = None,
     overwrite: bool = False,
+    fmt: str = "text",
     rows_a_task: int = ROWS_A_TASK,
 ) -> DataFrame:
     """Write tab-separated (factoryname, addressname) files, one header line per part file."""
+    lines = _lines(lines, fmt)
     _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
-    recs, bad = records.mixed_records(lines, on_error)
+    recs, bad = records.mixed_records(lines, on_error, stored=True)
     _quarantine(bad, on_error, quarantine_path, overwrite)
     pairs = saved(joins.factory_address_pairs(recs, rows_a_task), "pairs")
     write_tsv_with_header(pairs, out, ["factoryname", "addressname"], overwrite)

@@ -17,7 +17,7 @@ from textmill.operators import files as file_ops
 from textmill.operators import graph, joins, numbers, records, sketches, words
 from textmill.operators import lines as line_ops
 from textmill.plans import jobs
-from textmill.plans.workspace import fresh_dir
+from textmill.plans.workspace import fresh_dir, saved
 from textmill.sources.sinks import read_tsv
 from textmill.sources.tables import LINE_COLUMNS, read_lines, read_table
 
@@ -31,7 +31,7 @@ def _mixed(spark: SparkSession, folder: str, columns=LINE_COLUMNS) -> DataFrame:
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
-    return records.parsed_edges(_lines(spark, folder, "edge_lines", columns=("line",)))
+    return saved(records.parsed_edges(_lines(spark, folder, "edge_lines", columns=("line",))), "parsed-edges")
 
 
 def _values(spark: SparkSession, folder: str) -> DataFrame:

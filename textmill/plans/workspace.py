@@ -47,15 +47,17 @@ def checkpointed_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     return out, int(seen.get["rows"])
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, parts: list[str] | None = None) -> DataFrame:
     """``df`` written once as Parquet below the shared folder and read back.
 
     Like :func:`checkpointed` it cuts the lineage, but later reads take only
-    the columns they use, and rows lie in the written order.
+    the columns they use, and rows lie in the written order. Rows with different
+    values in the columns ``parts`` lie in folders of their own, so later reads
+    can leave some out.
     """
     spark = df.sparkSession
     folder = fresh_dir(spark, name)
-    df.write.parquet(folder)
+    df.write.partitionBy(*parts or ()).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
