@@ -374,3 +374,30 @@ def test_jobs_take_several_folders_of_text(spark, scratch):
     jobs.edge_table_job(folders[0], f"{scratch}/edges", "drop", f"{scratch}/bad")
     assert [(r["child"], r["parent"]) for r in spark.read.parquet(f"{scratch}/edges").collect()] == [("b", "a")]
     assert [r["line"] for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["x"]
+
+
+def test_a_file_lands_in_pieces(spark, scratch):
+    os.makedirs(local(scratch))
+    data = os.urandom(100_000) + b"\r\n\x00" * 7
+    for name, content in (("some", data), ("even", data[:40_960]), ("none", b"")):
+        with open(f"{local(scratch)}/{name}", "wb") as f:
+            f.write(content)
+        manifest = jobs.large_file_upload_job(spark, f"{scratch}/{name}", f"{scratch}/landed-{name}", 4096).orderBy("piece")
+        pieces = [content[i : i + 4096] for i in range(0, len(content), 4096)]
+        assert [tuple(r) for r in manifest.collect()] == [(i, i * 4096, len(p), hashlib.sha256(p).hexdigest()) for i, p in enumerate(pieces)]
+        landed = spark.read.parquet(f"{scratch}/landed-{name}").orderBy("piece").collect()
+        assert b"".join(r["content"] for r in landed) == content
+    with pytest.raises(FileExistsError):
+        jobs.large_file_upload_job(spark, f"{scratch}/some", f"{scratch}/landed-some")
+    with pytest.raises(FileNotFoundError):
+        jobs.large_file_upload_job(spark, f"{scratch}/missing", f"{scratch}/landed")
+
+
+def test_dated_records_are_one_however_written(spark, scratch):
+    same = ["2026-2-5 a", "2026-02-05  a ", "\ufeff 2026-2-5\ta\r", "2026-2-05 a\r \r"]
+    bad = ["2026-2-30 a", "2026-2-5 a b", "0000-1-1 a", "2026-2-5", "26-2-5 a", "2026-2-5 a\n", "", None, "٢٠٢٦-2-5 a"]
+    rows = jobs.dated_records_job(lines(spark, *same, "2026-2-5 A", "0001-1-1 x", *bad), f"{scratch}/out", "drop", f"{scratch}/bad")
+    assert sorted((str(r["record_date"]), r["code"], r["n_lines"]) for r in rows.collect()) == [("0001-01-01", "x", 1), ("2026-02-05", "A", 1), ("2026-02-05", "a", 4)]
+    assert {r["line"] for r in spark.read.parquet(f"{scratch}/bad").collect()} == set(bad)
+    with pytest.raises(Exception, match="malformed line"):
+        jobs.dated_records_job(lines(spark, *bad), f"{scratch}/other")

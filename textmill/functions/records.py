@@ -31,6 +31,9 @@ TRAILING_ID = r"(?s)\A[ \t]*+(.*[^ \t])[ \t]++([0-9]++)[ \t]*\z"
 JOIN_HEADER_MARKERS = ("factoryname", "addressID")
 
 # First field that marks an edge header line.
+#: A date, blanks and a code, with an optional byte-order mark before and carriage returns behind.
+DATED = r"\A(\x{FEFF}?)[ \t]*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ \t]+([^ \t\r\n]+)[ \t\r]*\z"
+
 EDGE_HEADER_FIELD = "child"
 
 
@@ -75,3 +78,10 @@ def is_address_shape(line: Column | str) -> Column:
 def is_factory_shape(line: Column | str) -> Column:
     c = _col(line)
     return c.isNotNull() & c.rlike(TRAILING_ID)
+
+
+def parse_dated(line: str = "line") -> tuple[Column, Column]:
+    """The date and the code of a line; the date is null unless the line fits and the day exists."""
+    part = lambda i: F.regexp_extract(line, DATED, i)
+    date = F.when(F.col(line).rlike(DATED) & (part(2) > "0000"), F.concat_ws("-", part(2), part(3), part(4)))
+    return date.try_cast("date"), part(5)

@@ -23,6 +23,7 @@ from textmill.functions.records import (
     is_address_shape,
     is_edge_header,
     is_factory_shape,
+    parse_dated,
     parse_int32,
 )
 from textmill.plans.workspace import saved
@@ -102,6 +103,16 @@ def malformed_integer_lines(lines: DataFrame) -> DataFrame:
     return _quarantine(with_int_value(lines), F.col("value").isNull())
 
 
+# Dates and codes -------------------------------------------------------------
+
+
+def dated_table(lines: DataFrame, on_error: str = "drop", stored: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(record_date, code) for lines of a calendar day and a code, repeats kept, and the quarantine of the others."""
+    date, code = parse_dated()
+    parsed, date = lines.select("*", date.alias("record_date"), code.alias("code")), F.col("record_date")
+    return _split(parsed, date.isNotNull(), date.isNull(), ["record_date", "code"], on_error, stored)
+
+
 # Edges ----------------------------------------------------------------------
 
 

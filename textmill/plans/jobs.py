@@ -230,6 +230,24 @@ def split_mixed_records_job(
     recs.where(F.col("side") == "right").select("id", "name").write.mode(_mode(overwrite)).parquet(addresses_out)
 
 
+def dated_records_job(
+    lines: Input, out: str, on_error: str = "fail", quarantine_path: str | None = None, overwrite: bool = False, fmt: str = "text"
+) -> DataFrame:
+    """Write (record_date, code, n_lines), each record of a date and a code once, as a Parquet table laid out by date.
+
+    ``n_lines`` is the number of lines that state the record, however they are
+    written. Returns the table.
+    """
+    lines = _lines(lines, fmt)
+    _check_folders(lines.sparkSession, [out], overwrite, on_error, quarantine_path)
+    table, bad = records.dated_table(lines, on_error, stored=True)
+    _quarantine(bad, on_error, quarantine_path, overwrite)
+    counts = table.groupBy("record_date", "code").agg(F.count(F.lit(1)).alias("n_lines"))
+    # Few files for each date, unless a date has many records.
+    counts.hint("rebalance", "record_date").write.mode(_mode(overwrite)).partitionBy("record_date").parquet(out)
+    return lines.sparkSession.read.schema("record_date date, code string, n_lines long").parquet(out).select("record_date", "code", "n_lines")
+
+
 def grandparent_job(
     lines: Input,
     out: str,
@@ -283,6 +301,21 @@ def file_upload_job(spark: SparkSession, src: str, dest: str, overwrite: bool =
     return manifest(spark.read.parquet(dest))
 
 
+def large_file_upload_job(spark: SparkSession, src: str, dest: str, piece_bytes: int = 64 << 20, overwrite: bool = False) -> DataFrame:
+    """Land one file of any size byte for byte as a Parquet table of pieces at ``dest``.
+
+    The table holds (piece, start, content). The manifest returned, (piece,
+    start, n_bytes, digest), is computed from it and so describes what was
+    written; the pieces in order of their number are the file.
+    """
+    from textmill.sources.pieces import file_pieces
+
+    _check_folders(spark, [dest], overwrite)
+    file_pieces(spark, src, piece_bytes).write.mode(_mode(overwrite)).parquet(dest)
+    landed = spark.read.parquet(dest)
+    return landed.select("piece", "start", F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("digest"))
+
+
 def landed_word_count_job(files: DataFrame, out: str, rejects_out: str, overwrite: bool = False) -> None:
     """Write (word, n) over the text of landed files, and (path, reason) of the files that are not text, as Parquet."""
     from textmill.operators.files import landed_word_count

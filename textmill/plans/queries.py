@@ -93,6 +93,11 @@ def dedup_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.dedup_lines_job(_lines(spark, folder, "dated_lines", columns=("line",)), out)
 
 
+def dated_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    out, bad = fresh_dir(spark, "dated_records_job"), fresh_dir(spark, "dated_records_job-quarantine")
+    return jobs.dated_records_job(_lines(spark, folder, "dated_lines"), out, "drop", bad)
+
+
 def line_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return line_ops.line_occurrences(_lines(spark, folder, "dated_lines", columns=("line",)))
 
