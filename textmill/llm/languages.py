@@ -94,12 +94,12 @@ def learn_profiles(docs: DataFrame, length: int = 400) -> Profiles:
 
     taught = docs.where("text is not null and lang is not null").select("text", "lang")
     counts = taught.mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    top = counts.withColumn("place", place).where(F.col("place") < length).toPandas()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= length).toPandas()
     languages = sorted(top["lang"].unique())
     grams = np.unique(top["gram"].to_numpy(np.int64))
     places = np.full((len(grams), len(languages)), -1)
-    places[np.searchsorted(grams, top["gram"]), np.searchsorted(languages, top["lang"])] = top["place"]
+    places[np.searchsorted(grams, top["gram"]), np.searchsorted(languages, top["lang"])] = top["rank"] - 1
     return Profiles(languages, grams, places, length)
 
 

@@ -192,9 +192,13 @@ def fit_quality(
     judged = measured.select("doc_id", "s").where(~rules.base_failed(F.col("s")))
     rows = saved(judged.join(known, "doc_id"), "labelled-statistics")
     by_hash = F.xxhash64("doc_id")
+    sizes = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     taken = {}
     for label, most in ((1, round(sample * (1 - bad_share))), (0, round(sample * bad_share))):
-        picked = rows.where(F.col("quality") == label).orderBy(by_hash, "s").limit(most).select("s.*").toPandas()
+        # Every task sends its first rows to the driver: leave out all hashes but the lowest, about twice the rows wanted.
+        share = min(1.0, (2 * most + 100) / max(sizes.get(label, 0), 1))
+        low = rows.where((F.col("quality") == label) & (by_hash.cast("double") <= (share - 0.5) * 2.0**64))
+        picked = low.orderBy(by_hash, "s").limit(most).select("s.*").toPandas()
         taken[label] = picked.to_numpy(np.int64).reshape(-1, len(STATISTICS))
     good, bad = taken[1], taken[0]
     if not len(good):

@@ -55,6 +55,12 @@ def meeting(parts: list[Span], others: list[Span], reach: int = REACH) -> list[S
     return [p for p in parts if bisect_right(starts, p[2] + reach) > bisect_left(ends, p[1] - reach)]
 
 
+def apart(parts: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``parts`` that overlap none of ``others``."""
+    overlapping = set(meeting(parts, others, -1))
+    return [p for p in parts if p not in overlapping]
+
+
 def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span]:
     """Weak parts that stand in one scope with the parts that make them usable.
 
@@ -63,11 +69,9 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
     identifiers, assigned values and hex runs as secrets. A weak part that
     overlaps a strong span is left out, being reported already.
     """
-    taken = lambda spans: [s for s in spans if not meeting([s], strong, -1)] if strong else spans
-    ids = taken([("identifier", *m.span()) for m in IDENTIFIER.finditer(text)])
-    ends = taken([("endpoint", *m.span()) for m in ENDPOINT.finditer(text)])
-    keys = [("secret", *m.span()) for m in OPAQUE.finditer(text) if _is_mixed(m[0])]
-    keys = [k for k in taken(keys) if not meeting([k], ends, -1)]
+    ids = apart([("identifier", *m.span()) for m in IDENTIFIER.finditer(text)], strong)
+    ends = apart([("endpoint", *m.span()) for m in ENDPOINT.finditer(text)], strong)
+    keys = apart([("secret", *m.span()) for m in OPAQUE.finditer(text) if _is_mixed(m[0])], strong + ends)
     all_ids = ids + [s for s in strong if s[0] == "access"]
     all_keys = keys + [s for s in strong if s[0] != "access"]
     return meeting(keys, all_ids + ends, reach) + meeting(ids, all_keys, reach) + meeting(ends, all_keys, reach)
