@@ -9,6 +9,8 @@ other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,18 @@ def checkpointed_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     return out, int(seen.get["rows"])
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark removes a query's shuffle files when the query ends, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame, name: str, parts: list[str] | None = None) -> DataFrame:
     """``df`` written once as Parquet below the shared folder and read back.
 
@@ -57,7 +71,8 @@ def saved(df: DataFrame, name: str, parts: list[str] | None = None) -> DataFrame
     """
     spark = df.sparkSession
     folder = fresh_dir(spark, name)
-    df.write.partitionBy(*parts or ()).parquet(folder)
+    with _shuffles_removed(spark):
+        df.write.partitionBy(*parts or ()).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
