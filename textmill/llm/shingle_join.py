@@ -106,14 +106,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rows = saved(rows.withColumn("item", F.monotonically_increasing_id()), "texts")
     items = rows.where("words is not null").groupBy("words").agg(F.min("item").alias("item"), F.min("doc_id").alias("first"))
     items = saved(items, "different-texts")
-    texts = rows.join(items.select("item"), "item", "left_semi").select("item", "text")
+    texts = rows.where("words is not null").select("item", "text")
 
     def counted(batch: pa.RecordBatch) -> np.ndarray:
         hashes = [np.unique(shingle_hashes(t.as_py(), words)) for t in batch.column(0)]
         return np.bincount(_slot(np.concatenate(hashes)), minlength=SLOTS)
 
     counts = summed(texts.select("text"), counted)
-    prefixes = saved(_prefixes(texts, words, counts, percent), "prefixes")
+    # Copies of a text count above, but only the first one is an item.
+    prefixes = saved(_prefixes(texts, words, counts, percent).join(items.select("item"), "item", "left_semi"), "prefixes")
     index = repeated_keys(prefixes.select(F.posexplode("keys").alias("place", "key"), "item").select("key", "item", "place"))
     sketch = F.concat(F.array("size", F.col("place").cast("long")), "spread").alias("sketch")
     index = index.join(prefixes.drop("keys"), "item").select("key", "item", sketch)
