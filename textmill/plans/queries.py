@@ -31,7 +31,12 @@ def _mixed(spark: SparkSession, folder: str, columns=LINE_COLUMNS) -> DataFrame:
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
-    return saved(records.parsed_edges(_lines(spark, folder, "edge_lines", columns=("line",))), "parsed-edges")
+    return records.parsed_edges(_lines(spark, folder, "edge_lines", columns=("line",)))
+
+
+def _stored_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges, parsed once for queries that read them several times."""
+    return saved(_edges(spark, folder), "parsed-edges")
 
 
 def _values(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,15 +204,15 @@ def related_parents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grandparent_path_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.grandparent_path_counts(_edges(spark, folder))
+    return graph.grandparent_path_counts(_stored_edges(spark, folder))
 
 
 def distinct_grandparent_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.distinct_grandparent_pairs(_edges(spark, folder))
+    return graph.distinct_grandparent_pairs(_stored_edges(spark, folder))
 
 
 def great_grandparent_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.great_grandparents(_edges(spark, folder))
+    return graph.great_grandparents(_stored_edges(spark, folder))
 
 
 def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +220,7 @@ def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_ancestors(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.all_ancestors(_edges(spark, folder))
+    return graph.all_ancestors(_stored_edges(spark, folder))
 
 
 # Factories and addresses ------------------------------------------------------
