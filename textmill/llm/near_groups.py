@@ -228,12 +228,27 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return blocks.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("parts", "own", "other")
 
 
+def _one_key_each(rows: DataFrame) -> DataFrame:
+    """The ``rows`` (key, a, sketch, ...) without keys that hold the same items as another one.
+
+    Items that have much in common meet below many keys; one of them is enough.
+    Of such keys that with the least sketches stays.
+    """
+    hashes = [F.xxhash64("a"), F.xxhash64("a", F.lit(1))]
+    halves = [half for h in hashes for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    same = [f"same_{i}" for i in range(len(halves))]
+    keys = rows.groupBy("key").agg(F.count(F.lit(1)).alias("items"), F.min_by("sketch", "a").alias("least"), *(F.sum(h).alias(s) for h, s in zip(halves, same, strict=True)))
+    return rows.join(keys.groupBy("items", *same).agg(F.min_by("key", "least").alias("key")).select("key"), "key", "left_semi")
+
+
 def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -> DataFrame:
     """(node, component) of every item with a similar one, linked through any number of similar items.
 
     ``index`` has the columns key and item, both long, and sketch, with a row
     for each key of an item. ``close`` compares sketches; items are similar if
-    they are close and, where ``exact`` is given, similar by that too.
+    they are close and, where ``exact`` is given, similar by that too. An item's
+    sketches may differ by key if those of its first key in common with a
+    similar item are close to each other and the least of all they share.
     """
     laid = index.select("key", "item", "sketch").repartitionByRange("key", "item").sortWithinPartitions("key", "item")
     found = saved(laid.mapInArrow(_stars(close), f"key long, a long, b long, sketch {dict(index.dtypes)['sketch']}, open boolean"), "stars")
@@ -254,6 +269,7 @@ def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -
         links = saved(links, "similar-pairs")
     groups = connected_components(links)
 
+    left = _one_key_each(saved(left, "open-keys"))
     joined = left.join(groups, left["a"] == groups["node"], "left").withColumn("component", F.coalesce("component", "a")).drop("node")
     joined = saved(joined, "unsettled")
     several = joined.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
@@ -263,7 +279,7 @@ def similar_groups(index: DataFrame, close: Close, exact: Exact | None = None) -
     rows = joined.join(several, "key")
     if exact:  # texts are moved only for items that may still find a similar one
         partners = saved(_per_block(_in_blocks(rows), _with_partner(close), ("key", "a")).distinct(), "partners")
-        rows = rows.join(partners, ["key", "a"], "left_semi")
+        rows = _one_key_each(saved(rows.join(partners, ["key", "a"], "left_semi"), "partner-rows"))
         texts = exact.texts.join(saved(partners.select(F.col("a").alias("item")).distinct(), "partner-items"), "item", "left_semi")
         rows = rows.join(saved(texts, "partner-texts").withColumnRenamed("item", "a"), "a")
     across = saved(_per_block(_in_blocks(rows), _across(close, exact and exact.among), ("x", "y")), "group-links")

@@ -29,7 +29,7 @@ from textmill.plans.workspace import saved
 #: Shingles are counted in so many slots, by hash. The count only orders them, so shared slots cost time, not links.
 SLOTS = 1 << 18
 #: Classes of shingles by which two sets are compared before their members are.
-CLASSES = 1 << 10
+CLASSES = 1 << 8
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -68,23 +68,27 @@ def _prefixes(texts: DataFrame, words: int, counts: np.ndarray, percent: int) ->
 def _may_share_enough(percent: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Filter by sketches: a set's size, the place of the key in it, and how its members spread over classes.
 
-    What two sets have from where they meet on has to be enough. A class that
-    only one of them counts as odd holds a member that they do not share.
+    What two sets have from where they meet on has to be enough. By how much
+    their counts of a class differ, so many of its members they do not share.
     """
 
     def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        both = a[..., 0] + b[..., 0]
-        left = np.minimum(a[..., 0] - a[..., 1], b[..., 0] - b[..., 1])
-        apart = np.bitwise_count((a[..., 2:] ^ b[..., 2:]).view(np.uint64)).sum(-1, dtype=np.int64)
-        return ((100 + percent) * left >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both)
+        both = a[:, 0] + b[..., 0]
+        left = np.minimum(a[:, 0] - a[:, 1], b[..., 0] - b[..., 1])
+        found = (100 + percent) * left >= percent * both
+        at = np.flatnonzero(found)
+        more = a[at, 2:].view(np.uint8) - (b[at, 2:] if b.ndim > 1 else b[2:]).view(np.uint8)
+        apart = np.minimum(more, -more).sum(-1, dtype=np.int64)  # counts are known up to multiples of 256
+        found[at] = (100 + percent) * (both[at] - apart) >= 2 * percent * both[at]
+        return found
 
     return close
 
 
 def _spread(shingles: np.ndarray) -> np.ndarray:
-    """A bit for each class of shingles that tells whether the set has an odd number of members in it."""
-    odd = np.bincount(((shingles >> np.uint64(32)) % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    """The last byte of the number of members in each class of shingles."""
+    members = np.bincount(((shingles >> np.uint64(32)) % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+    return members.astype(np.uint8).view(np.int64)
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
