@@ -257,6 +257,22 @@ def test_text_scan_reads_each_edge_name_once(spark, scratch):
     assert got == Counter({(p, d.decode().strip()): 1 for p, d in files.items()})
 
 
+def test_a_small_batch_rewrites_only_its_buckets_of_the_totals(spark, scratch):
+    from textmill.plans import increments
+
+    table = scratch + "/totals"
+    places = lambda: {r["bucket"]: r["folder"] for r in increments.newest_version(spark, table).where("folder is not null").collect()}
+    many = [f"w{i}" for i in range(300)]
+    increments.merge_word_counts(spark, table, lines(spark, " ".join(many)), "1", buckets=16)
+    before = places()
+    totals = increments.merge_word_counts(spark, table, lines(spark, "w7 w7 w7"), "2")
+    after = places()
+    assert len(before) == len(after) == 16
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert {r["word"]: r["n"] for r in totals.collect()} == dict.fromkeys(many, 1) | {"w7": 4}
+    assert increments.merge_word_counts(spark, table, lines(spark, None, ""), "3").count() == 300
+
+
 def test_incremental_tables_retry_safely(spark, scratch):
     from textmill.operators.words import merge_counts
     from textmill.plans import increments
@@ -269,7 +285,7 @@ def test_incremental_tables_retry_safely(spark, scratch):
     again = increments.merge_word_counts(spark, table, second, "2")
     assert sorted(tuple(r) for r in again.collect()) == [("a", 2), ("b", 2), ("c", 1)]
     # A version that a failed attempt left without its marker is neither read nor written over.
-    spark.createDataFrame([("a", 99, None)], "word string, n long, batch_id string").write.parquet(f"{table}/version=3")
+    spark.createDataFrame([(0, 1, "totals/none", None)], increments.VERSION_SCHEMA).write.parquet(f"{table}/version=3")
     os.remove(f"{local(table)}/version=3/_SUCCESS")
     third = increments.merge_word_counts(spark, table, first, "3")
     assert sorted(tuple(r) for r in third.collect()) == [("a", 4), ("b", 3), ("c", 1)]

@@ -1,7 +1,9 @@
 """Tables kept up to date batch by batch, where a retried batch changes nothing.
 
-Running word totals hold one row per word. Each batch makes a new version of
-them, which also names the batches it counts.
+Running word totals hold one row per word, in buckets by the word's hash. Each
+batch makes a new version, a short list of where each bucket lies and of the
+batches counted. Only buckets with words of the batch are written anew; the
+others stay where earlier versions put them.
 
 Distinct lines are a folder of ``batch_id=<id>`` sub-folders, one per applied
 batch. Applying a batch writes its own sub-folder (overwriting any half-written
@@ -11,15 +13,21 @@ sub-folder is complete is skipped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import words
 from textmill.operators.words import distinct_line_values
 from textmill.plans.versions import newest_version, write_version
+from textmill.plans.workspace import saved
 
 BATCH = "batch_id"
 
+#: A version of running totals: the folder of each bucket, and the batches counted.
+VERSION_SCHEMA = f"bucket int, buckets int, folder string, {BATCH} string"
+
 
 def _batch_folder(table: str, batch_id: str) -> str:
     return f"{table.rstrip('/')}/{BATCH}={batch_id}"
@@ -49,31 +57,61 @@ def _other_batches(spark: SparkSession, table: str, batch_id: str) -> DataFrame
 # Running word totals ------------------------------------------------------------
 
 
-def merge_word_counts(spark: SparkSession, table: str, batch_lines: DataFrame, batch_id: str) -> DataFrame:
+def merge_word_counts(spark: SparkSession, table: str, batch_lines: DataFrame, batch_id: str, buckets: int = 256) -> DataFrame:
     """Add the word counts of ``batch_lines`` to the totals table; returns the new totals.
 
     A batch already applied is not counted again. Only one batch at a time may
-    be merged into a table.
+    be merged into a table. ``buckets`` counts for a new table, which keeps that
+    number: a small batch rewrites as many buckets as it has different words.
     """
-    counts = words.word_count(batch_lines)
-    applied = spark.createDataFrame([(str(batch_id),)], f"{BATCH} string")
     last = newest_version(spark, table)
-    if last is not None:
-        earlier = last.where(F.col(BATCH).isNotNull()).select(BATCH)
-        if not earlier.where(F.col(BATCH) == str(batch_id)).isEmpty():
-            return read_word_totals(spark, table)
-        counts = words.merge_counts(read_word_totals(spark, table), counts)
-        applied = earlier.unionByName(applied)
-    write_version(counts.unionByName(applied, allowMissingColumns=True), table)
+    if last is None or last.where(F.col(BATCH) == str(batch_id)).isEmpty():
+        update_word_totals(spark, table, words.word_count(batch_lines), str(batch_id), last, buckets)
     return read_word_totals(spark, table)
 
 
+def update_word_totals(
+    spark: SparkSession, table: str, counts: DataFrame, batch_id: str | None, last: DataFrame | None, buckets: int = 256, replace: bool = False
+) -> None:
+    """Make a version of the totals that follows ``last`` (None: starts anew) and includes ``counts`` (word, n).
+
+    The version names ``batch_id`` as counted, unless it is None.
+    Counts are added to those of the same word, or with ``replace`` take their place.
+    """
+    version = last.collect() if last is not None else []  # a row for each bucket and batch
+    lie_at = {row["bucket"]: row for row in version if row["folder"]}
+    buckets = next((row["buckets"] for row in version), buckets)
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")
+    counts = saved(counts.select("word", F.col("n").cast("long").alias("n"), bucket), "batch-counts")
+    touched = {row["bucket"] for row in counts.select("bucket").distinct().collect()}
+    if touched:
+        held = _totals_in(spark, table, [row["folder"] for b, row in lie_at.items() if b in touched])
+        if replace:
+            merged = held.join(counts, "word", "left_anti").unionByName(counts.select("word", "n"))
+        else:
+            merged = words.merge_counts(held, counts.select("word", "n"))
+        folder = f"totals/{uuid.uuid4().hex}"
+        merged.select("word", "n", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{table}/{folder}")
+        lie_at |= {b: (b, buckets, f"{folder}/bucket={b}", None) for b in touched}
+    applied = [row for row in version if row[BATCH] is not None]
+    if batch_id is not None:
+        applied.append((None, buckets, None, batch_id))
+    rows = [*lie_at.values(), *applied]
+    write_version(spark.createDataFrame([tuple(row) for row in rows], VERSION_SCHEMA).coalesce(1), table)
+
+
+def _totals_in(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], "word string, n long")
+    return spark.read.schema("word string, n long").parquet(*(f"{table}/{folder}" for folder in folders))
+
+
 def read_word_totals(spark: SparkSession, table: str) -> DataFrame:
     """(word, n): the totals over every applied batch."""
-    totals = newest_version(spark, table)
-    if totals is None:
+    version = newest_version(spark, table)
+    if version is None:
         raise FileNotFoundError(f"no word totals in {table}")
-    return totals.where(F.col(BATCH).isNull()).select("word", "n")
+    return _totals_in(spark, table, [row["folder"] for row in version.where("folder is not null").select("folder").collect()])
 
 
 # Distinct lines -----------------------------------------------------------------

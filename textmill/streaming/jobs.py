@@ -18,7 +18,8 @@ from textmill.functions.text import token
 from textmill.operators import records
 from textmill.operators.files import manifest
 from textmill.operators.skew import HotKeys, salted_join
-from textmill.plans.versions import newest_version, write_version
+from textmill.plans.increments import read_word_totals, update_word_totals
+from textmill.plans.versions import newest_version
 from textmill.plans.workspace import qualified
 from textmill.sources.files import relative_path
 from textmill.streaming import landing
@@ -71,9 +72,10 @@ def start_word_count(
 ) -> StreamingQuery:
     """Running word counts kept in the checkpoint's state store.
 
-    Each micro-batch publishes one row per word as a new version of ``table``; a
-    retried batch publishes the same rows again. :func:`read_word_counts` gives
-    the current totals.
+    Each micro-batch publishes the new counts of its words as a new version of
+    ``table``, which rewrites only the buckets that hold them; a retried batch
+    publishes the same counts again. The first batch of a new checkpoint starts
+    the totals anew. :func:`read_word_counts` gives the current totals.
     """
     counts = (
         line_stream(spark, source)
@@ -83,16 +85,18 @@ def start_word_count(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select("word", "n"), table)
+        last = newest_version(spark, table) if batch_id else None
+        update_word_totals(spark, table, batch, None, last, replace=True)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     """(word, n): the totals after the last complete micro-batch."""
-    counts = newest_version(spark, table)
-    return spark.createDataFrame([], "word string, n long") if counts is None else counts
+    if newest_version(spark, table) is None:
+        return spark.createDataFrame([], "word string, n long")
+    return read_word_totals(spark, table)
 
 
 # Distinct lines ---------------------------------------------------------------
