@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.near_groups import Exact, in_common, least_ids, repeated_keys, similar_groups
-from textmill.llm.simhash import shingle_hashes
+from textmill.llm.suffix_tree import BASE, word_hashes
 from textmill.llm.vectors import summed
 from textmill.plans.workspace import saved
 
@@ -36,9 +36,19 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(SLOTS)).astype(np.int64)
 
 
+def _shingles(text: str | None, words: int) -> np.ndarray:
+    """The set of a text's runs of words, as sorted hashes made of those of their words."""
+    own = word_hashes(text)
+    length = min(words, len(own))
+    runs = np.zeros(len(own) - length + 1 if length else 0, np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(BASE) + own[i : i + len(runs)]
+    return np.unique(runs)
+
+
 @lru_cache(256)  # pairs come sorted by one of their texts
 def _set_of(text: str, words: int) -> np.ndarray:
-    return np.unique(shingle_hashes(text, words))
+    return _shingles(text, words)
 
 
 def _words_key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,7 +67,7 @@ def _prefixes(texts: DataFrame, words: int, counts: np.ndarray, percent: int) ->
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [np.unique(shingle_hashes(t.as_py(), words)) for t in batch.column(1)]
+            own = [_shingles(t.as_py(), words) for t in batch.column(1)]
             lists = [pa.array([of(x) for x in own], pa.list_(pa.int64())) for of in (rarest, _spread)]
             sizes = pa.array([len(x) for x in own], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), lists[0], sizes, lists[1]], ["item", "keys", "size", "spread"])
@@ -113,7 +123,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = rows.where("words is not null").select("item", "text")
 
     def counted(batch: pa.RecordBatch) -> np.ndarray:
-        hashes = [np.unique(shingle_hashes(t.as_py(), words)) for t in batch.column(0)]
+        hashes = [_shingles(t.as_py(), words) for t in batch.column(0)]
         return np.bincount(_slot(np.concatenate(hashes)), minlength=SLOTS)
 
     counts = summed(texts.select("text"), counted)
@@ -124,7 +134,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     index = index.join(prefixes.drop("keys"), "item").select("key", "item", sketch)
 
     def among(block: list[str]) -> Callable[[int, np.ndarray], np.ndarray]:
-        own = [np.unique(shingle_hashes(t, words)) for t in block]
+        own = [_shingles(t, words) for t in block]
         return lambda i, others: np.array([_similar(own[i], own[j], percent) for j in others], bool)
 
     groups = similar_groups(index, _may_share_enough(percent), Exact(texts, lambda a, b: _similar(_set_of(a, words), _set_of(b, words), percent), among))

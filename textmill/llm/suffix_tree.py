@@ -60,6 +60,14 @@ class _Hashes(dict):
         return found
 
 
+_known = _Hashes()
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hash of each lower-case word of a text; tasks remember those of frequent words."""
+    return np.array([*map(_known.__getitem__, (text or "").encode().lower().split())], np.uint64)
+
+
 def _as_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The last column's texts as the hashes of their lower-case words and of the end."""
     hashes = _Hashes()
