@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textmill.operators import files as file_ops
 from textmill.operators import sketches
 from textmill.plans import jobs
-from textmill.sources.files import read_files, text_scan
+from textmill.sources.files import list_files, read_files, text_scan
 from textmill.sources.sinks import write_tsv
 
 LINE_SCHEMA = "path string, line_no bigint, line string, arrived_at timestamp"
@@ -57,6 +57,23 @@ def test_read_files_lands_every_file_byte_for_byte(spark, scratch):
     assert got == SAMPLE_FILES
 
 
+def test_landed_times_are_exact(spark, scratch):
+    make_files(scratch, {"/a": b"1", "/sub/b": b""})
+    for rel, ns in (("/a", 1_767_225_600_123_456_000), ("/sub/b", 1_000)):
+        os.utime(local(scratch) + rel, ns=(ns, ns))
+    got = read_files(spark, scratch).selectExpr("path", "unix_micros(modified_at) us").collect()
+    assert {r["path"]: r["us"] for r in got} == {"/a": 1_767_225_600_123_456, "/sub/b": 1}
+
+
+def test_a_deep_tree_below_one_folder_is_listed_by_several_tasks(spark, scratch):
+    files = {f"/top/{i}/{j}/{k}.txt": b"x" * k for i in range(4) for j in range(3) for k in range(3)}
+    make_files(scratch, files)
+    for entries, several in ((5, True), (10_000, False)):
+        listing = list_files(spark, scratch, entries)
+        assert {r["path"]: r["n_bytes"] for r in listing.collect()} == {p: len(d) for p, d in files.items()}
+        assert (listing.select(F.spark_partition_id()).distinct().count() > 2) == several
+
+
 def test_file_upload_manifest_and_refusal(spark, scratch):
     src, dest = scratch + "/src", scratch + "/dest"
     make_files(src, SAMPLE_FILES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators import graph, joins, words
 from textmill.operators.skew import HotKeys, balanced_join, key_grids, salted_join, side_key_counts
+from textmill.plans.workspace import PlacedTable
 
 
 def edges(spark, pairs):
@@ -156,3 +157,21 @@ def test_next_words_and_keywords(spark):
     assert shares == {("a", "a"): (2, 0.5), ("a", "b"): (2, 0.5), ("c", "c"): (1, 1.0)}
     keys = [(r["path"], r["pos"], r["word"], r["n"], r["score"]) for r in words.file_keywords(table, 2).orderBy("path", "pos").collect()]
     assert keys == [("p", 1, "a", 3, 0.0), ("p", 2, "b", 1, 0.0), ("q", 1, "c", 2, 1.386294), ("q", 2, "a", 1, 0.0)]
+
+
+def test_a_round_of_the_ancestor_search_moves_only_new_candidates(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        step = PlacedTable(spark, ["child"], "steps").add(edges(spark, SAMPLE).distinct())
+        found = PlacedTable(spark, ["name", "ancestor"], "ancestors")
+        first = found.add(step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")))
+        second = graph._next_ancestors(first.where("depth = 1"), step, first, graph.ROWS_A_TASK).withColumn("depth", F.lit(2))
+        pairs = found.add(second)
+        third = graph._next_ancestors(pairs.where("depth = 2"), step, pairs, graph.ROWS_A_TASK)
+        plan = third._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle brings the newest pairs to the edges, one the candidates to the known pairs.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Bucketed: true") == 2
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("textmill_")]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from textmill.sources.files import list_files
 from textmill.streaming import jobs
+from textmill.streaming.landing import LandingStreamReader
 
 
 def local(folder: str) -> str:
@@ -34,6 +36,7 @@ def test_file_ingest_takes_each_file_once_across_restarts(spark, scratch):
     jobs.run_to_end(jobs.start_file_ingest(spark, src, dest, ckpt))
     # A file that lands after newer ones but keeps an older modification time.
     put(src, "/old/d.txt", b"dee", t - 3600)
+    put(src, "/old/.none", b"", t - 3600.000001)
     jobs.run_to_end(jobs.start_file_ingest(spark, src, dest, ckpt))
     jobs.run_to_end(jobs.start_file_ingest(spark, src, dest, ckpt))
     got = Counter((r["path"], bytes(r["content"])) for r in spark.read.parquet(dest).collect())
@@ -44,8 +47,24 @@ def test_file_ingest_takes_each_file_once_across_restarts(spark, scratch):
             ("/a.txt", b"ay"): 1,
             ("/sub/c.txt.gz", b"\x1f\x8b not really"): 1,
             ("/old/d.txt", b"dee"): 1,
+            ("/old/.none", b""): 1,
         }
     )
+    times = {r["path"]: r["us"] for r in spark.read.parquet(dest).selectExpr("path", "unix_micros(modified_at) us").collect()}
+    assert times == {r["path"]: r["modified_us"] for r in list_files(spark, src).collect()}
+    assert times["/old/.none"] % 1000
+
+
+def test_landing_takes_up_a_batch_noted_before_a_crash(scratch):
+    put(scratch, "/in/a", b"a", 1.0)
+    options = {"path": scratch + "/in", "log": scratch + "/log"}
+    assert LandingStreamReader(options).latestOffset() == {"batch": 1}
+    # The query never recorded that offset; after its restart there is one more file.
+    put(scratch, "/in/b", b"b", 0.5)
+    reader = LandingStreamReader(options)
+    assert reader.latestOffset() == {"batch": 2} == reader.latestOffset()
+    parts = reader.partitions(reader.initialOffset(), {"batch": 2})
+    assert [row[0] for part in parts for row in reader.read(part)] == ["/a", "/b"]
 
 
 def test_stream_word_count_survives_restarts(spark, scratch):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators.components import connected_components
 from textmill.operators.skew import ROWS_A_TASK, HotKeys, balanced_join, key_grids
-from textmill.plans.workspace import checkpointed_with_count, saved
+from textmill.plans.workspace import PlacedTable, saved
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -63,7 +63,10 @@ def grandparent_path_counts(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) ->
 
     Repeated edges are collapsed to a multiplicity before the join.
     """
-    weighted = edge_multiplicity(edges)
+    return _path_counts(edge_multiplicity(edges), rows_a_task)
+
+
+def _path_counts(weighted: DataFrame, rows_a_task: int) -> DataFrame:
     joined = _two_hop(weighted, ("m",), rows_a_task)
     return joined.groupBy(F.col("a_child").alias("grandchild"), F.col("b_parent").alias("grandparent")).agg(
         F.sum(F.col("a_m") * F.col("b_m")).cast("long").alias("n_paths")
@@ -79,12 +82,12 @@ def distinct_grandparent_pairs(edges: DataFrame, rows_a_task: int = ROWS_A_TASK)
 def great_grandparents(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """(great_grandchild, great_grandparent): one row per path of exactly three edges.
 
-    Edges are collapsed to multiplicities; two-edge path counts are joined with
-    the third edge, and each (pair, number of paths) is expanded back into one
+    Edges are collapsed to multiplicities and placed by child, which both joins
+    use; two-edge path counts are joined with the third edge, and each (pair, number of paths) is expanded back into one
     row per path at the end.
     """
-    weighted = saved(edge_multiplicity(edges), "weighted-edges")
-    two = saved(grandparent_path_counts(edges, rows_a_task), "path-counts")
+    weighted = PlacedTable(edges.sparkSession, ["child"], "weighted-edges").add(edge_multiplicity(edges))
+    two = saved(_path_counts(weighted, rows_a_task), "path-counts")
     two = two.select(F.col("grandchild").alias("g_child"), F.col("grandparent").alias("g_mid"), F.col("n_paths").alias("w"))
     third = weighted.select(F.col("child").alias("c_child"), F.col("parent").alias("c_parent"), F.col("m").alias("c_m"))
     joined = balanced_join(two, third, "g_mid", "c_child", rows_a_task)
@@ -100,24 +103,29 @@ def all_ancestors(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame
     """(name, ancestor, depth): every ancestor reachable by one or more edges, at its shortest distance.
 
     Breadth-first: each round joins the newest pairs with the edges and keeps
-    the pairs not found before. Every round's result is checkpointed, so the
-    lineage stays one round deep and lost executors recompute one round.
-    The loop runs as many rounds as the longest shortest path and stops when a
-    round finds nothing new, which it must since the pairs are finite.
+    the pairs not found before. Edges lie placed by child and found pairs by
+    name and ancestor, so a round moves only its own candidates, however many
+    pairs there are already. Every round is written, so lost executors
+    recompute one round. The loop runs as many rounds as the longest shortest
+    path and stops when a round finds nothing new, which it must since the
+    pairs are finite.
     """
-    step, n_new = checkpointed_with_count(edges.select("child", "parent").distinct())
-    frontier = step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-    rounds = [frontier]
+    spark = edges.sparkSession
+    step = PlacedTable(spark, ["child"], "steps").add(edges.select("child", "parent").distinct())
+    found = PlacedTable(spark, ["name", "ancestor"], "ancestors")
+    pairs = found.add(step.select(F.col("child").alias("name"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth")))
     depth = 1
-    while n_new > 0:
+    while not (newest := pairs.where(F.col("depth") == depth)).isEmpty():
         depth += 1
-        newest = frontier.select("name", F.col("ancestor").alias("via"))
-        nxt = balanced_join(newest, step, "via", "child", rows_a_task).select("name", F.col("parent").alias("ancestor"))
-        known = _union([r.select("name", "ancestor") for r in rounds])
-        nxt = nxt.distinct().join(known, ["name", "ancestor"], "left_anti")
-        frontier, n_new = checkpointed_with_count(nxt.withColumn("depth", F.lit(depth)))
-        rounds.append(frontier)
-    return _union(rounds)
+        pairs = found.add(_next_ancestors(newest, step, pairs, rows_a_task).withColumn("depth", F.lit(depth)))
+    return pairs
+
+
+def _next_ancestors(newest: DataFrame, step: DataFrame, known: DataFrame, rows_a_task: int) -> DataFrame:
+    """(name, ancestor) one step beyond the newest pairs and not known yet."""
+    newest = newest.select("name", F.col("ancestor").alias("via"))
+    further = balanced_join(newest, step, "via", "child", rows_a_task).select("name", F.col("parent").alias("ancestor"))
+    return further.distinct().join(known.select("name", "ancestor"), ["name", "ancestor"], "left_anti")
 
 
 def family_groups(edges: DataFrame) -> DataFrame:
@@ -149,10 +157,3 @@ def related_parents(edges: DataFrame) -> DataFrame:
     shared = children.select("parent_1", "parent_2").distinct().join(side(1), "parent_1").join(side(2), ["parent_2", "ancestor"])
     nearest = shared.groupBy("parent_1", "parent_2").agg(F.min(F.col("depth_1") + F.col("depth_2")).alias("distance"))
     return children.join(nearest, ["parent_1", "parent_2"]).select("child", "parent_1", "parent_2", "distance")
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

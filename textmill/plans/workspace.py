@@ -12,8 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,14 +40,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checkpointed_with_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`checkpointed`, plus the number of rows, observed while the
-    checkpoint is written rather than counted by a second job."""
-    seen = Observation()
-    out = checkpointed(df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return out, int(seen.get["rows"])
-
-
 @contextmanager
 def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Within it, Spark removes a query's shuffle files when the query ends, not when the driver next collects garbage."""
@@ -76,6 +67,33 @@ def saved(df: DataFrame, name: str, parts: list[str] | None = None) -> DataFrame
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class PlacedTable:
+    """A growing table whose rows lie in buckets by some columns, below the shared folder.
+
+    Joins and groupings on those columns read it without a shuffle. It has a
+    name in the session's catalog only while rows are added, so it leaves
+    nothing there.
+    """
+
+    def __init__(self, spark: SparkSession, keys: list[str], name: str) -> None:
+        self.spark, self.keys = spark, keys
+        self.folder = fresh_dir(spark, name)
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Add rows with the columns of the first ones; returns all rows added so far."""
+        name = f"textmill_{uuid.uuid4().hex}"
+        keys, place = ", ".join(f"`{k}`" for k in self.keys), self.folder.replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{place}'")
+        try:
+            with _shuffles_removed(self.spark):
+                rows.repartition(self.buckets, *self.keys).write.insertInto(name)
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # the files stay
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme; one without gets that of the cluster's default file system."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,12 +1,10 @@
 """Whole files as rows, and text files as lines.
 
-Spark's file sources skip names starting with ``.`` or ``_`` and the
-``binaryFile`` source also skips empty files, even when such a file is named
-explicitly. Every reader here is therefore a hybrid: Spark's own reader
-(``binaryFile`` for bytes, the text reader for lines) for the files it lists,
-and, for the skipped names and empty files only, a listing through pyarrow's
-file systems (local, HDFS, S3, GCS; sub-folders listed by parallel tasks)
-with the bytes read inside tasks spread over the cluster by size.
+Spark's file sources skip names starting with ``.`` or ``_``, the
+``binaryFile`` source also skips empty files, and modification times come in
+milliseconds. Whole files are therefore listed and read by tasks through
+pyarrow's file systems (local, HDFS, S3, GCS). Lines come from Spark's text
+reader, which splits large files, and only those of skipped names from whole files.
 """
 
 from __future__ import annotations
@@ -31,13 +29,7 @@ FILE_SCHEMA = T.StructType(
     ]
 )
 
-_LISTING_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("n_bytes", T.LongType(), False),
-        T.StructField("modified_us", T.LongType(), False),
-    ]
-)
+_LISTING = "path string, n_bytes long, modified_us long"
 
 # Upper bound on the bytes one output batch of the reader holds.
 _BATCH_BYTES = 64 << 20
@@ -60,56 +52,54 @@ def filesystem_of(root: str):
     return pafs.FileSystem.from_uri(root)
 
 
-def _infos(root: str, sub: str, recursive: bool):
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem_of(root)
-    base = base.rstrip("/")
-    target = base + sub
-    return base, fs.get_file_info(pafs.FileSelector(target, recursive=recursive))
-
+def _list_folders(root: str, entries: int):
+    """Lists each folder it is given and those below it. Once that has brought
+    ``entries`` entries, the folders still to do come back as rows without a size."""
 
-def _list_subtrees(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
+        fs, base = filesystem_of(root)
+        base = base.rstrip("/")
         for pdf in batches:
-            rows = []
-            for sub in pdf["sub"]:
-                base, infos = _infos(root, sub, True)
-                for info in infos:
-                    if info.type == pafs.FileType.File:
-                        rows.append((info.path[len(base):], int(info.size), int(info.mtime_ns // 1000)))
-            yield pd.DataFrame(rows, columns=["path", "n_bytes", "modified_us"])
+            for first in pdf["path"]:
+                waiting, rows, listed = [first], [], 0
+                while waiting and listed < entries:
+                    infos = fs.get_file_info(pafs.FileSelector(base + waiting.pop()))
+                    listed += len(infos) + 1
+                    waiting += [i.path[len(base):] for i in infos if i.type == pafs.FileType.Directory]
+                    rows += [(i.path[len(base):], i.size, i.mtime_ns // 1000) for i in infos if i.type == pafs.FileType.File]
+                rows += [(folder, None, None) for folder in waiting]
+                yield pd.DataFrame(rows, columns=["path", "n_bytes", "modified_us"]).astype({"n_bytes": "Int64", "modified_us": "Int64"})
 
     return run
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, entries_a_task: int = 10_000) -> DataFrame:
     """Every file below ``folder``, hidden names included: (path, n_bytes, modified_us).
 
-    ``path`` is relative to ``folder`` with a leading ``/``. The driver lists
-    only the top level; each sub-folder is listed recursively by a task, so a
-    tree of millions of files is listed in parallel. The listing is
-    checkpointed, so it is one snapshot however often it is read. A missing
-    folder raises the file system's error.
+    ``path`` is relative to ``folder`` with a leading ``/``. Tasks list the
+    tree in rounds: a folder whose tree holds more than ``entries_a_task``
+    entries hands its unlisted sub-folders back, and the next round deals them
+    out. Each round is checkpointed, so the listing is one snapshot however
+    often it is read. A missing folder raises :class:`FileNotFoundError`.
     """
     from pyarrow import fs as pafs
 
     folder = qualified(spark, folder)
     fs, base = filesystem_of(folder)
-    top = fs.get_file_info(base)
-    if top.type == pafs.FileType.NotFound:
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
         raise FileNotFoundError(f"source folder does not exist: {folder}")
-    base, infos = _infos(folder, "", False)
-    files = [(i.path[len(base):], int(i.size), int(i.mtime_ns // 1000)) for i in infos if i.type == pafs.FileType.File]
-    subs = [(i.path[len(base):],) for i in infos if i.type == pafs.FileType.Directory]
-    listing = spark.createDataFrame(files, _LISTING_SCHEMA)
-    if subs:
-        tasks = min(len(subs), 4 * spark.sparkContext.defaultParallelism)
-        dirs = spark.createDataFrame(subs, "sub string").repartition(tasks)
-        listing = listing.unionByName(dirs.mapInPandas(_list_subtrees(folder), _LISTING_SCHEMA))
-    return checkpointed(listing)
+    listing = None
+    waiting, n = spark.createDataFrame([("",)], "path string"), 1
+    while n:
+        tasks = min(n, 4 * spark.sparkContext.defaultParallelism)
+        found = checkpointed(waiting.repartition(tasks).mapInPandas(_list_folders(folder, entries_a_task), _LISTING))
+        files = found.where("n_bytes is not null")
+        listing = files if listing is None else listing.unionByName(files)
+        waiting = found.where("n_bytes is null").select("path")
+        n = waiting.count()
+    return listing
 
 
 def _arrow_file_schema():
@@ -157,22 +147,12 @@ def read_files(spark: SparkSession, folder: str, bytes_per_task: int | None = No
     """All files under ``folder`` as (path, modified_at, content), byte for byte.
 
     Empty files, hidden names, binary and compressed files are all included;
-    nothing is decoded. ``path`` is relative to ``folder`` with a leading ``/``.
-
-    Files that Spark's ``binaryFile`` source lists are read by it, packed into
-    tasks by size; the names it skips (starting with ``.`` or ``_``) and empty
-    files are read by tasks through pyarrow, about ``bytes_per_task`` bytes
-    per task (default ``spark.sql.files.maxPartitionBytes``).
+    nothing is decoded. ``path`` is relative to ``folder`` with a leading
+    ``/``, and ``modified_at`` is exact to the microsecond where the file
+    system is. Each task reads about ``bytes_per_task`` bytes (default
+    ``spark.sql.files.maxPartitionBytes``).
     """
-    listing = list_files(spark, folder)
-    rest = listing.where(skipped_by_file_sources("path") | (F.col("n_bytes") == 0))
-    native = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    native = native.where(F.col("length") > 0).select(
-        relative_path(spark, folder, "path").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-    return native.unionByName(read_listed_files(spark, folder, rest, bytes_per_task))
+    return read_listed_files(spark, folder, list_files(spark, folder), bytes_per_task)
 
 
 def relative_path(spark: SparkSession, folder: str, uri_col: str) -> F.Column:

@@ -21,13 +21,10 @@ from textmill.operators.skew import HotKeys, salted_join
 from textmill.plans.increments import read_word_totals, update_word_totals
 from textmill.plans.versions import newest_version
 from textmill.plans.workspace import qualified
-from textmill.sources.files import relative_path
 from textmill.streaming import landing
 
 LINE_SCHEMA = "path string, line_no bigint, line string, arrived_at timestamp"
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet line files appearing in ``source`` as a stream of lines."""
@@ -218,27 +215,12 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Land files appearing in ``source`` byte for byte into a Parquet table at ``dest``.
 
-    Two streams feed one exactly-once Parquet sink: Spark's ``binaryFile``
-    file stream takes every file it lists (read in the JVM; its log of seen
-    files lets files arrive in any order), and the landing-folder source takes
-    the names Spark skips (starting with ``.`` or ``_``) and empty files.
+    Every file is taken once, hidden names and empty files included, whatever
+    its modification time and order of arrival; the checkpoint keeps the paths
+    taken. See :mod:`textmill.streaming.landing`.
     """
     landing.register(spark)
-    listed = (
-        spark.readStream.schema(BINARY_FILE_SCHEMA)
-        .format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")
-        .load(source)
-        .where(F.col("length") > 0)
-        .select(
-            relative_path(spark, source, "path").alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
-        )
-    )
-    unlisted = spark.readStream.format(landing.SOURCE_NAME).option("onlyUnlisted", "true").load(qualified(spark, source))
-    files = listed.unionByName(unlisted)
+    files = spark.readStream.format(landing.SOURCE_NAME).option("log", qualified(spark, f"{checkpoint}/taken-files")).load(qualified(spark, source))
     writer = (
         files.writeStream.format("parquet")
         .option("path", dest)

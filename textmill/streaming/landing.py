@@ -1,23 +1,18 @@
 """A streaming source of whole files appearing in a landing folder.
 
-Spark's file stream sources skip names starting with ``.`` or ``_`` and the
-``binaryFile`` format also skips empty files, so this Python data source lists
-the folder itself; with ``onlyUnlisted`` it takes just those files, next to
-Spark's own ``binaryFile`` stream for the rest. Its offset is the newest modification time taken so far
-with the paths of the files at exactly that time: each micro-batch takes the
-files after the previous offset up to the newest ones now present (a file
-that appears later with the same time as the offset is still taken), and
-Spark records both offsets in the query's checkpoint, so a restarted query
-neither skips nor repeats a file.
-
-Files are expected to appear in order of modification time, as an uploader
-that stamps files when it writes them gives; a file that appears later with
-an older time than files already taken is not picked up.
+Spark's own file streams skip names starting with ``.`` or ``_`` and empty
+files, and cut modification times to milliseconds; this source takes every
+file. It notes the files of each batch in a numbered file of its ``log``
+folder, and its offset is the number of the last one. A restarted query reads
+the log, so it takes every path exactly once, in whatever order files appear
+and however old they are. Changes to a file after it was taken are not noticed,
+so uploaders should write elsewhere and move finished files in.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -28,103 +23,91 @@ SOURCE_NAME = "textmill_landing"
 
 SCHEMA = "path string, modified_at timestamp, content binary"
 
-
-def skipped_by_file_sources(rel: str) -> bool:
-    """Whether Spark's file sources leave out this relative path (see
-    ``textmill.sources.files.skipped_by_file_sources``)."""
-    for part in rel.split("/"):
-        if not part:
-            continue
-        if (part.startswith("_") and "=" not in part) or part.startswith(".") or part.endswith("._COPYING_"):
-            return True
-    return False
-
-
-def _listing(root: str, only_unlisted: bool = False) -> list[tuple[int, str, str, int]]:
-    """(mtime_ns, relative path, full path, size) of every file below ``root``, sorted.
-
-    With ``only_unlisted``, only the files Spark's ``binaryFile`` source does
-    not list: skipped names and empty files.
-    """
-    from pyarrow import fs as pafs
-
-    fs, base = filesystem_of(root)
-    base = base.rstrip("/")
-    out = []
-    for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
-        if info.type != pafs.FileType.File:
-            continue
-        rel = info.path[len(base):]
-        if not rel.startswith("/"):
-            rel = "/" + rel
-        if only_unlisted and not (info.size == 0 or skipped_by_file_sources(rel)):
-            continue
-        out.append((int(info.mtime_ns), rel, info.path, int(info.size)))
-    out.sort()
-    return out
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class FileBatch(InputPartition):
-    def __init__(self, root: str, files: list[tuple[int, str, str, int]]):
-        self.root = root
-        self.files = files
+    def __init__(self, paths: list[str]):
+        self.paths = paths
 
 
 class LandingStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.root = options["path"]
+        self.root, self.log = options["path"], options["log"]
         self.bytes_per_partition = int(options.get("bytesPerPartition", 128 << 20))
         self.max_files_per_partition = int(options.get("maxFilesPerPartition", 1000))
-        self.only_unlisted = str(options.get("onlyUnlisted", "false")).lower() == "true"
+        self.taken: set[str] | None = None
+        self.last = 0
 
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "paths": []}
+        return {"batch": 0}
 
     def latestOffset(self) -> dict:
-        files = _listing(self.root, self.only_unlisted)
-        if not files:
-            return self.initialOffset()
-        newest = files[-1][0]
-        return {"mtime_ns": newest, "paths": [f[1] for f in files if f[0] == newest]}
+        from pyarrow import fs as pafs
+
+        if self.taken is None:
+            self._read_log()
+        fs, base = filesystem_of(self.root)
+        base = base.rstrip("/")
+        infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+        new = sorted((i.path[len(base):], i.size) for i in infos if i.type == pafs.FileType.File and i.path[len(base):] not in self.taken)
+        if new:
+            self._note(self.last + 1, new)
+            self.last += 1
+            self.taken.update(path for path, _ in new)
+        return {"batch": self.last}
+
+    def _read_log(self) -> None:
+        """Take up the log. It may be a batch ahead of the query's offsets, which that batch then joins."""
+        from pyarrow import fs as pafs
+
+        fs, log = filesystem_of(self.log)
+        self.taken = set()
+        for info in fs.get_file_info(pafs.FileSelector(log, allow_not_found=True)):
+            if info.base_name.isdigit():
+                self.last = max(self.last, int(info.base_name))
+                self.taken.update(path for path, _ in self._noted(int(info.base_name)))
+
+    def _note(self, batch: int, files: list[tuple[str, int]]) -> None:
+        fs, log = filesystem_of(self.log)
+        fs.create_dir(log, recursive=True)
+        with fs.open_output_stream(f"{log}/{batch}.part") as out:
+            out.write("".join(json.dumps(file) + "\n" for file in files).encode())
+        fs.move(f"{log}/{batch}.part", f"{log}/{batch}")  # so a broken write leaves no batch
+
+    def _noted(self, batch: int) -> list[tuple[str, int]]:
+        fs, log = filesystem_of(self.log)
+        with fs.open_input_stream(f"{log}/{batch}", compression=None) as lines:
+            return [tuple(json.loads(line)) for line in lines.read().splitlines()]
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        lo, taken = int(start["mtime_ns"]), set(start["paths"])
-        hi, ready = int(end["mtime_ns"]), set(end["paths"])
-
-        def after_start(f):
-            return f[0] > lo or (f[0] == lo and f[1] not in taken)
-
-        def up_to_end(f):
-            return f[0] < hi or (f[0] == hi and f[1] in ready)
-
-        chosen = [f for f in _listing(self.root, self.only_unlisted) if after_start(f) and up_to_end(f)]
         parts, current, held = [], [], 0
-        for f in chosen:
-            current.append(f)
-            held += f[3]
-            if held >= self.bytes_per_partition or len(current) >= self.max_files_per_partition:
-                parts.append(FileBatch(self.root, current))
-                current, held = [], 0
-        if current:
-            parts.append(FileBatch(self.root, current))
-        return parts
+        for batch in range(start["batch"] + 1, end["batch"] + 1):
+            for path, size in self._noted(batch):
+                current.append(path)
+                held += size
+                if held >= self.bytes_per_partition or len(current) >= self.max_files_per_partition:
+                    parts.append(FileBatch(current))
+                    current, held = [], 0
+        return [*parts, FileBatch(current)] if current else parts
 
     def read(self, partition: FileBatch) -> Iterator[tuple]:
-        fs, _ = filesystem_of(partition.root)
-        for mtime_ns, rel, full, size in partition.files:
-            with fs.open_input_stream(full, compression=None) as f:
+        fs, base = filesystem_of(self.root)
+        for path in partition.paths:
+            file = base.rstrip("/") + path
+            info = fs.get_file_info(file)
+            with fs.open_input_stream(file, compression=None) as f:
                 data = f.read()
-            if len(data) != size:
-                raise OSError(f"short read of {full}: {len(data)} of {size} bytes")
-            stamp = dt.datetime.fromtimestamp(mtime_ns / 1e9, tz=dt.timezone.utc)
-            yield (rel, stamp, data)
+            if len(data) != info.size:
+                raise OSError(f"{path} changed while it was read: {len(data)} of {info.size} bytes")
+            yield (path, EPOCH + dt.timedelta(microseconds=info.mtime_ns // 1000), data)
 
     def commit(self, end: dict) -> None:
         return None
 
 
 class LandingSource(DataSource):
-    """``spark.readStream.format("textmill_landing").load(folder)``."""
+    """``spark.readStream.format("textmill_landing").option("log", log_folder).load(folder)``."""
 
     @classmethod
     def name(cls) -> str:
