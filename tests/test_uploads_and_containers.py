@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from textmill.operators.graph import related_parents
 from textmill.plans import jobs, uploads
 from textmill.plans.workspace import fresh_dir
-from textmill.sources.files import list_files
+from textmill.sources.files import list_files, read_files
 
 
 def write_files(folder: str, files: dict[str, bytes]) -> None:
@@ -55,6 +56,18 @@ def test_sync_lands_changes_and_removes_what_is_gone(spark, scratch):
         uploads.sync_folder_job(spark, scratch + "-missing", dest)
 
 
+def test_sync_compares_with_stored_digests(spark, scratch):
+    files = {"/a": b"1", "/b": b"2"}
+    write_files(scratch, files)
+    dest = fresh_dir(spark, "upload")
+    # A digest that does not fit its content, made up for the test, shows what is compared; a row without one is hashed.
+    landed = read_files(spark, scratch).withColumn("digest", F.when(F.col("path") == "/a", F.lit("other")))
+    landed.write.parquet(dest)
+    assert {r["path"]: r["action"] for r in uploads.sync_folder_job(spark, scratch, dest).collect()} == {"/a": "changed", "/b": "unchanged"}
+    assert {r["action"] for r in uploads.sync_folder_job(spark, scratch, dest).collect()} == {"unchanged"}
+    assert {r["path"]: bytes(r["content"]) for r in uploads.uploaded_files(spark, dest).collect()} == files
+
+
 def test_related_parents(spark):
     edges = [
         ("sibling child", "a"), ("sibling child", "b"), ("a", "top"), ("b", "top"), ("b", "top"),

@@ -289,15 +289,15 @@ def factory_address_job(
 def file_upload_job(spark: SparkSession, src: str, dest: str, overwrite: bool = False) -> DataFrame:
     """Land every file under ``src`` byte for byte into a Parquet table at ``dest``.
 
-    The table holds (path, modified_at, content); the returned manifest
-    (path, n_bytes, digest) is computed from the landed table, so it describes
-    what was written. A missing source or any read or write error fails the
+    The table holds (path, modified_at, content, digest), with the SHA-256 of the
+    bytes that were read. The returned manifest (path, n_bytes, digest) is
+    computed from the landed content, so it describes what was written. A missing source or any read or write error fails the
     job; an existing destination is an error unless ``overwrite`` is set.
     """
     from textmill.operators.files import manifest
     from textmill.sources.files import read_files
 
-    read_files(spark, src).write.mode(_mode(overwrite)).parquet(dest)
+    read_files(spark, src).withColumn("digest", F.sha2("content", 256)).write.mode(_mode(overwrite)).parquet(dest)
     return manifest(spark.read.parquet(dest))
 
 

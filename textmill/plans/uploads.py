@@ -16,12 +16,19 @@ from textmill.sources.files import list_files, read_files, read_listed_files
 
 
 def _versions(spark: SparkSession, dest: str) -> DataFrame:
-    """All rows of an upload; those of the first upload have version 0."""
+    """All rows of an upload; those of the first upload have version 0, and those landed by a stream no digest."""
     table = spark.read.option("mergeSchema", "true").parquet(dest)
-    added = {"version": F.lit(0).cast("long"), "removed": F.lit(False)}
+    added = {"version": F.lit(0).cast("long"), "removed": F.lit(False), "digest": F.lit(None).cast("string")}
     return table.withColumns({c: F.coalesce(c, first) if c in table.columns else first for c, first in added.items()})
 
 
+def _held_digests(spark: SparkSession, dest: str) -> DataFrame:
+    """(path, version, removed, held) of all rows; only the content of rows stored without a digest is read."""
+    rows = _versions(spark, dest)
+    stored = rows.where("removed or digest is not null").select("path", "version", "removed", F.col("digest").alias("held"))
+    return stored.unionByName(rows.where("not removed and digest is null").select("path", "version", "removed", F.sha2("content", 256).alias("held")))
+
+
 def uploaded_files(spark: SparkSession, dest: str) -> DataFrame:
     """(path, modified_at, content) of the files an upload holds now."""
     rows = _versions(spark, dest)
@@ -39,8 +46,7 @@ def sync_folder_job(spark: SparkSession, src: str, dest: str) -> DataFrame:
     run at a time may write to an upload.
     """
     src = qualified(spark, src)
-    rows = _versions(spark, dest).select("path", "version", "removed", F.sha2("content", 256).alias("held"))
-    held = rows.groupBy("path").agg(F.max_by(F.struct("removed", "held"), "version").alias("last"), F.max("version").alias("version"))
+    held = _held_digests(spark, dest).groupBy("path").agg(F.max_by(F.struct("removed", "held"), "version").alias("last"), F.max("version").alias("version"))
     held = saved(held.select("path", "version", "last.*"), "held-files")
     version = (held.agg(F.max("version")).first()[0] or 0) + 1
 
@@ -55,7 +61,7 @@ def sync_folder_job(spark: SparkSession, src: str, dest: str) -> DataFrame:
     actions = saved(both.select("path", action.alias("action"), "digest"), "actions")
 
     landing = listing.join(actions.where("action in ('new', 'changed')"), "path", "left_semi")
-    landed = read_listed_files(spark, src, landing).withColumn("removed", F.lit(False))
+    landed = read_listed_files(spark, src, landing).withColumns({"removed": F.lit(False), "digest": F.sha2("content", 256)})
     gone = actions.where("action = 'removed'").select("path", F.lit(True).alias("removed"))
     added = landed.unionByName(gone, allowMissingColumns=True).withColumn("version", F.lit(version).cast("long"))
     added.write.mode("append").parquet(dest)
