@@ -117,7 +117,7 @@ def all_ancestors(edges: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame
     depth = 1
     while not (newest := pairs.where(F.col("depth") == depth)).isEmpty():
         depth += 1
-        pairs = found.add(_next_ancestors(newest, step, pairs, rows_a_task).withColumn("depth", F.lit(depth)))
+        pairs = found.add(_next_ancestors(newest, step, pairs, rows_a_task).withColumn("depth", F.lit(depth)), grouped=True)
     return pairs
 
 

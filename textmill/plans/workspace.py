@@ -80,15 +80,19 @@ class PlacedTable:
         self.folder = fresh_dir(spark, name)
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Add rows with the columns of the first ones; returns all rows added so far."""
+    def add(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
+        """Add rows with the columns of the first ones; returns all rows added so far.
+
+        ``grouped`` rows come out of a join or grouping on the table's keys and
+        are written where they are, without another shuffle.
+        """
         name = f"textmill_{uuid.uuid4().hex}"
         keys, place = ", ".join(f"`{k}`" for k in self.keys), self.folder.replace("'", "\\'")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{place}'")
         try:
             with _shuffles_removed(self.spark):
-                rows.repartition(self.buckets, *self.keys).write.insertInto(name)
+                (rows if grouped else rows.repartition(self.buckets, *self.keys)).write.insertInto(name)
             return self.spark.table(name)
         finally:
             self.spark.sql(f"DROP TABLE {name}")  # the files stay
