@@ -62,3 +62,14 @@ def test_odd_tables(spark):
     unnamed = docs.selectExpr("if(doc_id = 1, null, doc_id) as doc_id", "text")
     found = sorted(map(tuple, shingle_join.similar_documents(unnamed).collect()), key=str)
     assert found == [(0, 1, 0), (2, 0, 2), (3, 0, 3), (4, 1, 4), (None, 1, 0)]
+
+
+def test_items_that_only_share_a_key_are_left_out_early(spark, monkeypatch):
+    monkeypatch.setattr(near_groups, "FEW", 8)
+    # Below even keys all numbers are far apart, below odd ones two are close; key 500 has many items.
+    rows = [(k, i, 100 * i - 99 * (k % 2) * (i == 1)) for k in range(1000) for i in range(20 if k == 500 else 4)]
+    index = spark.createDataFrame(rows, "key long, item long, sketch long")
+    found = near_groups.meeting_items(index, lambda a, b: abs(a - b) < 5).collect()
+    wanted = {(k, i) for k, i, _ in rows if k == 500 or k % 2 and i < 2}
+    assert wanted <= {(r["key"], r["item"]) for r in found}
+    assert len(found) < len(wanted) + 8 * 2 * spark.sparkContext.defaultParallelism
