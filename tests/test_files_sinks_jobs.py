@@ -180,6 +180,21 @@ def test_factory_address_job(spark, scratch):
     )
 
 
+def test_factory_address_pairs_are_stored_once_and_small(spark, scratch):
+    from textmill.plans.workspace import shared_dir
+
+    stored = lambda: {n for n in os.listdir(local(shared_dir(spark)) + "/textmill") if n.startswith("pairs-")}
+    os.makedirs(local(shared_dir(spark)) + "/textmill", exist_ok=True)
+    before = stored()
+    df = lines(spark, *(f"Factory {i % 5} 1" for i in range(200)), *(f"1 Address {i % 3}" for i in range(100)))
+    pairs = jobs.factory_address_job(df, scratch, compression="gzip")
+    back = spark.read.option("sep", "\t").option("header", True).csv(scratch)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, pairs.collect()))
+    assert back.count() == 20_000
+    assert stored() == before
+    assert sum(f.stat().st_size for f in os.scandir(local(scratch))) < 20_000
+
+
 def test_range_sharded_sort_job_folders(spark, scratch):
     jobs.range_sharded_sort_job(lines(spark, "-5", "70000", "8153", "8152", "x"), scratch)
     got = {}
