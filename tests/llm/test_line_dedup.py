@@ -1,11 +1,15 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
 import random
+import uuid
+from pathlib import Path
 
 import numpy as np
 from tests.llm.helpers import ODD_TEXTS, documents
 
 from textmill.llm import line_dedup
+from textmill.plans import workspace
+from textmill.plans.workspace import fresh_dir
 
 
 def by_hand(texts):
@@ -86,3 +90,14 @@ def test_share_of_agreeing_hashes_estimates_similarity():
     signed = line_dedup.signatures([a, b, "ab", "ab"])
     assert abs(np.mean(signed[0] == signed[1]) - line_dedup.jaccard(a, b)) < 0.2
     assert (signed[2] == signed[3]).all()
+
+
+def test_texts_of_unlike_lines_are_not_stored(spark, monkeypatch):
+    folder = fresh_dir(spark, "lines")
+    monkeypatch.setattr(workspace, "fresh_dir", lambda spark, name: f"{folder}/{name}-{uuid.uuid4().hex}")
+    rng = random.Random(3)
+    texts = ["\n".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=4000)) for _ in range(5)) for _ in range(40)]
+    docs = documents(spark, [*texts, texts[0] + "."])
+    assert line_dedup.line_groups(docs).select("component").distinct().count() == 200
+    stored = sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 2
