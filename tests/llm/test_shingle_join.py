@@ -2,11 +2,15 @@
 
 import random
 import re
+import uuid
+from pathlib import Path
 
 import pytest
 from tests.llm.helpers import ODD_TEXTS, documents
 
 from textmill.llm import near_groups, shingle_join
+from textmill.plans import workspace
+from textmill.plans.workspace import fresh_dir
 
 
 def by_hand(texts, words, percent):
@@ -73,3 +77,14 @@ def test_items_that_only_share_a_key_are_left_out_early(spark, monkeypatch):
     wanted = {(k, i) for k, i, _ in rows if k == 500 or k % 2 and i < 2}
     assert wanted <= {(r["key"], r["item"]) for r in found}
     assert len(found) < len(wanted) + 8 * 2 * spark.sparkContext.defaultParallelism
+
+
+def test_texts_are_not_stored(spark, monkeypatch):
+    folder = fresh_dir(spark, "texts")
+    monkeypatch.setattr(workspace, "fresh_dir", lambda spark, name: f"{folder}/{name}-{uuid.uuid4().hex}")
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3000)) for _ in range(30)]
+    found = shingle_join.similar_documents(documents(spark, [*texts, texts[0] + " end", texts[0]]), words=3, percent=90)
+    assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == [*range(30), 0, 0]
+    stored = sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 2
