@@ -2,9 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tests.llm.helpers import ODD_TEXTS, documents
 
 from textmill.llm import near_groups, simhash
@@ -66,3 +70,39 @@ def test_one_document_of_each_group_stays(spark, texts):
     groups = components([by_hand(t) for t in texts], 4)
     assert sorted(r["doc_id"] for r in out.collect()) == sorted(set(groups))
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_repeated_keys_are_found_across_tasks_and_common_ones_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(near_groups, "DEALT", 1000)
+    monkeypatch.setattr(near_groups, "BLOCK", 50)
+    rng = random.Random(12)
+    spread = [rng.randrange(-(1 << 63), 1 << 63) for _ in range(3000)]
+    keys = {item: [7, *rng.sample(spread, 3)] for item in range(900)}
+    rows = spark.createDataFrame(list(keys.items()), "item long, keys array<long>").repartition(3)
+    having = Counter(k for own in keys.values() for k in own)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = near_groups.repeated_keys(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found.collect())) == sorted((k, i) for i, own in keys.items() for k in own if having[k] > 1)
+    files = found.where("key = 7").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) < 800
+    assert near_groups.repeated_keys(rows.limit(0)).count() == 0
+
+
+def test_items_that_meet_in_several_blocks_are_compared_once():
+    compared = []
+
+    def among(texts):
+        def similar(i, others):
+            compared.extend(frozenset((texts[i], texts[j])) for j in others)
+            return np.array([texts[i][0] == texts[j][0] for j in others])
+
+        return similar
+
+    block = {"a": [1, 2, 3], "component": [1, 2, 3], "sketch": [0, 0, 0], "text": ["xa", "xb", "y"]}
+    rows = pa.table({name: values * 4 for name, values in block.items()})
+    links = near_groups._across(lambda a, b: a == b, among)(rows, np.arange(0, 13, 3))
+    assert [set(x) for x in links.T.tolist()] == [{1, 2}]
+    assert len(compared) == len(set(compared)) <= 3
