@@ -2,6 +2,7 @@
 
 import random
 import re
+import struct
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,12 @@ def test_repeated_keys_are_found_across_tasks_and_common_ones_are_dealt_evenly(s
     assert near_groups.repeated_keys(rows.limit(0)).count() == 0
 
 
+def test_repeated_keys_are_found_in_packed_numbers(spark):
+    packed = [(1, struct.pack("<3q", -5, 1 << 40, 9)), (2, struct.pack("<2q", 9, -5)), (3, struct.pack("<q", 7))]
+    found = near_groups.repeated_keys(spark.createDataFrame(packed, "item long, keys binary"))
+    assert sorted(map(tuple, found.collect())) == [(-5, 1), (-5, 2), (9, 1), (9, 2)]
+
+
 def test_items_that_meet_in_several_blocks_are_compared_once():
     compared = []
 
