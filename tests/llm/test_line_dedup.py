@@ -92,6 +92,15 @@ def test_share_of_agreeing_hashes_estimates_similarity():
     assert (signed[2] == signed[3]).all()
 
 
+def test_a_task_holds_few_lines_at_once(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HELD", 100)
+    rng = random.Random(10)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60)) + "." for _ in range(40)]
+    texts = ["\n".join(rng.choices(lines, k=4)) for _ in range(40)]
+    rows = line_dedup.dedup_lines(documents(spark, texts).coalesce(1)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == by_hand(texts)
+
+
 def test_texts_of_unlike_lines_are_not_stored(spark, monkeypatch):
     folder = fresh_dir(spark, "lines")
     monkeypatch.setattr(workspace, "fresh_dir", lambda spark, name: f"{folder}/{name}-{uuid.uuid4().hex}")
