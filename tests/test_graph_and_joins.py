@@ -159,6 +159,22 @@ def test_next_words_and_keywords(spark):
     assert keys == [("p", 1, "a", 3, 0.0), ("p", 2, "b", 1, 0.0), ("q", 1, "c", 2, 1.386294), ("q", 2, "a", 1, 0.0)]
 
 
+def test_lines_and_not_their_words_are_moved_to_count_by_file(spark, monkeypatch):
+    monkeypatch.setattr(words, "TEXT_A_TASK", 100)
+    monkeypatch.setattr(words, "LARGE_FILES", 4)
+    rows = [(f"p{i % 50}", f"a{i % 7} b{i % 3} a{i % 7}") for i in range(500)] + [("p1", None), ("empty", None), ("blank", " ")]
+    small = spark.createDataFrame(rows, "path string, line string")
+    counts = words.word_count_by_file(small)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("HashAggregate") < plan.index("Generate") < plan.index("Exchange hashpartitioning(path")
+    assert counts.rdd.getNumPartitions() == 500 * 8 // 100 + 1  # as many as the text needs, whatever the session's setting
+    # Two large files, one of them without a name, are counted in parts.
+    more = [("large", "a b a"), (None, "c  d")] * 2000
+    found = {(r["path"], r["word"]): r["n"] for r in words.word_count_by_file(small.unionByName(spark.createDataFrame(more, small.schema))).collect()}
+    assert found == dict(Counter((path, word) for path, line in rows + more for word in (line or "").split()))
+    assert words.word_count_by_file(small.limit(0)).count() == 0
+
+
 def test_a_round_of_the_ancestor_search_moves_only_new_candidates(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

word_count_by_file: move lines to their file's task before counting

Symptom: word_count_by_file spilled on both sides of its shuffle once lines of many files lay mixed in the table.
Evidence: Counting before the shuffle merged little, so tasks held one row, with its path, for nearly every token. On 238 MB of lines (local[8], 2 GB of memory) it spilled 948 MB, shuffled 537 MB and took 310 CPU seconds; the largest task held 453 MB.
Fix: Lines are shuffled by path instead of words, to as many partitions as the text needs. Files with a large share of the text are still counted in parts first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 470 s, shuffle 2.05 -> 1.01 GB, spill 1.74 -> 0.00 GB, read 0.63 -> 1.90 GB, longest task 54 -> 4 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 3784 -> 1910 s, shuffle 12.54 -> 5.92 GB, spill 11.04 -> 0.00 GB, read 3.80 -> 11.44 GB, longest task 72 -> 4 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 690 -> 529 s, shuffle 2.05 -> 1.01 GB, spill 1.74 -> 0.00 GB, read 0.63 -> 1.90 GB, longest task 45 -> 4 s, peak JVM execution memory of a task 885 -> 218 MB.

@@ -16,6 +16,11 @@ from textmill.functions.text import token, token_array, utc_day
 from textmill.operators.numbering import dense_positions
 from textmill.plans.workspace import saved
 
+#: Bytes of text that one task counts by file.
+TEXT_A_TASK = 4 << 20
+#: Fewer files than this can be large enough to be counted by several tasks.
+LARGE_FILES = 1000
+
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns and ``word``."""
@@ -36,8 +41,22 @@ def word_count_by(lines: DataFrame, keys: list, line_col: str = "line") -> DataF
 
 
 def word_count_by_file(lines: DataFrame) -> DataFrame:
-    """(path, word, n): a file-by-word frequency table."""
-    return word_count_by(lines, ["path"])
+    """(path, word, n): a file-by-word frequency table.
+
+    Where a file's lines are spread over the table, a task that counts before
+    the shuffle holds and moves nearly every token. So the lines are moved, each
+    file to one of as many tasks as the text needs. Only a file with a large
+    share of all text is counted where its lines are. The lines are read once
+    more for the sizes, so they should be stored or cheap to compute.
+    """
+    sizes = lines.groupBy("path").agg(F.sum(F.octet_length("line")).alias("size")).persist()
+    text = sizes.agg(F.sum("size")).first()[0] or 0
+    large = [r["path"] for r in sizes.where(F.col("size") > max(text / LARGE_FILES, TEXT_A_TASK)).collect()]
+    sizes.unpersist()
+    is_large = F.coalesce(F.col("path").isin([p for p in large if p is not None]), F.lit(None in large))
+    by_file = lines.where(~is_large) if large else lines
+    counts = word_count_by(by_file.repartition(text // TEXT_A_TASK + 1, "path"), ["path"])
+    return counts.unionByName(word_count_by(lines.where(is_large), ["path"])) if large else counts
 
 
 def daily_word_count(lines: DataFrame) -> DataFrame:
