@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter, defaultdict, deque
 
 import pytest
@@ -175,6 +177,29 @@ def test_lines_and_not_their_words_are_moved_to_count_by_file(spark, monkeypatch
     assert words.word_count_by_file(small.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_keywords_are_sorted_in_parts_of_limited_size(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(words, "COUNTS_A_TASK", 30)
+    rows = [(f"p{i % 20}", f"a{i % 7} b{i % 3} c{i % 40}") for i in range(200)] + [(None, "a1 b1 b1"), ("empty", None)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = words.file_keywords(spark.createDataFrame(rows, "path string, line string"), 3)
+        got = sorted(map(tuple, found.collect()), key=str)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    counts = Counter((path, word) for path, line in rows for word in (line or "").split())
+    files = Counter(word for _, word in counts)
+    want = []
+    for name in {path for path, _ in counts}:
+        scores = sorted((-round(n * math.log(21 / files[word]), 6), word, n) for (path, word), n in counts.items() if path == name)
+        want += [(name, pos, word, n, -score) for pos, (score, word, n) in enumerate(scores[:3], 1)]
+    assert got == sorted(want, key=str)
+    parts = len(counts) // 30 + 1
+    dealt = re.findall(r"hashpartitioning\((word#\d+|path#\d+, pmod.*?), (\d+)\), (?:REPARTITION|ENSURE)", plan)
+    assert {key[:4] for key, _ in dealt} == {"word", "path"} and {int(n) for _, n in dealt} == {parts}
+
+
 def test_a_round_of_the_ancestor_search_moves_only_new_candidates(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

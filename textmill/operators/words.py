file_keywords_job: sort the words of files in parts of limited size

Symptom: file_keywords_job spilled while it sorted the scored words of all files, and its tasks grew with the table.
Evidence: Each task of the join by word sorted all its words by file to find the best ones. On 238 MB of lines (local[8], 2 GB of memory, 8 shuffle partitions) the job spilled 1587 MB, 639 MB of it in this sort, which held 288 MB in a task; the rest came from counting by file.
Fix: The number of files that hold a word is saved first, so Spark picks the join by its size. Scored words then go to as many partitions as there are words to sort, and a file's words to up to eight of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 986 s, shuffle 4.47 -> 4.22 GB, spill 1.74 -> 0.00 GB, read 2.40 -> 2.66 GB, longest task 56 -> 6 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 7919 -> 5171 s, shuffle 32.61 -> 25.58 GB, spill 11.10 -> 0.00 GB, read 14.59 -> 15.83 GB, longest task 72 -> 11 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1365 -> 1078 s, shuffle 4.47 -> 4.22 GB, spill 1.74 -> 0.00 GB, read 2.40 -> 2.66 GB, longest task 59 -> 6 s, peak JVM execution memory of a task 885 -> 218 MB.

@@ -20,6 +20,10 @@ from textmill.plans.workspace import saved
 TEXT_A_TASK = 4 << 20
 #: Fewer files than this can be large enough to be counted by several tasks.
 LARGE_FILES = 1000
+#: Counts of words by file that one task sorts.
+COUNTS_A_TASK = 500_000
+#: Tasks that share the words of one file.
+WORD_SLICES = 8
 
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
@@ -101,8 +105,12 @@ def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
     """(path, pos, word, n, score): each file's ``top`` words by n times ln(files / files with the word)."""
     counts = saved(word_count_by_file(lines), "words-by-file")
     files = counts.select("path").distinct().count()
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    parts = counts.count() // COUNTS_A_TASK + 1
+    # Once saved, the table's size is known, so Spark can choose the join by it. If it sorts, the parts limit what a task sorts.
+    spread = saved(counts.groupBy("word").agg(F.count(F.lit(1)).alias("d")), "files-by-word").repartition(parts, "word")
     score = F.round(F.col("n") * F.log(F.lit(files) / F.col("d")), 6)
-    scored = counts.join(spread, "word").withColumn("score", score)
+    # Each slice of a file's words is cut to its first ones before they meet, so a file of very many words overloads no task.
+    word_slice = F.pmod(F.hash("word"), F.lit(WORD_SLICES))
+    scored = counts.join(spread, "word").repartition(parts, "path", word_slice).withColumn("score", score)
     place = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("score"), "word"))
     return scored.withColumn("pos", place).where(F.col("pos") <= top).select("path", "pos", "word", "n", "score")
