@@ -79,6 +79,18 @@ def test_items_that_only_share_a_key_are_left_out_early(spark, monkeypatch):
     assert len(found) < len(wanted) + 8 * 2 * spark.sparkContext.defaultParallelism
 
 
+def test_items_that_may_be_similar_stay_together_below_one_key(spark, monkeypatch):
+    monkeypatch.setattr(near_groups, "FEW", 8)
+    # Items 0 to 5 may be similar to their neighbours and meet below many keys, always in other company; key 99 has many items.
+    rows = [(k, i, 10 * i, i, 1) for k in range(60) for i in range(6) if k % 7 != i] + [(99, i, 10 * i, i, 1) for i in range(20)]
+    table = spark.createDataFrame(rows, "key long, a long, sketch long, component long, parts int")
+    kept = [(r["key"], r["a"]) for r in near_groups._one_key_a_pair(table, lambda x, y: abs(x - y) <= 10).collect()]
+    assert len(kept) == len(set(kept)) <= 20 + 2 * 5
+    assert {(99, i) for i in range(20)} <= set(kept)
+    small = [(k, i) for k, i in kept if k != 99]
+    assert all(any((k, i + 1) in small for k, j in small if j == i) for i in range(5))
+
+
 def test_texts_are_not_stored(spark, monkeypatch):
     folder = fresh_dir(spark, "texts")
     monkeypatch.setattr(workspace, "fresh_dir", lambda spark, name: f"{folder}/{name}-{uuid.uuid4().hex}")
